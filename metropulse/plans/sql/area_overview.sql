@@ -1,0 +1,12 @@
+-- One row per crowd area: newest crowd level, a temperature of its cell and one event there.
+WITH ranked AS (
+  SELECT p.conn_time, p.guname, p.area_name, p.area_congest, o.obsr_value AS temp, c.codename, c.title, c.date, c.place,
+         ROW_NUMBER() OVER (PARTITION BY p.area_name ORDER BY p.conn_time DESC NULLS LAST, p.area_congest ASC NULLS LAST,
+           o.base_date DESC NULLS LAST, o.base_time DESC NULLS LAST, o.obsr_value DESC NULLS LAST,
+           c.title ASC NULLS LAST, c.codename ASC NULLS LAST, c.date ASC NULLS LAST, c.place ASC NULLS LAST) AS rn
+  FROM (SELECT pp.*, a.guname FROM population pp LEFT JOIN area_district a ON pp.area_name = a.area_name) p
+  JOIN district_grid g ON p.guname = g.region
+  JOIN cultural_events c ON p.guname = c.guname
+  JOIN weather_obs o ON g.nx = o.nx AND g.ny = o.ny AND o.category = 'T1H')
+SELECT conn_time, guname, area_name, area_congest, temp, codename, title, date, place
+FROM ranked WHERE rn = 1 AND title != 'NONE'

@@ -1,0 +1,6 @@
+-- Events with the crowd readings of their district on every day they ran, the first day included.
+SELECT e.title, p.guname, e.place, e.strtdate, e.end_date, p.area_congest, p.area_congest_msg, e.is_free, p.area_name
+FROM (SELECT pp.*, a.guname FROM population pp JOIN area_district a ON pp.area_name = a.area_name) p
+JOIN cultural_events e
+  ON p.guname = e.guname
+ AND strftime(p.conn_time, '%Y-%m-%d') BETWEEN substr(e.strtdate, 1, 10) AND substr(e.end_date, 1, 10)

@@ -1,0 +1,21 @@
+"""Each plan with reference SQL returns the same bag of rows as DuckDB."""
+
+import pytest
+
+from metropulse import jobs
+from metropulse.plans import reference_sql, reference_sql_names
+from tests.compare import assert_same_bag
+
+NAMES = reference_sql_names()
+
+
+@pytest.mark.parametrize("name", NAMES)
+def test_matches_reference_sf001(spark, sf001, name):
+    df = getattr(jobs, name)(spark, sf001)
+    assert_same_bag(df, sf001, reference_sql(name))
+
+
+@pytest.mark.parametrize("name", NAMES)
+def test_matches_reference_odd(spark, odd, name):
+    df = getattr(jobs, name)(spark, odd)
+    assert_same_bag(df, odd, reference_sql(name))
