@@ -242,3 +242,136 @@ def merge_population_batch(spark: SparkSession, folder: str, cutoff: dt.datetime
     merges.merge_population_into(spark, path, crowd.distinct_population(pop.where(before)))
     merges.merge_population_into(spark, path, pop.where(~before))
     return merges.read_population(spark, path)
+
+
+# ---- landed responses ----------------------------------------------------------
+
+DEFAULT_RUN = dt.datetime(2025, 5, 15, 2, 0, 0)
+
+
+def plan_feed_requests(spark: SparkSession, folder: str, as_of: dt.datetime = DEFAULT_RUN) -> DataFrame:
+    from metropulse.sources.requests import plan_feed_requests as plan
+
+    return plan(
+        _t(spark, folder, "area_district"), _t(spark, folder, "district_grid"),
+        _t(spark, folder, "station_district"), as_of,
+    )
+
+
+def quarantine_bad_responses(spark: SparkSession, folder: str) -> DataFrame:
+    """List rejected responses and append them to a quarantine table."""
+    from metropulse.plans.ingest import quarantine_bad_responses as plan
+    from metropulse.schemas import QUARANTINE_COLUMNS
+    from metropulse.sinks.tables import load_append
+
+    path = new_work_dir(spark, "quarantine")
+    load_append(plan(_t(spark, folder, "feed_responses")), path)
+    return spark.read.parquet(path).select(*QUARANTINE_COLUMNS)
+
+
+def feed_run_health(spark: SparkSession, folder: str) -> DataFrame:
+    from metropulse.plans.ingest import feed_run_health as plan
+
+    return plan(_t(spark, folder, "feed_responses"))
+
+
+def ingest_air_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Append every good air run to an air history table and return the table."""
+    from metropulse.plans.ingest import ingest_air_history as plan
+    from metropulse.sinks.tables import load_append
+
+    path = new_work_dir(spark, "air_history")
+    load_append(plan(_t(spark, folder, "feed_responses")), path)
+    return read_stored(spark, path, AIR_SCHEMA)
+
+
+def ingest_air_daily(spark: SparkSession, folder: str) -> DataFrame:
+    """Keep a daily air table from the air runs; rewrites only the days the runs touch."""
+    from metropulse.plans.ingest import ingest_air_daily as plan
+
+    path = new_work_dir(spark, "air_daily")
+    merges.merge_air_daily_into(spark, path, plan(_t(spark, folder, "feed_responses")))
+    return read_stored(spark, path, AIR_SCHEMA)
+
+
+def ingest_cultural_events(spark: SparkSession, folder: str) -> DataFrame:
+    """Replace the event table with the newest good run's active events."""
+    from metropulse.plans.ingest import ingest_cultural_events as plan
+    from metropulse.schemas import EVENT_SCHEMA
+    from metropulse.sinks.tables import load_full_refresh, read_published
+
+    path = new_work_dir(spark, "cultural_events")
+    load_full_refresh(spark, plan(_t(spark, folder, "feed_responses")), path)
+    return read_published(spark, path, EVENT_SCHEMA)
+
+
+def ingest_weather_warnings(spark: SparkSession, folder: str) -> DataFrame:
+    """Replace the warning table with the newest good run's bulletins."""
+    from metropulse.plans.ingest import ingest_weather_warnings as plan
+    from metropulse.schemas import WARNING_SCHEMA
+    from metropulse.sinks.tables import load_full_refresh, read_published
+
+    path = new_work_dir(spark, "weather_warnings")
+    rows = plan(_t(spark, folder, "feed_responses"), _t(spark, folder, "station_district"))
+    load_full_refresh(spark, rows, path)
+    return read_published(spark, path, WARNING_SCHEMA)
+
+
+def ingest_population(spark: SparkSession, folder: str) -> DataFrame:
+    """Merge the good crowd runs into a crowd table."""
+    from metropulse.plans.ingest import ingest_population as plan
+
+    path = new_work_dir(spark, "population")
+    merges.merge_population_into(spark, path, plan(_t(spark, folder, "feed_responses")))
+    return merges.read_population(spark, path)
+
+
+def ingest_population_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Merge forecasts of good crowd responses into a table; skipped responses go to a quarantine."""
+    from metropulse.plans.ingest import forecast_skipped, ingest_population_forecast as plan
+    from metropulse.schemas import FORECAST_SCHEMA
+    from metropulse.sinks.tables import load_append
+
+    raw = _t(spark, folder, "feed_responses")
+    root = new_work_dir(spark, "population_forecast")
+    load_append(forecast_skipped(raw), f"{root}/quarantine")
+    merges.merge_forecast_into(spark, f"{root}/table", plan(raw))
+    return merges.read_forecast(spark, f"{root}/table").select(*FORECAST_SCHEMA.fieldNames())
+
+
+def ingest_weather_obs(spark: SparkSession, folder: str) -> DataFrame:
+    """Upsert the good weather runs into an observation table."""
+    from metropulse.plans.ingest import ingest_weather_obs as plan
+
+    path = new_work_dir(spark, "weather_obs")
+    merges.upsert_weather_into(spark, path, plan(_t(spark, folder, "feed_responses")))
+    return read_stored(spark, path, WEATHER_SCHEMA)
+
+
+def _loaded_from_landing(spark: SparkSession, folder: str, names: list[str]) -> dict[str, DataFrame]:
+    loaders = {
+        "population": ingest_population,
+        "population_forecast": ingest_population_forecast,
+        "cultural_events": ingest_cultural_events,
+        "air_daily": ingest_air_daily,
+        "weather_obs": ingest_weather_obs,
+    }
+    return {n: loaders[n](spark, folder) for n in names}
+
+
+def event_outlook_from_landing(spark: SparkSession, folder: str) -> DataFrame:
+    """Load crowds, forecasts, events and daily air from landing, then build the event outlook."""
+    t = _loaded_from_landing(spark, folder, ["population", "population_forecast", "cultural_events", "air_daily"])
+    return outlook.event_outlook(
+        t["population"], _t(spark, folder, "area_district"), t["cultural_events"],
+        t["population_forecast"], t["air_daily"],
+    )
+
+
+def area_overview_from_landing(spark: SparkSession, folder: str) -> DataFrame:
+    """Load crowds, events and weather from landing, then build the area overview."""
+    t = _loaded_from_landing(spark, folder, ["population", "cultural_events", "weather_obs"])
+    return outlook.area_overview(
+        t["population"], _t(spark, folder, "area_district"), _t(spark, folder, "district_grid"),
+        t["cultural_events"], t["weather_obs"],
+    )

@@ -9,7 +9,10 @@ from pyspark.sql import types as T
 from metropulse.operators.merges import merge_distinct, merge_latest
 from metropulse.operators.ranking import greatest
 from metropulse.plans.air import AIR_DAY_KEY
-from metropulse.schemas import AIR_SCHEMA, AIR_VALUES, POPULATION_COLUMNS, POPULATION_SCHEMA, WEATHER_KEY, WEATHER_SCHEMA
+from metropulse.schemas import (
+    AIR_SCHEMA, AIR_VALUES, FORECAST_COLUMNS, FORECAST_SCHEMA, POPULATION_COLUMNS, POPULATION_SCHEMA,
+    WEATHER_KEY, WEATHER_SCHEMA,
+)
 from metropulse.sinks.tables import merge_in_place, read_stored
 
 # Stored crowd tables carry the reading day as their partition column.
@@ -45,3 +48,17 @@ def merge_population_into(spark: SparkSession, path: str, batch: DataFrame) -> N
 
 def read_population(spark: SparkSession, path: str) -> DataFrame:
     return read_stored(spark, path, POPULATION_STORED_SCHEMA).select(*POPULATION_COLUMNS)
+
+
+FORECAST_DAY = "conn_day"
+FORECAST_STORED_SCHEMA = T.StructType(FORECAST_SCHEMA.fields + [T.StructField(FORECAST_DAY, T.DateType())])
+
+
+def merge_forecast_into(spark: SparkSession, path: str, batch: DataFrame) -> None:
+    """Add forecast rows not yet stored; a stored row keeps its earliest load time."""
+    staged = batch.select(*FORECAST_COLUMNS).withColumn(FORECAST_DAY, F.to_date("conn_time"))
+    merge_in_place(spark, path, FORECAST_STORED_SCHEMA, staged, merge_distinct, FORECAST_DAY)
+
+
+def read_forecast(spark: SparkSession, path: str) -> DataFrame:
+    return read_stored(spark, path, FORECAST_STORED_SCHEMA).select(*FORECAST_COLUMNS)

@@ -1,0 +1,123 @@
+"""The loaded tables as stream targets."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from metropulse.operators.aggregates import distinct_keep_first
+from metropulse.operators.ranking import greatest, latest_per_key
+from metropulse.plans import ingest
+from metropulse.plans.air import AIR_DAY_KEY, air_day_order
+from metropulse.schemas import (
+    AIR_SCHEMA, EVENT_SCHEMA, FORECAST_SCHEMA, POPULATION_SCHEMA, QUARANTINE_COLUMNS, WARNING_SCHEMA,
+    WEATHER_KEY, WEATHER_SCHEMA,
+)
+from metropulse.sources.decode import FEEDS, checked_responses
+from metropulse.streaming.feeds import Target
+
+QUARANTINE_SCHEMA = T.StructType([
+    T.StructField("response_id", T.LongType()), T.StructField("feed", T.StringType()),
+    T.StructField("request_key", T.StringType()), T.StructField("run_time", T.TimestampNTZType()),
+    T.StructField("reason", T.StringType()),
+])
+
+
+def _runs_bad(feed: str, bad: Column):
+    def flag(raw: DataFrame) -> DataFrame:
+        return checked_responses(raw, feed).groupBy("feed", "run_time").agg(F.max(bad.cast("int")).alias("b")).select(
+            "feed", "run_time", (F.col("b") == 1).alias("bad")
+        )
+
+    return flag
+
+
+def _day(col: str):
+    return lambda df: F.to_date(df[col])
+
+
+def _merge_top(keys, order_fn):
+    def merge(existing: DataFrame, rows: DataFrame) -> DataFrame:
+        return latest_per_key(existing.unionByName(rows), keys, order_fn())
+
+    return merge
+
+
+def _merge_distinct(existing: DataFrame, rows: DataFrame) -> DataFrame:
+    return distinct_keep_first(existing.unionByName(rows))
+
+
+def _weather_order():
+    return [greatest("created_date"), greatest("obsr_value")]
+
+
+def _has_reason() -> Column:
+    return F.col("reason").isNotNull()
+
+
+def air_history() -> Target:
+    return Target(
+        "air_history", AIR_SCHEMA, "per_run", ingest.ingest_air_history,
+        partition=("load_day", _day("created_date")), run_bad=_runs_bad("air", _has_reason()), feeds=("air",),
+    )
+
+
+def air_daily() -> Target:
+    return Target(
+        "air_daily", AIR_SCHEMA, "merge", ingest.ingest_air_daily,
+        partition=("msr_date", _day("msr_date")), merge=_merge_top(AIR_DAY_KEY, air_day_order),
+        run_bad=_runs_bad("air", _has_reason()), feeds=("air",),
+    )
+
+
+def population() -> Target:
+    return Target(
+        "population", POPULATION_SCHEMA, "merge", ingest.ingest_population,
+        partition=("conn_day", _day("conn_time")), merge=_merge_distinct,
+        run_bad=_runs_bad("population", ~F.col("crowd_ok")), feeds=("population",),
+    )
+
+
+def population_forecast() -> Target:
+    return Target(
+        "population_forecast", FORECAST_SCHEMA, "merge", ingest.ingest_population_forecast,
+        partition=("conn_day", _day("conn_time")), merge=_merge_distinct, feeds=("population",),
+    )
+
+
+def forecast_quarantine() -> Target:
+    return Target(
+        "forecast_quarantine", QUARANTINE_SCHEMA, "per_run", ingest.forecast_skipped,
+        partition=("run_day", _day("run_time")), feeds=("population",),
+    )
+
+
+def weather_obs() -> Target:
+    return Target(
+        "weather_obs", WEATHER_SCHEMA, "merge", ingest.ingest_weather_obs,
+        partition=("base_date", _day("base_date")), merge=_merge_top(WEATHER_KEY, _weather_order),
+        run_bad=_runs_bad("weather", _has_reason()), feeds=("weather",),
+    )
+
+
+def cultural_events() -> Target:
+    return Target(
+        "cultural_events", EVENT_SCHEMA, "refresh", ingest.ingest_cultural_events,
+        run_bad=_runs_bad("events", _has_reason()), feeds=("events",),
+    )
+
+
+def weather_warnings(stations: DataFrame) -> Target:
+    return Target(
+        "weather_warnings", WARNING_SCHEMA, "refresh", lambda raw: ingest.ingest_weather_warnings(raw, stations),
+        run_bad=_runs_bad("warnings", ~F.col("is_json")), feeds=("warnings",),
+    )
+
+
+def quarantine() -> Target:
+    return Target(
+        "quarantine", QUARANTINE_SCHEMA, "per_run",
+        lambda raw: ingest.quarantine_bad_responses(raw).select(*QUARANTINE_COLUMNS),
+        partition=("run_day", _day("run_time")), feeds=FEEDS,
+    )
