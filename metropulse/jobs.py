@@ -375,3 +375,60 @@ def area_overview_from_landing(spark: SparkSession, folder: str) -> DataFrame:
         t["population"], _t(spark, folder, "area_district"), _t(spark, folder, "district_grid"),
         t["cultural_events"], t["weather_obs"],
     )
+
+
+# ---- hourly refresh, backfill and atomic publication ---------------------------
+
+def latest_poll_hour(landed: DataFrame) -> dt.datetime:
+    """Start of the newest poll hour in ``landed`` (a one-row aggregate)."""
+    row = landed.agg(F.max(F.date_trunc("hour", "run_time")).cast("timestamp_ntz").alias("t")).first()
+    return row["t"] if row and row["t"] else DEFAULT_RUN
+
+
+def refresh_all_feeds(spark: SparkSession, folder: str, run_time: dt.datetime | None = None) -> DataFrame:
+    """Run the hourly refresh for one poll hour into fresh tables, answering requests from landing.
+
+    Without network access the run is fetched by replaying the responses
+    landed for that hour; ``run_time`` defaults to the newest landed hour.
+    """
+    from metropulse.plans.refresh import refresh_all_feeds as refresh
+    from metropulse.sources.fetch import replay_fetcher
+
+    landed = _t(spark, folder, "feed_responses")
+    when = run_time or latest_poll_hour(landed)
+    root = new_work_dir(spark, "refresh")
+    return refresh(
+        spark, f"{root}/tables", f"{root}/landing",
+        _t(spark, folder, "area_district"), _t(spark, folder, "district_grid"),
+        _t(spark, folder, "station_district"), when, replay_fetcher(landed),
+    )
+
+
+def backfill_from_landing(
+    spark: SparkSession, folder: str, start: dt.datetime | None = None, end: dt.datetime | None = None
+) -> DataFrame:
+    """Rebuild all loaded tables from the landed runs in ``[start, end)`` (default: every run)."""
+    from metropulse.plans.refresh import backfill_from_landing as backfill
+
+    root = new_work_dir(spark, "backfill")
+    return backfill(
+        spark, f"{root}/tables", _t(spark, folder, "feed_responses"), _t(spark, folder, "station_district"),
+        start, end,
+    )
+
+
+def publish_table_atomically(spark: SparkSession, folder: str, cutoff: dt.datetime = DEFAULT_CUTOFF) -> DataFrame:
+    """Publish the event list of the runs before ``cutoff``, then replace it with that of all runs.
+
+    Each version is written in full before it becomes current, so a reader
+    sees one whole version; returns the current version's rows with its name.
+    """
+    from metropulse.plans.ingest import ingest_cultural_events as plan
+    from metropulse.schemas import EVENT_SCHEMA
+    from metropulse.sinks.tables import current_version, publish, read_published
+
+    raw = _t(spark, folder, "feed_responses")
+    root = new_work_dir(spark, "cultural_events")
+    publish(spark, plan(raw.where(F.col("run_time") < F.lit(cutoff).cast("timestamp_ntz"))), root)
+    publish(spark, plan(raw), root)
+    return read_published(spark, root, EVENT_SCHEMA).withColumn("version", F.lit(current_version(spark, root)))
