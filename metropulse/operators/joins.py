@@ -4,17 +4,41 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-# Dimensions and event listings at or under this many rows are broadcast.
-DEFAULT_BROADCAST_ROWS = 2_000_000
+# A side is broadcast only when it has at most this many rows and, measured
+# on those rows, at most this many bytes of values.
+DEFAULT_BROADCAST_ROWS = 1_000_000
+DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
 
+_FIXED_WIDTH = 8
 
-def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Broadcast ``df`` only when it has at most ``max_rows`` rows.
 
-    The check reads at most ``max_rows + 1`` rows. Larger inputs are returned
-    unhinted and Spark plans a shuffle join for them.
+def _value_bytes(df: DataFrame):
+    """Bytes of one row's values: UTF-8 length of text, eight for the rest."""
+    sizes = []
+    for f in df.schema.fields:
+        if isinstance(f.dataType, T.StringType):
+            sizes.append(F.coalesce(F.octet_length(f.name), F.lit(0)))
+        elif isinstance(f.dataType, (T.ArrayType, T.MapType, T.StructType)):
+            sizes.append(F.coalesce(F.octet_length(F.to_json(f.name)), F.lit(0)))
+        else:
+            sizes.append(F.lit(_FIXED_WIDTH))
+    total = F.lit(0).cast("long")
+    for s in sizes:
+        total = total + s
+    return total
+
+
+def broadcast_if_small(
+    df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS, max_bytes: int = DEFAULT_BROADCAST_BYTES
+) -> DataFrame:
+    """Broadcast ``df`` only when its row count and value bytes are both under the limits.
+
+    The check reads at most ``max_rows + 1`` rows in one small job. A larger
+    side is returned unhinted and Spark plans a shuffle join for it.
     """
-    if df.limit(max_rows + 1).count() <= max_rows:
+    probe = df.limit(max_rows + 1).agg(F.count(F.lit(1)).alias("n"), F.sum(_value_bytes(df)).alias("b")).first()
+    if probe["n"] <= max_rows and (probe["b"] or 0) <= max_bytes:
         return F.broadcast(df)
     return df

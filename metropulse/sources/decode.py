@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -19,6 +19,7 @@ from metropulse.functions.timefmt import (
     COMPACT_DATE, COMPACT_MINUTE, COMPACT_TIME, FRACTION, MINUTE, parse_wall_clock,
 )
 from metropulse.functions.values import is_decimal_text, is_integer_text
+from metropulse.operators.joins import broadcast_if_small
 from metropulse.schemas import EVENT_FIELDS
 
 # Where each feed keeps its record array. The crowd feed's top-level key
@@ -186,11 +187,13 @@ def checked_responses(raw: DataFrame, feed: str) -> DataFrame:
 def with_run_flag(responses: DataFrame, bad: Column, name: str = "run_bad") -> DataFrame:
     """Mark every response of a poll run in which some response is bad.
 
-    A run is all responses of one feed with one ``run_time``; runs are small,
-    so a window over the run replaces a separate aggregate and join.
+    A run is all responses of one feed with one ``run_time``. The flag per
+    run is an aggregate (combined map-side, one row per run), joined back by
+    broadcast when small enough, so no run's responses, however many, are
+    shuffled to one task.
     """
-    w = Window.partitionBy("feed", "run_time")
-    return responses.withColumn(name, F.max(bad.cast("int")).over(w) == 1)
+    runs = responses.groupBy("feed", "run_time").agg((F.max(bad.cast("int")) == 1).alias(name))
+    return responses.join(broadcast_if_small(runs), ["feed", "run_time"]).select(*responses.columns, name)
 
 
 def explode_records(responses: DataFrame) -> DataFrame:
