@@ -1,12 +1,10 @@
 import os
-import sys
+import tempfile
 from pathlib import Path
 
 import pytest
 
-sys.path.insert(0, str(Path(__file__).resolve().parents[1]))
-
-from metropulse.session import build_session  # noqa: E402
+from metropulse.session import build_session
 
 
 def data_root() -> Path:
@@ -15,12 +13,21 @@ def data_root() -> Path:
 
 @pytest.fixture(scope="session")
 def spark():
-    s = build_session(master="local[4]", shuffle_partitions=8)
+    s = build_session(
+        master="local[4]",
+        shuffle_partitions=8,
+        conf={"spark.checkpoint.dir": tempfile.mkdtemp(prefix="metropulse-tests-")},
+    )
     s.sparkContext.setLogLevel("ERROR")
     yield s
     s.stop()
 
 
+@pytest.fixture(scope="session")
+def sf0001() -> str:
+    return str(data_root() / "sf0.001")
+
+
 @pytest.fixture(scope="session")
 def sf001() -> str:
     return str(data_root() / "sf0.01")
