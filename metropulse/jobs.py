@@ -432,3 +432,23 @@ def publish_table_atomically(spark: SparkSession, folder: str, cutoff: dt.dateti
     publish(spark, plan(raw.where(F.col("run_time") < F.lit(cutoff).cast("timestamp_ntz"))), root)
     publish(spark, plan(raw), root)
     return read_published(spark, root, EVENT_SCHEMA).withColumn("version", F.lit(current_version(spark, root)))
+
+
+# ---- operational and trend reports ---------------------------------------------
+
+def feed_latency_per_run(spark: SparkSession, folder: str) -> DataFrame:
+    from metropulse.plans.ingest import feed_latency_per_run as plan
+
+    return plan(_t(spark, folder, "feed_responses"))
+
+
+def crowd_level_changes(spark: SparkSession, folder: str) -> DataFrame:
+    return crowd.crowd_level_changes(_t(spark, folder, "population"))
+
+
+def air_grade_hours(spark: SparkSession, folder: str) -> DataFrame:
+    return air.air_grade_hours(_t(spark, folder, "air_readings"))
+
+
+def weather_cell_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    return weather.weather_cell_gaps(_t(spark, folder, "weather_obs"), _t(spark, folder, "district_grid"))

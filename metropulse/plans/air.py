@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from metropulse.operators.ranking import greatest, latest_per_key
 from metropulse.schemas import AIR_COLUMNS, AIR_VALUES
@@ -18,3 +19,27 @@ def air_day_order() -> list:
 def latest_air_per_day(air: DataFrame) -> DataFrame:
     """Each district's last reading of each day (district text compared exactly)."""
     return latest_per_key(air, AIR_DAY_KEY, air_day_order()).select(*AIR_COLUMNS)
+
+
+# Air grades from best to worst, as the feed names them.
+GRADES = ["좋음", "보통", "나쁨", "매우나쁨"]
+BAD_GRADES = GRADES[2:]
+
+
+def air_grade_hours(air: DataFrame) -> DataFrame:
+    """Per district and day: readings, stations, the worst grade and hours with a bad grade.
+
+    A reading hour counts as bad when any station of the district reported
+    ``나쁨`` or worse at that time. Repeated loads of one reading count once.
+    Everything is one aggregate per (district, day), so a hot district is
+    combined map-side before the shuffle.
+    """
+    rank = F.array_position(F.array(*[F.lit(g) for g in GRADES]), F.col("grade"))
+    readings = air.select("msrstename", "msr_date", "msr_time", "msradmcode", "grade").distinct()
+    worst = F.max(F.when(rank > 0, F.struct(rank.alias("r"), F.col("grade").alias("g"))))
+    return readings.groupBy("msrstename", "msr_date").agg(
+        F.count(F.lit(1)).alias("readings"),
+        F.countDistinct("msradmcode").alias("stations"),
+        worst["g"].alias("worst_grade"),
+        F.countDistinct(F.when(F.col("grade").isin(*BAD_GRADES), F.col("msr_time"))).alias("bad_hours"),
+    )

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from metropulse.functions.timefmt import shift_hours, truncate_to_hour
@@ -168,3 +168,25 @@ def forecast_vs_actual(fc: DataFrame, pop: DataFrame) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("forecasts"), F.count(F.when(F.col("hit"), 1)).alias("hits"))
         .withColumn("hit_rate", F.col("hits") / F.col("forecasts"))
     )
+
+
+def crowd_level_changes(pop: DataFrame) -> DataFrame:
+    """Per area and day: readings, level changes between consecutive readings, readings at the top level.
+
+    Each (area, reading time) has one level: the latest load's, then the
+    smallest text. Consecutive means ordered by reading time within the day;
+    the window runs per (area, day), whose size is bounded by the readings of
+    one day (one per five minutes), however large an area's share of rows.
+    """
+    levels = latest_per_key(
+        pop.where(F.col("area_congest").isNotNull()).select("area_name", "conn_time", "created_date", "area_congest"),
+        ["area_name", "conn_time"],
+        [greatest("created_date"), smallest("area_congest")],
+    ).withColumn("day", F.to_date("conn_time"))
+    prev = F.lag("area_congest").over(Window.partitionBy("area_name", "day").orderBy("conn_time"))
+    flagged = levels.withColumn("changed", F.coalesce((prev != F.col("area_congest")).cast("int"), F.lit(0)))
+    return flagged.groupBy("area_name", "day").agg(
+        F.count(F.lit(1)).alias("readings"),
+        F.sum("changed").cast("long").alias("changes"),
+        F.count(F.when(F.col("area_congest") == CROWDED, 1)).alias("crowded_readings"),
+    )

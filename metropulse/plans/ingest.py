@@ -206,3 +206,24 @@ def feed_run_health(raw: DataFrame) -> DataFrame:
             )
         )
     return reduce(DataFrame.unionByName, parts)
+
+
+# A response fetched more than this many seconds after its run started is late.
+LATE_FETCH_SECONDS = 300
+
+
+def feed_latency_per_run(raw: DataFrame) -> DataFrame:
+    """Per feed and poll run: responses, and the smallest, mean and largest fetch delay in seconds.
+
+    The delay is ``fetched_at - run_time``; ``late`` counts responses slower
+    than five minutes. Only mergeable aggregates, so a large run is combined
+    map-side.
+    """
+    delay = F.timestamp_diff("MICROSECOND", F.col("run_time"), F.col("fetched_at")) / F.lit(1_000_000.0)
+    return raw.select("feed", "run_time", delay.alias("d")).groupBy("feed", "run_time").agg(
+        F.count(F.lit(1)).alias("responses"),
+        F.min("d").alias("min_delay_s"),
+        F.avg("d").alias("avg_delay_s"),
+        F.max("d").alias("max_delay_s"),
+        F.count(F.when(F.col("d") > LATE_FETCH_SECONDS, 1)).alias("late"),
+    )
