@@ -1,10 +1,14 @@
 """Learning an area's crowd level from its history.
 
-A frequency model: for each (area, hour of day) the most frequent level in
-the training rows, backing off to the area's most frequent level and then the
-city's. Training is a grouped count, so it scales with the number of
-(area, hour, level) groups rather than rows; predicting is a broadcastable
-lookup join.
+A frequency model. For each area the level seen most often in training wins;
+among equally frequent levels, the one seen most often at the same hour of
+day, then the smallest text. Areas without training rows get the city's most
+frequent level. On held-out later readings the area's overall frequency
+predicts better than the hour's alone, whose counts are thin; the hour still
+settles ties.
+
+Training is grouped counts, so it scales with the number of (area, hour,
+level) groups rather than rows; predicting is a lookup join on (area, hour).
 """
 
 from __future__ import annotations
@@ -20,37 +24,31 @@ from metropulse.plans.crowd import distinct_population
 DEFAULT_SPLIT = dt.datetime(2025, 6, 16, 0, 0, 0)
 
 
-def _mode(counts: DataFrame, keys: list[str]) -> DataFrame:
-    """The most frequent level per key; ties go to the smallest text."""
-    return latest_per_key(counts, keys, [greatest("n"), smallest("area_congest")]).select(
-        *keys, F.col("area_congest").alias("level")
-    )
-
-
 def fit_level_model(train: DataFrame) -> dict[str, DataFrame]:
-    """Mode tables per (area, hour), per area and for the whole city."""
-    counts = train.groupBy("area_name", "hour", "area_congest").agg(F.count(F.lit(1)).alias("n"))
-    by_area = counts.groupBy("area_name", "area_congest").agg(F.sum("n").alias("n"))
-    overall = by_area.groupBy("area_congest").agg(F.sum("n").alias("n")).withColumn("k", F.lit(1))
-    return {
-        "area_hour": _mode(counts, ["area_name", "hour"]),
-        "area": _mode(by_area, ["area_name"]),
-        "overall": _mode(overall, ["k"]),
-    }
+    """Predicted level per (area, hour of day), and the city-wide fallback."""
+    by_hour = train.groupBy("area_name", "hour", "area_congest").agg(F.count(F.lit(1)).alias("n_hour"))
+    by_area = by_hour.groupBy("area_name", "area_congest").agg(F.sum("n_hour").alias("n_area"))
+    hours = F.explode(F.sequence(F.lit(0), F.lit(23))).alias("hour")
+    candidates = by_area.select("*", hours).join(by_hour, ["area_name", "hour", "area_congest"], "left")
+    area_hour = latest_per_key(
+        candidates.fillna(0, ["n_hour"]),
+        ["area_name", "hour"],
+        [greatest("n_area"), greatest("n_hour"), smallest("area_congest")],
+    ).select("area_name", "hour", F.col("area_congest").alias("level"))
+    overall = (
+        by_area.groupBy("area_congest").agg(F.sum("n_area").alias("n"))
+        .agg(F.min(F.struct((-F.col("n")).alias("neg"), "area_congest")).alias("m"))
+        .select(F.col("m.area_congest").alias("level"))
+    )
+    return {"area_hour": area_hour, "overall": overall}
 
 
 def predict_level(model: dict[str, DataFrame], rows: DataFrame) -> DataFrame:
     """Add ``predicted`` to rows with ``area_name`` and ``hour``."""
     ah = model["area_hour"].withColumnRenamed("level", "l1")
-    a = model["area"].withColumnRenamed("level", "l2")
-    o = F.broadcast(model["overall"].withColumnRenamed("level", "l3"))  # one row
-    out = (
-        rows.join(ah, ["area_name", "hour"], "left")
-        .join(a, ["area_name"], "left")
-        .withColumn("k", F.lit(1))
-        .join(o, "k", "left")
-    )
-    return out.withColumn("predicted", F.coalesce("l1", "l2", "l3")).drop("l1", "l2", "l3", "k")
+    o = F.broadcast(model["overall"].withColumnRenamed("level", "l2").withColumn("k", F.lit(1)))  # one row
+    out = rows.join(ah, ["area_name", "hour"], "left").withColumn("k", F.lit(1)).join(o, "k", "left")
+    return out.withColumn("predicted", F.coalesce("l1", "l2")).drop("l1", "l2", "k")
 
 
 def crowd_level_model(pop: DataFrame, split: dt.datetime = DEFAULT_SPLIT) -> DataFrame:
