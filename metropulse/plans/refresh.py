@@ -28,7 +28,7 @@ from metropulse.schemas import (
 from metropulse.sinks.tables import (
     load_append, load_full_refresh, path_exists, read_published, read_stored,
 )
-from metropulse.sources.fetch import Fetcher, land_responses, run_window
+from metropulse.sources.fetch import Fetcher, land_responses, read_landing, run_window
 from metropulse.sources.requests import plan_feed_requests
 
 TABLE_MODES = {
@@ -126,10 +126,7 @@ def refresh_all_feeds(
     """
     requests = plan_feed_requests(areas, grid, stations, run_time)
     land_responses(fetcher(requests, run_time), landing_path)
-    start, end = run_window(run_time)
-    landed = read_stored(spark, landing_path, LANDING_SCHEMA).where(
-        (F.col("run_time") >= F.lit(start).cast("timestamp_ntz")) & (F.col("run_time") < F.lit(end).cast("timestamp_ntz"))
-    )
+    landed = read_landing(spark, landing_path, *run_window(run_time))
     load_landed_runs(spark, root, landed, stations)
     return table_summary(spark, root)
 

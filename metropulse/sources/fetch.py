@@ -131,6 +131,20 @@ def replay_fetcher(landed: DataFrame) -> Fetcher:
     return run
 
 
+# The landing table is partitioned by feed and run day, so a replay of a
+# window of runs reads only the days in it.
+LANDING_DAY = "run_day"
+
+
 def land_responses(fetched: DataFrame, landing_path: str) -> None:
-    """Append fetched responses to the landing table, partitioned by feed."""
-    load_append(fetched.select(*LANDING_SCHEMA.fieldNames()), landing_path, ["feed"])
+    """Append fetched responses to the landing table, partitioned by feed and run day."""
+    rows = fetched.select(*LANDING_SCHEMA.fieldNames()).withColumn(LANDING_DAY, F.to_date("run_time"))
+    load_append(rows, landing_path, ["feed", LANDING_DAY])
+
+
+def read_landing(spark, landing_path: str, start: dt.datetime, end: dt.datetime) -> DataFrame:
+    """Landed responses with ``start <= run_time < end``; only the run days in range are read."""
+    t0, t1 = F.lit(start).cast("timestamp_ntz"), F.lit(end).cast("timestamp_ntz")
+    days = (F.col(LANDING_DAY) >= F.lit(start.date())) & (F.col(LANDING_DAY) <= F.lit(end.date()))
+    landed = spark.read.parquet(landing_path).where(days)
+    return landed.where((F.col("run_time") >= t0) & (F.col("run_time") < t1)).select(*LANDING_SCHEMA.fieldNames())
