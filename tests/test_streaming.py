@@ -11,21 +11,22 @@ from metropulse.streaming.jobs import run_landing_stream
 from tests.compare import bag
 
 
-def _split_landing(spark, folder: str, out: str) -> None:
-    """Write the landed responses as many files, newest runs first, so runs arrive out of order."""
-    landed = read_table(spark, folder, "feed_responses")
+def _write_landing(spark, folder: str, out: str, which) -> None:
+    """Append the landed responses matching ``which`` as many files, newest runs first (runs arrive out of order)."""
+    landed = read_table(spark, folder, "feed_responses").where(which)
     (
         landed.withColumn("part", F.dayofmonth("run_time") % 6)
         .repartition(12, "part", "feed")
         .sortWithinPartitions(F.col("run_time").desc())
         .drop("part")
-        .write.mode("overwrite").parquet(out)
+        .write.mode("append").parquet(out)
     )
 
 
-def test_landing_streams_equal_batch_loads(spark, sf0001):
+def test_landing_streams_equal_batch_loads_across_a_restart(spark, sf0001):
     source = tempfile.mkdtemp(prefix="landing-src-")
-    _split_landing(spark, sf0001, source)
+    late_half = F.dayofmonth("run_time") % 2 == 1
+    _write_landing(spark, sf0001, source, ~late_half)
     raw = read_table(spark, sf0001, "feed_responses")
     stations = read_table(spark, sf0001, "station_district")
     stream_targets = [
@@ -43,14 +44,28 @@ def test_landing_streams_equal_batch_loads(spark, sf0001):
         "quarantine": ingest.quarantine_bad_responses(raw),
     }
     root = tempfile.mkdtemp(prefix="stream-")
+    # First run sees half of the runs, then stops.
+    run_landing_stream(spark, source, root, stream_targets, max_files_per_trigger=2)
+    # The other half lands (older runs included) and the stream resumes from its saved progress.
+    _write_landing(spark, sf0001, source, late_half)
     stream = run_landing_stream(spark, source, root, stream_targets, max_files_per_trigger=2)
     for t in stream_targets:
         assert bag(stream.read_target(t).collect()) == bag(batch[t.name].collect()), t.name
 
-    # A restart over the same files plus a repeated copy of some adds nothing.
-    read_table(spark, sf0001, "feed_responses").where(F.col("feed") == "population").limit(20).write.mode(
-        "append"
-    ).parquet(source)
+    # Another resume over files repeating responses already loaded adds nothing.
+    raw.where(F.col("feed") == "population").limit(20).write.mode("append").parquet(source)
     again = run_landing_stream(spark, source, root, stream_targets, max_files_per_trigger=2)
     for t in stream_targets:
         assert bag(again.read_target(t).collect()) == bag(batch[t.name].collect()), t.name
+
+
+def test_report_streams_equal_their_batch_reports(spark, sf0001):
+    from metropulse import jobs
+    from metropulse.streaming import jobs as stream_jobs
+
+    assert bag(stream_jobs.stream_district_weather(spark, sf0001).collect()) == bag(
+        jobs.district_weather(spark, sf0001).collect()
+    )
+    assert bag(stream_jobs.stream_current_crowd(spark, sf0001).collect()) == bag(
+        jobs.current_crowd_per_area(spark, sf0001).collect()
+    )
