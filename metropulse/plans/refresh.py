@@ -28,6 +28,7 @@ from metropulse.schemas import (
 from metropulse.sinks.tables import (
     load_append, load_full_refresh, path_exists, read_published, read_stored,
 )
+from metropulse.sources.decode import require_ok
 from metropulse.sources.fetch import Fetcher, land_responses, read_landing, run_window
 from metropulse.sources.requests import plan_feed_requests
 
@@ -67,15 +68,23 @@ def read_loaded(spark: SparkSession, root: str, name: str) -> DataFrame:
     return read_stored(spark, path, schema)
 
 
-def load_landed_runs(spark: SparkSession, root: str, landed: DataFrame, stations: DataFrame) -> None:
+def load_landed_runs(
+    spark: SparkSession, root: str, landed: DataFrame, stations: DataFrame, on_error: str = "quarantine"
+) -> None:
     """Load every run in ``landed`` into the tables under ``root``.
 
     Runs are applied as their load modes would leave the tables after
-    loading them one by one in run order; a run with a bad response adds
-    nothing to the tables whose load rejects it, and the responses go to the
-    quarantine. Each load reads ``landed`` again, so pass a stored table
-    rather than a plan that fetches.
+    loading them one by one in run order. With ``on_error="quarantine"`` a
+    run with a bad response adds nothing to the tables whose load rejects it,
+    and the responses go to the quarantine; with ``"fail"`` a response whose
+    status is not 200 stops the job before any table changes. Each load
+    reads ``landed`` again, so pass a stored table rather than a plan that
+    fetches.
     """
+    if on_error not in ("quarantine", "fail"):
+        raise ValueError("on_error must be 'quarantine' or 'fail'")
+    if on_error == "fail" and not landed.where(F.col("status") != 200).isEmpty():
+        require_ok(landed).select("body").write.format("noop").mode("overwrite").save()
     load_append(ingest.quarantine_bad_responses(landed), table_path(root, "quarantine"))
     load_append(ingest.ingest_air_history(landed), table_path(root, "air_history"))
     merges.merge_air_daily_into(spark, table_path(root, "air_daily"), ingest.ingest_air_daily(landed))
@@ -117,6 +126,7 @@ def refresh_all_feeds(
     stations: DataFrame,
     run_time: dt.datetime,
     fetcher: Fetcher,
+    on_error: str = "quarantine",
 ) -> DataFrame:
     """Fetch, land, validate and load one poll hour of all five feeds.
 
@@ -127,7 +137,7 @@ def refresh_all_feeds(
     requests = plan_feed_requests(areas, grid, stations, run_time)
     land_responses(fetcher(requests, run_time), landing_path)
     landed = read_landing(spark, landing_path, *run_window(run_time))
-    load_landed_runs(spark, root, landed, stations)
+    load_landed_runs(spark, root, landed, stations, on_error)
     return table_summary(spark, root)
 
 
@@ -138,6 +148,7 @@ def backfill_from_landing(
     stations: DataFrame,
     start: dt.datetime | None = None,
     end: dt.datetime | None = None,
+    on_error: str = "quarantine",
 ) -> DataFrame:
     """Rebuild the tables under ``root`` from the runs landed in ``[start, end)``.
 
@@ -149,5 +160,5 @@ def backfill_from_landing(
         window = window & (F.col("run_time") >= F.lit(start).cast("timestamp_ntz"))
     if end is not None:
         window = window & (F.col("run_time") < F.lit(end).cast("timestamp_ntz"))
-    load_landed_runs(spark, root, landed.where(window), stations)
+    load_landed_runs(spark, root, landed.where(window), stations, on_error)
     return table_summary(spark, root)

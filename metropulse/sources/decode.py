@@ -207,3 +207,13 @@ def forecast_rows(records: DataFrame) -> DataFrame:
     null_forecast = F.lit(None).cast(_strings(FORECAST_FIELDS))
     chosen = F.when(r["FCST_YN"] == F.lit("Y"), _forecasts(r)).otherwise(F.array(null_forecast))
     return records.select("*", F.explode(chosen).alias("f"))
+
+
+def require_ok(raw: DataFrame) -> DataFrame:
+    """Fail the job when any response has a status other than 200.
+
+    For loads that must stop rather than quarantine. The check sits on the
+    body, so it fires as soon as anything decodes a bad response.
+    """
+    failing = F.raise_error(F.format_string("feed %s request %s returned status %d", "feed", "request_key", "status"))
+    return raw.withColumn("body", F.when(F.col("status") == 200, F.col("body")).otherwise(failing.cast("string")))

@@ -123,3 +123,15 @@ def test_warnings_take_the_requested_stations_district(spark):
     ])
     rows = ingest.ingest_weather_warnings(raw, stations).collect()
     assert [(r.stnid, r.guname, r.tmfc, r.created_date) for r in rows] == [("108", "가구", "202505010600", RUN)]
+
+
+def test_require_ok_stops_on_a_failed_response(spark):
+    import pytest
+
+    from metropulse.sources.decode import require_ok
+
+    good = _raw(spark, [(1, "air", "1/25", RUN, 200, _air("202505010900"))])
+    assert len(ingest.ingest_air_history(require_ok(good)).collect()) == 1
+    bad = _raw(spark, [(1, "air", "1/25", RUN, 200, _air("202505010900")), (2, "air", "1/25", RUN, 500, "{}")])
+    with pytest.raises(Exception, match="returned status 500"):
+        ingest.ingest_air_history(require_ok(bad)).collect()

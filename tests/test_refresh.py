@@ -108,3 +108,16 @@ def test_http_fetcher_wraps_a_transport(spark):
     requests = spark.createDataFrame([("air", "1/25")], "feed string, request_key string")
     fetched = http_fetcher(lambda feed, key: (200, "{}"), partitions=1)(requests, RUN).collect()
     assert [(r.feed, r.status, r.body) for r in fetched] == [("air", 200, "{}")]
+
+
+def test_fail_mode_stops_before_any_table_changes(spark, sf0001):
+    import pytest
+
+    from metropulse.sinks.tables import path_exists
+
+    landed = read_table(spark, sf0001, "feed_responses")
+    assert landed.where("status != 200").count() > 0
+    root = f"{_folder()}/tables"
+    with pytest.raises(Exception, match="returned status"):
+        backfill_from_landing(spark, root, landed, read_table(spark, sf0001, "station_district"), on_error="fail")
+    assert not any(path_exists(spark, f"{root}/{name}") for name in TABLE_MODES)
