@@ -9,12 +9,12 @@ from __future__ import annotations
 from importlib import resources
 
 
-def reference_sql_names() -> list[str]:
-    """Names of the plans that have reference SQL."""
+def expected_sql_names() -> list[str]:
+    """Names of the plans that have expected SQL."""
     folder = resources.files(__package__) / "sql"
     return sorted(p.name[:-4] for p in folder.iterdir() if p.name.endswith(".sql"))
 
 
-def reference_sql(name: str) -> str:
-    """The reference SQL of plan ``name``."""
+def expected_sql(name: str) -> str:
+    """The expected SQL of plan ``name``."""
     return (resources.files(__package__) / "sql" / f"{name}.sql").read_text(encoding="utf-8")

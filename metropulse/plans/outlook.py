@@ -31,7 +31,7 @@ def forecast_air(fc: DataFrame, air: DataFrame, areas: DataFrame | None = None)
     """Forecasts paired with the daily air reading of the same date and hour.
 
     Without ``areas`` every district's reading pairs with every forecast, as
-    the original report does. With ``areas`` only the reading of the
+    the default report does. With ``areas`` only the reading of the
     forecast area's own district pairs. The daily air table is one row per
     district and day, so it is broadcast and forecasts stay in place.
     """
