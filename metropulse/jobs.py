@@ -452,3 +452,7 @@ def air_grade_hours(spark: SparkSession, folder: str) -> DataFrame:
 
 def weather_cell_gaps(spark: SparkSession, folder: str) -> DataFrame:
     return weather.weather_cell_gaps(_t(spark, folder, "weather_obs"), _t(spark, folder, "district_grid"))
+
+
+def district_air_trend(spark: SparkSession, folder: str) -> DataFrame:
+    return air.district_air_trend(_t(spark, folder, "air_readings"))

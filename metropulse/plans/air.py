@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from metropulse.functions.values import is_decimal_text
 from metropulse.operators.ranking import greatest, latest_per_key
 from metropulse.schemas import AIR_COLUMNS, AIR_VALUES
 
@@ -43,3 +44,32 @@ def air_grade_hours(air: DataFrame) -> DataFrame:
         worst["g"].alias("worst_grade"),
         F.countDistinct(F.when(F.col("grade").isin(*BAD_GRADES), F.col("msr_time"))).alias("bad_hours"),
     )
+
+
+def _measure(name: str):
+    """A pollutant value as a number; text that is not a plain decimal, blanks and ``점검중`` become null."""
+    c = F.col(name)
+    return F.when(is_decimal_text(c), c.try_cast("double"))
+
+
+def district_air_trend(air: DataFrame) -> DataFrame:
+    """Per district and week (Monday start): mean PM10 and PM2.5 of the daily latest readings, and the change.
+
+    ``days`` counts the days with a reading. The change is against the
+    district's previous week with data; null for its first week. After the
+    weekly aggregate there is one row per district and week, so the window
+    per district orders a few dozen rows.
+    """
+    daily = latest_air_per_day(air).select(
+        "msrstename", F.date_trunc("week", "msr_date").cast("date").alias("week"),
+        _measure("pm10").alias("pm10"), _measure("pm25").alias("pm25"),
+    )
+    weekly = daily.groupBy("msrstename", "week").agg(
+        F.count(F.lit(1)).alias("days"), F.avg("pm10").alias("pm10_mean"), F.avg("pm25").alias("pm25_mean"),
+    )
+    w = Window.partitionBy("msrstename").orderBy("week")
+    return weekly.select(
+        "msrstename", "week", "days", "pm10_mean", "pm25_mean",
+        (F.col("pm10_mean") - F.lag("pm10_mean").over(w)).alias("pm10_change"),
+        (F.col("pm25_mean") - F.lag("pm25_mean").over(w)).alias("pm25_change"),
+    )
