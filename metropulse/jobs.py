@@ -456,3 +456,12 @@ def weather_cell_gaps(spark: SparkSession, folder: str) -> DataFrame:
 
 def district_air_trend(spark: SparkSession, folder: str) -> DataFrame:
     return air.district_air_trend(_t(spark, folder, "air_readings"))
+
+
+def event_crowd_forecast_peak(
+    spark: SparkSession, folder: str, as_of: dt.datetime = events.DEFAULT_AS_OF
+) -> DataFrame:
+    return outlook.event_crowd_forecast_peak(
+        _t(spark, folder, "cultural_events"), _t(spark, folder, "population_forecast"),
+        _t(spark, folder, "area_district"), as_of,
+    )

@@ -31,13 +31,26 @@ def _value_bytes(df: DataFrame):
 
 
 def broadcast_if_small(
-    df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS, max_bytes: int = DEFAULT_BROADCAST_BYTES
+    df: DataFrame,
+    max_rows: int = DEFAULT_BROADCAST_ROWS,
+    max_bytes: int = DEFAULT_BROADCAST_BYTES,
+    materialize: bool = False,
 ) -> DataFrame:
     """Broadcast ``df`` only when its row count and value bytes are both under the limits.
 
     The check reads at most ``max_rows + 1`` rows in one small job. A larger
     side is returned unhinted and Spark plans a shuffle join for it.
+
+    For a side computed from large inputs (an aggregate, a ranking), pass
+    ``materialize=True``: it is computed once into a reliable checkpoint
+    under the session's shared folder, and both the check and the join read
+    that, instead of the check computing the side a second time.
     """
+    if materialize:
+        from metropulse.session import work_root
+
+        work_root(df.sparkSession)
+        df = df.checkpoint(eager=True)
     probe = df.limit(max_rows + 1).agg(F.count(F.lit(1)).alias("n"), F.sum(_value_bytes(df)).alias("b")).first()
     if probe["n"] <= max_rows and (probe["b"] or 0) <= max_bytes:
         return F.broadcast(df)

@@ -50,7 +50,7 @@ def crowd_weather_hourly(pop: DataFrame, areas: DataFrame, grid: DataFrame, obs:
     keyed = rows.join(g, "guname", "left").withColumn("base_date", F.to_date("conn_time")).withColumn(
         "base_time", F.date_format("conn_time", "HH:00:00")
     )
-    return keyed.join(broadcast_if_small(temps, MAX_BROADCAST_OBS), ["nx", "ny", "base_date", "base_time"], "left").select(
+    return keyed.join(broadcast_if_small(temps, MAX_BROADCAST_OBS, materialize=True), ["nx", "ny", "base_date", "base_time"], "left").select(
         "area_name", "conn_time", "guname", "area_congest", "area_population_max", "temp"
     )
 

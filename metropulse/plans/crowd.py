@@ -55,7 +55,7 @@ def latest_forecast_per_area(fc: DataFrame) -> DataFrame:
     joining it back first keeps the distinct step to the newest issues only.
     """
     newest = fc.groupBy("area_name").agg(F.max("conn_time").alias("conn_time"))
-    return distinct_population_forecast(fc.join(broadcast_if_small(newest), ["area_name", "conn_time"]))
+    return distinct_population_forecast(fc.join(broadcast_if_small(newest, materialize=True), ["area_name", "conn_time"]))
 
 
 def population_repeat_counts(pop: DataFrame) -> DataFrame:

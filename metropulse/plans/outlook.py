@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,7 +11,7 @@ from metropulse.functions.timefmt import day_text, time_text
 from metropulse.operators.joins import broadcast_if_small
 from metropulse.operators.ranking import greatest, latest_per_key, smallest
 from metropulse.plans.air import latest_air_per_day
-from metropulse.plans.events import SENTINEL_TITLE, event_outlook_sides
+from metropulse.plans.events import DEFAULT_AS_OF, SENTINEL_TITLE, active_events, event_outlook_sides
 
 FORECAST_AIR_COLUMNS = [
     "area_name", "msrstename", "fcst_yn", "predict_date", "predict_time", "fcst_congest_level",
@@ -24,7 +26,7 @@ AIR_REPORT = ["maxindex", "grade", "ozone", "pm10", "pm25"]
 
 def _daily_air_by_hour(air: DataFrame) -> DataFrame:
     daily = latest_air_per_day(air).select("msr_date", "msr_time", "msrstename", *AIR_REPORT)
-    return broadcast_if_small(daily)
+    return broadcast_if_small(daily, materialize=True)
 
 
 def forecast_air(fc: DataFrame, air: DataFrame, areas: DataFrame | None = None) -> DataFrame:
@@ -137,3 +139,41 @@ def area_overview(
     cells = broadcast_if_small(grid.select(F.col("region").alias("guname"), "nx", "ny"))
     out = crowd.join(cells, "guname").join(event, "guname").join(temp, ["nx", "ny"])
     return out.where(F.col("title") != F.lit(SENTINEL_TITLE)).select(*AREA_OVERVIEW_COLUMNS)
+
+
+def event_crowd_forecast_peak(
+    events: DataFrame, fc: DataFrame, areas: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF
+) -> DataFrame:
+    """Per event running at ``as_of``: the largest forecast crowd in its district, where and when.
+
+    Each area contributes the targets of its latest forecast issue at or
+    before ``as_of``. Per district the peak is the greatest forecast maximum;
+    ties go to the earliest target hour, then the smallest area name. Events
+    without any forecast in their district keep null peak columns. Forecasts
+    shrink to one row per district before they meet the events.
+    """
+    t = F.lit(as_of).cast("timestamp_ntz")
+    issued = fc.where(
+        (F.col("fcst_yn") == F.lit("Y")) & (F.col("conn_time") <= t) & F.col("fcst_time").isNotNull()
+    ).select("area_name", "conn_time", "fcst_time", "max_predict_population")
+    latest = issued.groupBy("area_name").agg(F.max("conn_time").alias("conn_time"))
+    targets = issued.join(broadcast_if_small(latest, materialize=True), ["area_name", "conn_time"]).join(
+        broadcast_if_small(areas.select("area_name", "guname")), "area_name"
+    )
+    pmax = F.col("max_predict_population")
+    order = F.struct(pmax.isNull(), (-pmax.cast("long")), F.col("fcst_time"), F.col("area_name"))
+    peaks = targets.groupBy("guname").agg(
+        F.countDistinct("area_name").alias("areas"),
+        F.max(pmax).alias("peak_population"),
+        F.min_by(F.struct("area_name", "fcst_time"), order).alias("at"),
+    )
+    running = active_events(events, as_of).where(F.col("title") != F.lit(SENTINEL_TITLE)).select(
+        "title", "guname", "strtdate", "end_date"
+    ).distinct()
+    out = running.join(broadcast_if_small(peaks, materialize=True), "guname", "left")
+    has_peak = F.col("peak_population").isNotNull()
+    return out.select(
+        "title", "guname", "strtdate", "end_date", F.coalesce("areas", F.lit(0)).alias("areas"), "peak_population",
+        F.when(has_peak, F.col("at.area_name")).alias("peak_area"),
+        F.when(has_peak, F.col("at.fcst_time")).alias("peak_time"),
+    )

@@ -193,7 +193,7 @@ def with_run_flag(responses: DataFrame, bad: Column, name: str = "run_bad") -> D
     shuffled to one task.
     """
     runs = responses.groupBy("feed", "run_time").agg((F.max(bad.cast("int")) == 1).alias(name))
-    return responses.join(broadcast_if_small(runs), ["feed", "run_time"]).select(*responses.columns, name)
+    return responses.join(broadcast_if_small(runs, materialize=True), ["feed", "run_time"]).select(*responses.columns, name)
 
 
 def explode_records(responses: DataFrame) -> DataFrame:
