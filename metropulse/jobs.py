@@ -465,3 +465,11 @@ def event_crowd_forecast_peak(
         _t(spark, folder, "cultural_events"), _t(spark, folder, "population_forecast"),
         _t(spark, folder, "area_district"), as_of,
     )
+
+
+def area_weekday_profile(spark: SparkSession, folder: str) -> DataFrame:
+    return crowd.area_weekday_profile(_t(spark, folder, "population"))
+
+
+def warning_air_overlap(spark: SparkSession, folder: str) -> DataFrame:
+    return events.warning_air_overlap(_t(spark, folder, "weather_warnings"), _t(spark, folder, "air_readings"))

@@ -190,3 +190,29 @@ def crowd_level_changes(pop: DataFrame) -> DataFrame:
         F.sum("changed").cast("long").alias("changes"),
         F.count(F.when(F.col("area_congest") == CROWDED, 1)).alias("crowded_readings"),
     )
+
+
+# Crowd levels from quiet to crowded, and the output column of each one's share.
+LEVEL_SHARES = {"여유": "quiet_share", "보통": "normal_share", "약간 붐빔": "busy_share", "붐빔": "crowded_share"}
+
+
+def area_weekday_profile(pop: DataFrame) -> DataFrame:
+    """Per area, weekday (0 = Monday) and hour of day: readings and the share at each crowd level.
+
+    Each (area, reading time) counts once, with the latest load's level (then
+    the smallest text). One aggregate per (area, weekday, hour), combined
+    map-side, so a busy area's many readings shrink before the shuffle.
+    """
+    levels = latest_per_key(
+        pop.where(F.col("area_congest").isNotNull()).select("area_name", "conn_time", "created_date", "area_congest"),
+        ["area_name", "conn_time"],
+        [greatest("created_date"), smallest("area_congest")],
+    )
+    n = F.count(F.lit(1))
+    shares = [
+        (F.count(F.when(F.col("area_congest") == F.lit(level), 1)) / n).alias(name)
+        for level, name in LEVEL_SHARES.items()
+    ]
+    return levels.groupBy(
+        "area_name", F.weekday("conn_time").alias("weekday"), F.hour("conn_time").alias("hour")
+    ).agg(n.alias("readings"), *shares)

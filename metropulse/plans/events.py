@@ -244,3 +244,28 @@ def latest_warning_per_district(warnings: DataFrame) -> DataFrame:
     """Each district's most recent bulletin (text-ordered issue time)."""
     order = [greatest("tmfc"), greatest("created_date"), smallest("stnid"), smallest("title")]
     return latest_per_key(warnings, ["guname"], order).select(*WARNING_COLUMNS)
+
+
+def warning_air_overlap(warnings: DataFrame, air: DataFrame) -> DataFrame:
+    """Per district and day: distinct warning bulletins issued that day, the worst air grade and bad-grade hours.
+
+    A day appears when it has a bulletin or an air reading. Warning days come
+    from ``tmfc`` (bulletins whose time does not parse are left out). Both
+    sides are first reduced to one row per (district, day), then joined.
+    """
+    from metropulse.plans.air import air_grade_hours
+
+    issued = parse_wall_clock("tmfc", COMPACT_MINUTE)
+    per_day = (
+        warnings.select("guname", "stnid", "title", "tmfc", issued.cast("date").alias("day"))
+        .where(F.col("day").isNotNull())
+        .distinct()
+        .groupBy("guname", "day")
+        .agg(F.count(F.lit(1)).alias("warnings"))
+    )
+    grades = air_grade_hours(air).select(
+        F.col("msrstename").alias("guname"), F.col("msr_date").alias("day"), "worst_grade", "bad_hours"
+    )
+    return per_day.join(grades, ["guname", "day"], "full").select(
+        "guname", "day", F.coalesce("warnings", F.lit(0)).alias("warnings"), "worst_grade", "bad_hours"
+    )
