@@ -473,3 +473,9 @@ def area_weekday_profile(spark: SparkSession, folder: str) -> DataFrame:
 
 def warning_air_overlap(spark: SparkSession, folder: str) -> DataFrame:
     return events.warning_air_overlap(_t(spark, folder, "weather_warnings"), _t(spark, folder, "air_readings"))
+
+
+def event_weather_exposure(spark: SparkSession, folder: str) -> DataFrame:
+    return events.event_weather_exposure(
+        _t(spark, folder, "cultural_events"), _t(spark, folder, "weather_obs"), _t(spark, folder, "district_grid")
+    )

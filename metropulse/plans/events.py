@@ -269,3 +269,42 @@ def warning_air_overlap(warnings: DataFrame, air: DataFrame) -> DataFrame:
     return per_day.join(grades, ["guname", "day"], "full").select(
         "guname", "day", F.coalesce("warnings", F.lit(0)).alias("warnings"), "worst_grade", "bad_hours"
     )
+
+
+def event_weather_exposure(events: DataFrame, obs: DataFrame, grid: DataFrame) -> DataFrame:
+    """Per event: hours and days of its run with rain at its district's grid cell, and the largest hourly rainfall.
+
+    The run is every day from the start date to the end date, both included.
+    Rain is an ``RN1`` value above zero in the latest loaded version of each
+    observation. Observations are reduced to one row per (cell, day) before
+    they meet the events, which are expanded to one row per (cell, day).
+    Events without rain keep zero counts and a null maximum.
+    """
+    from metropulse.plans.weather import latest_obs_version
+
+    rain = (
+        latest_obs_version(obs.where(F.col("category") == F.lit("RN1")))
+        .where(F.col("obsr_value") > 0)
+        .groupBy("nx", "ny", F.col("base_date").alias("day"))
+        .agg(F.countDistinct("base_time").alias("hours"), F.max("obsr_value").alias("peak"))
+    )
+    start = parse_wall_clock("strtdate", FRACTION).cast("date")
+    end = parse_wall_clock("end_date", FRACTION).cast("date")
+    ev = (
+        events.where(F.col("title") != F.lit(SENTINEL_TITLE))
+        .select("title", "guname", "strtdate", "end_date")
+        .distinct()
+        .where(start.isNotNull() & end.isNotNull())
+    )
+    cells = broadcast_if_small(grid.select(F.col("region").alias("guname"), "nx", "ny"))
+    ev_days = ev.join(cells, "guname").where(start <= end).withColumn("day", F.explode(F.sequence(start, end)))
+    keys = ["title", "guname", "strtdate", "end_date"]
+    exposure = ev_days.join(rain, ["nx", "ny", "day"]).groupBy(*keys).agg(
+        F.sum("hours").alias("rain_hours"), F.count(F.lit(1)).alias("rain_days"), F.max("peak").alias("max_rn1")
+    )
+    return ev.join(exposure, keys, "left").select(
+        *keys,
+        F.coalesce("rain_hours", F.lit(0)).cast("long").alias("rain_hours"),
+        F.coalesce("rain_days", F.lit(0)).cast("long").alias("rain_days"),
+        "max_rn1",
+    )
