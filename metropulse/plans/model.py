@@ -24,8 +24,8 @@ from metropulse.plans.crowd import distinct_population
 DEFAULT_SPLIT = dt.datetime(2025, 6, 16, 0, 0, 0)
 
 
-def fit_level_model(train: DataFrame) -> dict[str, DataFrame]:
-    """Predicted level per (area, hour of day), and the city-wide fallback."""
+def fit_level_model(train: DataFrame) -> dict:
+    """Predicted level per (area, hour of day), and the city-wide fallback level."""
     by_hour = train.groupBy("area_name", "hour", "area_congest").agg(F.count(F.lit(1)).alias("n_hour"))
     by_area = by_hour.groupBy("area_name", "area_congest").agg(F.sum("n_hour").alias("n_area"))
     hours = F.explode(F.sequence(F.lit(0), F.lit(23))).alias("hour")
@@ -35,20 +35,19 @@ def fit_level_model(train: DataFrame) -> dict[str, DataFrame]:
         ["area_name", "hour"],
         [greatest("n_area"), greatest("n_hour"), smallest("area_congest")],
     ).select("area_name", "hour", F.col("area_congest").alias("level"))
-    overall = (
-        by_area.groupBy("area_congest").agg(F.sum("n_area").alias("n"))
-        .agg(F.min(F.struct((-F.col("n")).alias("neg"), "area_congest")).alias("m"))
-        .select(F.col("m.area_congest").alias("level"))
-    )
+    # The city's most frequent level (ties: smallest text), one value read with a small aggregate.
+    top = by_area.groupBy("area_congest").agg(F.sum("n_area").alias("n")).agg(
+        F.min(F.struct((-F.col("n")).alias("neg"), "area_congest")).alias("m")
+    ).first()["m"]
+    overall = top["area_congest"] if top is not None else None
     return {"area_hour": area_hour, "overall": overall}
 
 
-def predict_level(model: dict[str, DataFrame], rows: DataFrame) -> DataFrame:
+def predict_level(model: dict, rows: DataFrame) -> DataFrame:
     """Add ``predicted`` to rows with ``area_name`` and ``hour``."""
     ah = model["area_hour"].withColumnRenamed("level", "l1")
-    o = F.broadcast(model["overall"].withColumnRenamed("level", "l2").withColumn("k", F.lit(1)))  # one row
-    out = rows.join(ah, ["area_name", "hour"], "left").withColumn("k", F.lit(1)).join(o, "k", "left")
-    return out.withColumn("predicted", F.coalesce("l1", "l2")).drop("l1", "l2", "k")
+    out = rows.join(ah, ["area_name", "hour"], "left")
+    return out.withColumn("predicted", F.coalesce("l1", F.lit(model["overall"]).cast("string"))).drop("l1")
 
 
 def crowd_level_model(pop: DataFrame, split: dt.datetime = DEFAULT_SPLIT) -> DataFrame:

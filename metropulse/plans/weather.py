@@ -88,16 +88,19 @@ def weather_cell_gaps(obs: DataFrame, grid: DataFrame) -> DataFrame:
 
     Days run from the first to the last observation date of any cell, so a
     city cell with no observation on a day shows 24 missing hours. Corrections
-    and repeats of one hour count once. The calendar is a one-row aggregate
-    expanded per cell (cells x days, both small); observations are reduced
-    to one row per (cell, day, hour) before they meet it.
+    and repeats of one hour count once. The calendar expands each cell over
+    the span's days; observations are reduced to one row per (cell, day)
+    before they meet it.
     """
     t1h = obs.where(F.col("category") == F.lit("T1H")).select("nx", "ny", "base_date", "base_time").distinct()
     seen = t1h.groupBy("nx", "ny", "base_date").agg(F.count(F.lit(1)).alias("observed_hours"))
-    span = obs.agg(F.min("base_date").alias("lo"), F.max("base_date").alias("hi")).withColumn("k", F.lit(1))
-    cells = grid.select("nx", "ny").distinct().withColumn("k", F.lit(1))
-    calendar = cells.join(F.broadcast(span), "k").select(  # span is one row
-        "nx", "ny", F.explode(F.sequence("lo", "hi")).alias("base_date")
+    # The span is two dates, read with one small aggregate and used as literals.
+    lo, hi = obs.agg(F.min("base_date"), F.max("base_date")).first()
+    if lo is None:
+        return seen.select("nx", "ny", "base_date", F.lit(0).cast("long").alias("observed_hours"),
+                           F.lit(24).cast("long").alias("missing_hours")).limit(0)
+    calendar = grid.select("nx", "ny").distinct().select(
+        "nx", "ny", F.explode(F.sequence(F.lit(lo), F.lit(hi))).alias("base_date")
     )
     return calendar.join(seen, ["nx", "ny", "base_date"], "left").select(
         "nx", "ny", "base_date",

@@ -11,6 +11,9 @@ REPORTS = [
     "district_weather", "events_with_air", "events_with_air_and_weather", "event_population",
     "forecast_air", "event_outlook", "area_overview", "event_peak_crowd", "warnings_during_events",
     "crowd_weather_hourly", "district_day_conditions", "forecast_vs_actual", "district_hourly_crowd",
+    "feed_latency_per_run", "crowd_level_changes", "air_grade_hours", "weather_cell_gaps", "district_air_trend",
+    "event_crowd_forecast_peak", "area_weekday_profile", "warning_air_overlap", "event_weather_exposure",
+    "crowd_level_model",
 ]
 TOP_ONE = ["latest_air_per_day", "latest_obs_version", "current_crowd_per_area", "latest_warning_per_district"]
 
