@@ -121,3 +121,13 @@ def test_fail_mode_stops_before_any_table_changes(spark, sf0001):
     with pytest.raises(Exception, match="returned status"):
         backfill_from_landing(spark, root, landed, read_table(spark, sf0001, "station_district"), on_error="fail")
     assert not any(path_exists(spark, f"{root}/{name}") for name in TABLE_MODES)
+
+
+def test_http_transport_quotes_keys_as_paths():
+    from metropulse.sources.fetch import HttpTransport
+
+    # Made-up service address; no request is sent.
+    t = HttpTransport({"population": "https://city.example/api/json/citydata/1/5/{key}",
+                       "weather": "https://weather.example/obs/{key}"})
+    assert t.url("population", "광장 1") == "https://city.example/api/json/citydata/1/5/%EA%B4%91%EC%9E%A5%201"
+    assert t.url("weather", "20250516/0830/60/127") == "https://weather.example/obs/20250516/0830/60/127"
