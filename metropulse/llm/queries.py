@@ -6,12 +6,34 @@ Each takes ``(spark, folder)`` and reads whole tables of that folder.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from metropulse.llm.length_histogram import length_histogram
+from metropulse.llm.packing import pack
+from metropulse.llm.records import read_records, write_records
 from metropulse.llm.tokens import tokenizer_path
+from metropulse.session import new_work_dir
 from metropulse.sources.tables import read_table
 
 
 def context_limits(spark: SparkSession, folder: str) -> DataFrame:
     """Token totals of the documents for every context limit."""
     return length_histogram(read_table(spark, folder, "documents"), tokenizer_path())
+
+
+def token_records(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the documents as binary token records and read them back, one row per document."""
+    files = new_work_dir(spark, "token-records")
+    index = write_records(read_table(spark, folder, "documents"), files, tokenizer_path(), end_id=1)
+    return read_records(index, files).select(
+        "doc_id", "start",
+        (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+        F.crc32("ids").alias("ids_crc32"),
+    )
+
+
+def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """The documents packed into sequences of 4096 tokens, one row per piece."""
+    return pack(read_table(spark, folder, "documents"), tokenizer_path(), end_id=2).select(
+        "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset",
+    )
