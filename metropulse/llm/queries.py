@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from metropulse.llm.length_histogram import length_histogram
 from metropulse.llm.packing import pack
+from metropulse.llm.quality_rules import apply_quality_rules
 from metropulse.llm.records import read_records, write_records
 from metropulse.llm.tokens import tokenizer_path
 from metropulse.session import new_work_dir
@@ -37,3 +38,12 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     return pack(read_table(spark, folder, "documents"), tokenizer_path(), end_id=2).select(
         "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset",
     )
+
+
+def quality_rules(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's counts and whether the base and learned rules keep it."""
+    judged = apply_quality_rules(read_table(spark, folder, "documents"), read_table(spark, folder, "labels"))
+    return judged.select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept",
+        "rejected_by",
+    )
