@@ -12,6 +12,7 @@ from metropulse.llm.length_histogram import length_histogram
 from metropulse.llm.packing import pack
 from metropulse.llm.quality_rules import apply_quality_rules
 from metropulse.llm.records import read_records, write_records
+from metropulse.llm.repeated_spans import remove_repeated_spans
 from metropulse.llm.tokens import tokenizer_path
 from metropulse.session import new_work_dir
 from metropulse.sources.tables import read_table
@@ -47,3 +48,8 @@ def quality_rules(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept",
         "rejected_by",
     )
+
+
+def without_repeated_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """The documents without passages that another document has first."""
+    return remove_repeated_spans(read_table(spark, folder, "documents"))
