@@ -13,6 +13,7 @@ from metropulse.llm.packing import pack
 from metropulse.llm.quality_rules import apply_quality_rules
 from metropulse.llm.records import read_records, write_records
 from metropulse.llm.repeated_spans import remove_repeated_spans
+from metropulse.llm.site_classifier import judge_documents
 from metropulse.llm.tokens import tokenizer_path
 from metropulse.session import new_work_dir
 from metropulse.sources.tables import read_table
@@ -53,3 +54,9 @@ def quality_rules(spark: SparkSession, folder: str) -> DataFrame:
 def without_repeated_spans(spark: SparkSession, folder: str) -> DataFrame:
     """The documents without passages that another document has first."""
     return remove_repeated_spans(read_table(spark, folder, "documents"))
+
+
+def judged_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's chances to be junk, toxic or bad by all evidence, and the verdict."""
+    judged = judge_documents(read_table(spark, folder, "documents"), read_table(spark, folder, "labels"))
+    return judged.select("doc.doc_id", "p_junk", "p_toxic", "p_bad", "rejected")
