@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from metropulse.llm.length_histogram import length_histogram
+from metropulse.llm.near_duplicates import near_duplicate_classes
 from metropulse.llm.packing import pack
 from metropulse.llm.quality_rules import apply_quality_rules
 from metropulse.llm.records import read_records, write_records
@@ -60,3 +61,8 @@ def judged_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's chances to be junk, toxic or bad by all evidence, and the verdict."""
     judged = judge_documents(read_table(spark, folder, "documents"), read_table(spark, folder, "labels"))
     return judged.select("doc.doc_id", "p_junk", "p_toxic", "p_bad", "rejected")
+
+
+def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with its class of near duplicates and its number of links."""
+    return near_duplicate_classes(read_table(spark, folder, "documents"))
