@@ -8,6 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from metropulse.llm.decontamination import find_benchmark_items
 from metropulse.llm.length_histogram import length_histogram
 from metropulse.llm.near_duplicates import near_duplicate_classes
 from metropulse.llm.packing import pack
@@ -66,3 +67,8 @@ def judged_documents(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with its class of near duplicates and its number of links."""
     return near_duplicate_classes(read_table(spark, folder, "documents"))
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Where the documents hold items of the benchmark, exactly or slightly edited."""
+    return find_benchmark_items(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
