@@ -12,6 +12,7 @@ from metropulse.llm.decontamination import find_benchmark_items
 from metropulse.llm.length_histogram import length_histogram
 from metropulse.llm.near_duplicates import near_duplicate_classes
 from metropulse.llm.packing import pack
+from metropulse.llm.personal_data import BASE_KINDS, find_personal_data
 from metropulse.llm.quality_rules import apply_quality_rules
 from metropulse.llm.records import read_records, write_records
 from metropulse.llm.repeated_spans import remove_repeated_spans
@@ -72,3 +73,20 @@ def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Where the documents hold items of the benchmark, exactly or slightly edited."""
     return find_benchmark_items(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+
+
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's personal data: counts per kind, a digest of the pattern matches, and all spans."""
+    found = find_personal_data(read_table(spark, folder, "documents"))
+    places = lambda spans: F.array_join(
+        F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))), ","
+    )
+    base = F.filter("spans", lambda s: s["kind"].isin(*BASE_KINDS))
+    return found.select(
+        "doc.doc_id",
+        *[
+            F.size(F.filter("spans", lambda s: s["kind"] == F.lit(kind))).cast("long").alias(f"n_{kind}")
+            for kind in BASE_KINDS
+        ],
+        F.sha2(places(base), 256).alias("base_sha256"), places(F.col("spans")).alias("spans"),
+    )
