@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from metropulse.llm.common import stored, with_running_totals
-from metropulse.llm.tokens import encode_texts, load_tokenizer, slices
+from metropulse.llm.tokens import load_encoder, slices
 
 LENGTHS_PER_BLOCK = 65_536
 
@@ -17,9 +17,9 @@ def token_lengths(docs: DataFrame, tokenizer_file: str) -> DataFrame:
     """One row per document with its number of tokens; null and empty texts have none."""
 
     def count(batches):
-        tokenizer = load_tokenizer(tokenizer_file)
+        encoder = load_encoder(tokenizer_file)
         for batch in slices(batches):
-            _, offsets = encode_texts(tokenizer, batch["text"])
+            _, offsets = encoder.encode(batch["text"])
             yield pa.record_batch({"n_tokens": np.diff(offsets)})
 
     return docs.select("text").mapInArrow(count, "n_tokens long")

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from metropulse.llm.common import stored, with_running_totals
-from metropulse.llm.tokens import encode_texts, load_tokenizer, slices
+from metropulse.llm.tokens import id_type, load_encoder, slices
 
 UNITS = 64  # length classes per sequence
 SEQUENCES_PER_BLOCK = 65_536
@@ -78,15 +78,16 @@ def tokenized(docs: DataFrame, tokenizer_file: str, end_id: int) -> DataFrame:
     """Each document's ids with the end id, stored once, under a row id of their own."""
 
     def encode(batches):
-        tokenizer = load_tokenizer(tokenizer_file)
-        end = np.array([end_id], "<u4").tobytes()
+        encoder = load_encoder(tokenizer_file)
+        kind = np.dtype(id_type(encoder.tokenizer, end_id))
+        end, width = np.array([end_id], kind).tobytes(), kind.itemsize
         for batch in slices(batches):
-            ids, offsets = encode_texts(tokenizer, batch["text"])
-            data = ids.astype("<u4").tobytes()
+            ids, offsets = encoder.encode(batch["text"])
+            data = ids.astype(kind).tobytes()
             yield pa.record_batch({
                 "doc_id": batch["doc_id"],
                 "n_tokens": pa.array(np.diff(offsets) + 1, pa.int64()),
-                "ids": pa.array([data[4 * a:4 * b] + end for a, b in zip(offsets[:-1], offsets[1:])], pa.binary()),
+                "ids": pa.array([data[width * a:width * b] + end for a, b in zip(offsets[:-1], offsets[1:])], pa.binary()),
             })
 
     rows = docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(encode, "doc_id long, n_tokens long, ids binary")
@@ -241,7 +242,18 @@ def pack(docs: DataFrame, tokenizer_file: str, end_id: int, sequence_tokens: int
     """
     tokens = tokenized(docs, tokenizer_file, end_id)
     pieces = plan_pieces(tokens.select("row_id", "n_tokens"), sequence_tokens)
-    return tokens.join(pieces, "row_id").select(
-        "doc_id", "start", "length", F.col("n_tokens").alias("doc_tokens"), "sequence_id", "offset",
-        F.substring("ids", (4 * F.col("start") + 1).cast("int"), (4 * F.col("length")).cast("int")).alias("ids"),
+    width = F.octet_length("ids") / F.col("n_tokens")
+    ids = F.substring("ids", (width * F.col("start") + 1).cast("int"), (width * F.col("length")).cast("int"))
+    cut = tokens.join(pieces, "row_id").select(
+        "doc_id", "start", "length", F.col("n_tokens").alias("doc_tokens"), "sequence_id", "offset", ids.alias("ids"),
     )
+
+    def widen(batches):
+        for batch in batches:
+            wide = [
+                np.frombuffer(data, f"<u{len(data) // n}").astype("<u4").tobytes()
+                for data, n in zip(batch["ids"].to_pylist(), batch["length"].to_pylist())
+            ]
+            yield batch.set_column(batch.num_columns - 1, "ids", pa.array(wide, pa.binary()))
+
+    return cut.mapInArrow(widen, cut.schema)

@@ -4,7 +4,8 @@ A shard file is a run of records, each framed as::
 
     length of the data   unsigned 64-bit little-endian
     checksum of length   unsigned 32-bit little-endian, masked
-    data                 token ids, unsigned 32-bit little-endian
+    data                 one byte, 2 or 4: the width of an id; then the token
+                         ids, unsigned little-endian
     checksum of data     unsigned 32-bit little-endian, masked
 
 Checksums are CRC-32, masked by a rotation and a constant so that data which
@@ -26,7 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from metropulse.llm.common import stored, with_running_totals
-from metropulse.llm.tokens import encode_texts, load_tokenizer, slices
+from metropulse.llm.tokens import id_type, load_encoder, slices
 
 MASK_DELTA = 0xA282EAD8
 HEADER = struct.Struct("<QI")
@@ -82,20 +83,21 @@ def write_records(docs: DataFrame, folder: str, tokenizer_file: str, end_id: int
     """
 
     def write(batches):
-        tokenizer = load_tokenizer(tokenizer_file)
+        encoder = load_encoder(tokenizer_file)
         shard = TaskContext.get().partitionId()
         file_system, root = filesystem(folder)
         file_system.create_dir(root, recursive=True)
         name = f"part-{shard:06d}-{uuid.uuid4().hex}.records"
-        end = np.array([end_id], "<u4").tobytes()
+        kind = np.dtype(id_type(encoder.tokenizer, end_id))
+        width, end = bytes([kind.itemsize]), np.array([end_id], kind).tobytes()
         position = 0
         with file_system.open_output_stream(f"{root}/{name}") as out:
             for batch in slices(batches):
-                ids, offsets = encode_texts(tokenizer, batch["text"])
-                data = ids.astype("<u4").tobytes()
+                ids, offsets = encoder.encode(batch["text"])
+                data = ids.astype(kind).tobytes()
                 starts = []
                 for begin, stop in zip(offsets[:-1], offsets[1:]):
-                    record = frame(data[4 * begin:4 * stop] + end)
+                    record = frame(width + data[kind.itemsize * begin:kind.itemsize * stop] + end)
                     out.write(record)
                     starts.append(position)
                     position += len(record)
@@ -119,7 +121,8 @@ def write_records(docs: DataFrame, folder: str, tokenizer_file: str, end_id: int
 def read_records(index: DataFrame, folder: str) -> DataFrame:
     """Read the records that ``index`` names and check their checksums.
 
-    Returns ``doc_id``, ``start`` and ``ids``, the token ids as binary data.
+    Returns ``doc_id``, ``start`` and ``ids``, the token ids as binary data
+    (unsigned 32-bit little-endian).
     A damaged record fails the job.
     """
 
@@ -134,7 +137,9 @@ def read_records(index: DataFrame, folder: str) -> DataFrame:
                     if file is not None:
                         file.close()
                     name, file = wanted, file_system.open_input_file(f"{root}/{wanted}")
-                rows.append((doc_id, start, read_frame(file, offset)))
+                data = read_frame(file, offset)
+                ids = np.frombuffer(data, f"<u{data[0]}", offset=1)
+                rows.append((doc_id, start, ids.astype("<u4").tobytes()))
                 size += len(rows[-1][2])
                 if size > OUTPUT_BYTES:
                     yield _batch(rows)

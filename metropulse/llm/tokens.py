@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -12,7 +13,11 @@ from tokenizers import Tokenizer
 
 # Texts are encoded in slices of about this many bytes, which bounds memory
 # whatever the size of the incoming batch.
-SLICE_BYTES = 16 * 1024 * 1024
+SLICE_BYTES = 8 * 1024 * 1024
+
+SEPARATOR = "\x01"
+WORDS_PER_CALL = 200
+KNOWN_WORDS = 500_000
 
 
 def tokenizer_path(name: str = "word_bpe_49k.json", folder: str | None = None) -> str:
@@ -20,9 +25,16 @@ def tokenizer_path(name: str = "word_bpe_49k.json", folder: str | None = None) -
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
-def load_tokenizer(path: str) -> Tokenizer:
+@lru_cache(maxsize=2)
+def load_encoder(path: str) -> "WordEncoder":
+    """The tokenizer file's encoder; a worker process keeps it for its next tasks."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs one task per core
-    return Tokenizer.from_file(path)
+    return WordEncoder(Tokenizer.from_file(path))
+
+
+def id_type(tokenizer: Tokenizer, *more_ids: int) -> str:
+    """The narrowest little-endian unsigned type that holds every token id."""
+    return "<u2" if max(tokenizer.get_vocab_size(), *more_ids) < 1 << 16 else "<u4"
 
 
 def ragged_take(values: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
@@ -31,24 +43,74 @@ def ragged_take(values: np.ndarray, starts: np.ndarray, lengths: np.ndarray) ->
     return values[np.arange(ends[-1] if len(ends) else 0) + np.repeat(starts - (ends - lengths), lengths)]
 
 
-def encode_texts(tokenizer: Tokenizer, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """All token ids of ``texts`` in one array, and the offset where each text begins.
+def encode_words(tokenizer: Tokenizer, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """All ids of ``words`` in one array, and how many each word has.
+
+    Words are encoded many at a time with a control character between them,
+    which costs far less than a call or a result object for each. A group with
+    a word that holds this character is encoded word by word.
+    """
+    mark = tokenizer.encode(SEPARATOR, add_special_tokens=False).ids[-1]
+    flat, counts = [np.zeros(0, np.uint32)], [np.zeros(0, np.int64)]
+    for first in range(0, len(words), WORDS_PER_CALL):
+        group = words[first:first + WORDS_PER_CALL]
+        text = f" {SEPARATOR} ".join([*group, ""])
+        ids = np.array(tokenizer.encode(text, add_special_tokens=False).ids, np.uint32)
+        ends = np.flatnonzero(ids == mark)
+        if len(ends) == len(group) and not any(SEPARATOR in word for word in group):
+            flat.append(np.delete(ids, ends))
+            counts.append(np.diff(ends, prepend=-1) - 1)
+        else:
+            each = [np.array(tokenizer.encode(w, add_special_tokens=False).ids, np.uint32) for w in group]
+            flat += each
+            counts.append(np.array([len(ids) for ids in each], np.int64))
+    return np.concatenate(flat), np.concatenate(counts)
+
+
+class WordEncoder:
+    """Encodes whole texts by looking up the ids of their words.
 
     For tokenizers that drop white space and never join characters across it,
-    such as the word BPE: then a text's ids are those of its words in order,
-    and each different word of the batch is encoded only once. A null text has
-    no ids.
+    or letters with punctuation, such as the word BPE: then a text's ids are
+    those of its words in order. Each word is encoded once and remembered; when
+    ``KNOWN_WORDS`` are known, the encoder starts afresh.
     """
-    words = pc.ascii_split_whitespace(pc.fill_null(texts, ""))
-    word_offsets = words.offsets.to_numpy().astype(np.int64)
-    coded = words.flatten().dictionary_encode()
-    ids = [e.ids for e in tokenizer.encode_batch(coded.dictionary.to_pylist(), add_special_tokens=False)]
-    n_ids = np.fromiter(map(len, ids), np.int64, len(ids))
-    vocabulary = np.fromiter((i for word in ids for i in word), np.uint32, int(n_ids.sum()))
-    word = coded.indices.to_numpy()
-    flat = ragged_take(vocabulary, (np.cumsum(n_ids) - n_ids)[word], n_ids[word])
-    ends = np.concatenate([[0], np.cumsum(n_ids[word])])
-    return flat, ends[word_offsets - word_offsets[0]]
+
+    def __init__(self, tokenizer: Tokenizer):
+        self.tokenizer = tokenizer
+        self._forget()
+
+    def _forget(self) -> None:
+        self._place: dict[str, int] = {}
+        self._ids = np.zeros(0, np.uint32)
+        self._counts = np.zeros(0, np.int64)
+
+    def _places(self, words: list[str]) -> np.ndarray:
+        """Where each of these different words is remembered."""
+        new = [word for word in words if word not in self._place]
+        if len(self._place) + len(new) > KNOWN_WORDS:
+            self._forget()
+            new = words
+        ids, counts = encode_words(self.tokenizer, new)
+        self._place.update(zip(new, range(len(self._place), len(self._place) + len(new))))
+        self._ids = np.concatenate([self._ids, ids])
+        self._counts = np.concatenate([self._counts, counts])
+        return np.fromiter(map(self._place.__getitem__, words), np.int64, len(words))
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """All ids of ``texts`` in one array, and the offset where each text begins.
+
+        A null text has no ids.
+        """
+        texts = pc.replace_substring_regex(pc.fill_null(texts, ""), r"([A-Za-z])([.,])(\s|$)", r"\1 \2\3")
+        words = pc.ascii_split_whitespace(texts)
+        word_offsets = words.offsets.to_numpy().astype(np.int64)
+        coded = words.flatten().dictionary_encode()
+        place = self._places(coded.dictionary.to_pylist())[coded.indices.to_numpy()]
+        counts = self._counts[place]
+        flat = ragged_take(self._ids, (np.cumsum(self._counts) - self._counts)[place], counts)
+        ends = np.concatenate([[0], np.cumsum(counts)])
+        return flat, ends[word_offsets - word_offsets[0]]
 
 
 def slices(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
