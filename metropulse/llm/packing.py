@@ -60,6 +60,7 @@ def solve_patterns(demand: np.ndarray) -> list[tuple[np.ndarray, int]]:
         worth, pattern = best_pattern(values, units)
         if worth <= 1 + 1e-7:
             break
+        pattern[values <= 0] = 0  # worthless items only fill room, and would let the method run in circles
         change = inverse @ pattern[used]
         ratios = np.full(len(used), np.inf)
         np.divide(amounts, change, out=ratios, where=change > 1e-9)
