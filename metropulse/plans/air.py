@@ -27,6 +27,11 @@ GRADES = ["좋음", "보통", "나쁨", "매우나쁨"]
 BAD_GRADES = GRADES[2:]
 
 
+def with_plain_district(air: DataFrame) -> DataFrame:
+    """District names without the padding some stations send, for reports per district."""
+    return air.withColumn("msrstename", F.trim("msrstename"))
+
+
 def air_grade_hours(air: DataFrame) -> DataFrame:
     """Per district and day: readings, stations, the worst grade and hours with a bad grade.
 
@@ -36,7 +41,7 @@ def air_grade_hours(air: DataFrame) -> DataFrame:
     combined map-side before the shuffle.
     """
     rank = F.array_position(F.array(*[F.lit(g) for g in GRADES]), F.col("grade"))
-    readings = air.select("msrstename", "msr_date", "msr_time", "msradmcode", "grade").distinct()
+    readings = with_plain_district(air).select("msrstename", "msr_date", "msr_time", "msradmcode", "grade").distinct()
     worst = F.max(F.when(rank > 0, F.struct(rank.alias("r"), F.col("grade").alias("g"))))
     return readings.groupBy("msrstename", "msr_date").agg(
         F.count(F.lit(1)).alias("readings"),
@@ -60,7 +65,7 @@ def district_air_trend(air: DataFrame) -> DataFrame:
     weekly aggregate there is one row per district and week, so the window
     per district orders a few dozen rows.
     """
-    daily = latest_air_per_day(air).select(
+    daily = latest_air_per_day(with_plain_district(air)).select(
         "msrstename", F.date_trunc("week", "msr_date").cast("date").alias("week"),
         _measure("pm10").alias("pm10"), _measure("pm25").alias("pm25"),
     )

@@ -18,9 +18,6 @@ from metropulse.schemas import AIR_VALUES, EVENT_COLUMNS, POPULATION_COLUMNS, WA
 DEFAULT_DISTRICT = "가람구"
 DEFAULT_AS_OF = dt.datetime(2025, 5, 15, 2, 0, 0)
 SENTINEL_TITLE = "NONE"  # the feed's placeholder title
-# Events spanning more days than this are matched by a range condition on the
-# district key instead of being expanded into one row per day.
-MAX_EXPANDED_DAYS = 400
 
 
 def _ts_literal(value: dt.datetime) -> Column:
@@ -100,21 +97,22 @@ def join_event_days(
     timestamps excludes the start day; ``include_start_day`` compares the
     first ten characters instead.
 
-    Events whose span parses are expanded to one row per day and joined on
-    (district, day), so each reading meets only the events of its own day.
-    The rest (unparseable or very long spans) are joined on the district with
-    the text condition as a residual. Both paths re-apply the exact text rule;
+    Events whose span parses are clipped to the days the crowd rows cover,
+    expanded to one row per day and joined on (district, day), so each reading
+    meets only the events of its own day. Events with unparseable dates are
+    joined on the district with the text condition as a residual. Both paths re-apply the exact text rule;
     the two returned pair sets are disjoint and together are all pairs.
     """
     lo = parse_wall_clock(F.substring("strtdate", 1, 10), "yyyy-MM-dd").cast("date")
     hi = parse_wall_clock(F.substring("end_date", 1, 10), "yyyy-MM-dd").cast("date")
     ev = events.withColumn("__lo", lo).withColumn("__hi", hi)
-    expandable = (
-        F.col("__lo").isNotNull() & F.col("__hi").isNotNull()
-        & (F.datediff("__hi", "__lo") <= MAX_EXPANDED_DAYS)
-    )
+    expandable = F.col("__lo").isNotNull() & F.col("__hi").isNotNull()
+    first, last = crowd.agg(F.min("day"), F.max("day")).first()
+    clipped = ev.where(expandable).withColumns({
+        "__lo": F.greatest("__lo", F.lit(first).cast("date")), "__hi": F.least("__hi", F.lit(last).cast("date")),
+    })
     by_day = (
-        ev.where(expandable & (F.col("__lo") <= F.col("__hi")))
+        clipped.where(F.col("__lo") <= F.col("__hi"))
         .withColumn("__day", F.explode(F.sequence("__lo", "__hi")))
         .withColumn("day", day_text("__day"))
         .drop("__lo", "__hi", "__day")

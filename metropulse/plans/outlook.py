@@ -147,17 +147,18 @@ def event_crowd_forecast_peak(
     """Per event running at ``as_of``: the largest forecast crowd in its district, where and when.
 
     Each area contributes the targets of its latest forecast issue at or
-    before ``as_of``. Per district the peak is the greatest forecast maximum;
+    before ``as_of``, so none if that issue has no forecast. Per district the peak is the greatest forecast maximum;
     ties go to the earliest target hour, then the smallest area name. Events
     without any forecast in their district keep null peak columns. Forecasts
     shrink to one row per district before they meet the events.
     """
     t = F.lit(as_of).cast("timestamp_ntz")
-    issued = fc.where(
-        (F.col("fcst_yn") == F.lit("Y")) & (F.col("conn_time") <= t) & F.col("fcst_time").isNotNull()
-    ).select("area_name", "conn_time", "fcst_time", "max_predict_population")
+    issued = fc.where(F.col("conn_time") <= t)
     latest = issued.groupBy("area_name").agg(F.max("conn_time").alias("conn_time"))
-    targets = issued.join(broadcast_if_small(latest, materialize=True), ["area_name", "conn_time"]).join(
+    forecasts = issued.where((F.col("fcst_yn") == F.lit("Y")) & F.col("fcst_time").isNotNull()).select(
+        "area_name", "conn_time", "fcst_time", "max_predict_population"
+    )
+    targets = forecasts.join(broadcast_if_small(latest, materialize=True), ["area_name", "conn_time"]).join(
         broadcast_if_small(areas.select("area_name", "guname")), "area_name"
     )
     pmax = F.col("max_predict_population")

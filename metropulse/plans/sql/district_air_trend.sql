@@ -7,7 +7,7 @@ WITH daily AS (
       ORDER BY msr_time DESC, created_date DESC, msradmcode DESC NULLS LAST, maxindex DESC NULLS LAST,
                grade DESC NULLS LAST, pollutant DESC NULLS LAST, nitrogen DESC NULLS LAST, ozone DESC NULLS LAST,
                carbon DESC NULLS LAST, sulfurous DESC NULLS LAST, pm10 DESC NULLS LAST, pm25 DESC NULLS LAST) AS rn
-    FROM air_readings)
+    FROM (SELECT * REPLACE (TRIM(msrstename) AS msrstename) FROM air_readings))
   WHERE rn = 1),
 num AS (
   SELECT msrstename, CAST(date_trunc('week', msr_date) AS DATE) AS week,

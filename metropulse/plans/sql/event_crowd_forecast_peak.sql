@@ -11,12 +11,13 @@ running AS (
   SELECT DISTINCT title, guname, strtdate, end_date FROM parsed
   WHERE t_start < TIMESTAMP '2025-05-15 02:00:00' AND t_end >= TIMESTAMP '2025-05-15 02:00:00' AND title <> 'NONE'),
 issued AS (
-  SELECT area_name, conn_time, fcst_time, max_predict_population FROM population_forecast
-  WHERE fcst_yn = 'Y' AND conn_time <= TIMESTAMP '2025-05-15 02:00:00' AND fcst_time IS NOT NULL),
+  SELECT area_name, conn_time, fcst_yn, fcst_time, max_predict_population FROM population_forecast
+  WHERE conn_time <= TIMESTAMP '2025-05-15 02:00:00'),
 targets AS (
   SELECT i.*, a.guname FROM issued i
   JOIN (SELECT area_name, MAX(conn_time) AS conn_time FROM issued GROUP BY area_name) l USING (area_name, conn_time)
-  JOIN area_district a USING (area_name)),
+  JOIN area_district a USING (area_name)
+  WHERE fcst_yn = 'Y' AND fcst_time IS NOT NULL),
 ranked AS (
   SELECT *, ROW_NUMBER() OVER (PARTITION BY guname ORDER BY max_predict_population DESC NULLS LAST, fcst_time,
                                                           area_name) AS rn

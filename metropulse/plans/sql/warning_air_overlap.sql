@@ -6,7 +6,7 @@ WITH w AS (
            CAST(CASE WHEN regexp_full_match(tmfc, '\d{12}') THEN try_strptime(tmfc, '%Y%m%d%H%M') END AS DATE) AS day
     FROM weather_warnings)
   WHERE day IS NOT NULL GROUP BY guname, day),
-r AS (SELECT DISTINCT msrstename, msr_date, msr_time, msradmcode, grade FROM air_readings),
+r AS (SELECT DISTINCT TRIM(msrstename) AS msrstename, msr_date, msr_time, msradmcode, grade FROM air_readings),
 a AS (
   SELECT msrstename AS guname, msr_date AS day,
          CASE MAX(CASE grade WHEN '좋음' THEN 1 WHEN '보통' THEN 2 WHEN '나쁨' THEN 3 WHEN '매우나쁨' THEN 4 END)

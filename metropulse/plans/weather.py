@@ -39,8 +39,8 @@ def city_weather_snapshot(obs: DataFrame) -> DataFrame:
 
     Per code the row with greatest load time, then date, then time, then
     smallest cell, then greatest value wins; the date and the time are each
-    maximised on their own over the winners. A single hash aggregate per code,
-    so the three hot codes combine map-side.
+    maximised on their own over the winners. One aggregate per code, so the
+    three hot codes combine map-side.
     """
     picked = (
         obs.where(F.col("category").isin(*REPORT_CODES.values()))
@@ -92,7 +92,7 @@ def weather_cell_gaps(obs: DataFrame, grid: DataFrame) -> DataFrame:
     the span's days; observations are reduced to one row per (cell, day)
     before they meet it.
     """
-    t1h = obs.where(F.col("category") == F.lit("T1H")).select("nx", "ny", "base_date", "base_time").distinct()
+    t1h = obs.where((F.col("category") == F.lit("T1H")) & F.col("obsr_value").isNotNull()).select("nx", "ny", "base_date", "base_time").distinct()
     seen = t1h.groupBy("nx", "ny", "base_date").agg(F.count(F.lit(1)).alias("observed_hours"))
     # The span is two dates, read with one small aggregate and used as literals.
     lo, hi = obs.agg(F.min("base_date"), F.max("base_date")).first()

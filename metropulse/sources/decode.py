@@ -60,6 +60,16 @@ def _envelope(path: Sequence[str]) -> T.DataType:
     return t
 
 
+def is_one_json_object(body: Column) -> Column:
+    """True when the text is a single JSON object with nothing after it.
+
+    JSON functions stop reading after the first value, so the text is also
+    read as the first of two array elements, where anything left over shows.
+    """
+    alone = F.json_array_length(F.concat(F.lit("["), body, F.lit(",0]"))) == 2
+    return F.json_object_keys(body).isNotNull() & F.coalesce(alone, F.lit(False))
+
+
 def record_text(body: Column, path: Sequence[str]) -> Column:
     """The raw JSON text at ``path`` (null when any level is missing)."""
     c = F.from_json(body, _envelope(path))
@@ -152,7 +162,7 @@ def checked_responses(raw: DataFrame, feed: str) -> DataFrame:
     path = RECORD_PATHS[feed]
     r = raw.where(F.col("feed") == F.lit(feed)).select(
         *RESPONSE_COLUMNS,
-        F.json_object_keys("body").isNotNull().alias("is_json"),
+        is_one_json_object(F.col("body")).alias("is_json"),
         record_text(F.col("body"), path).alias("text"),
     )
     n = F.json_array_length("text")

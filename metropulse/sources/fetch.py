@@ -17,6 +17,7 @@ holds them.
 from __future__ import annotations
 
 import datetime as dt
+import json
 import urllib.error
 import urllib.parse
 import urllib.request
@@ -29,6 +30,8 @@ from pyspark.sql import functions as F
 
 from metropulse.schemas import LANDING_SCHEMA
 from metropulse.sinks.tables import load_append
+from metropulse.sources.decode import RECORD_PATHS
+from metropulse.sources.requests import PAGED_FEEDS
 
 # (feed, request_key) -> (status, body)
 Transport = Callable[[str, str], tuple[int, str]]
@@ -41,10 +44,38 @@ FETCHED_SCHEMA = (
 UNREACHABLE = 599
 
 
+# What the parts of a request key mean, for feeds whose service takes them apart.
+KEY_PARTS = {
+    "air": ("first", "last"),
+    "events": ("first", "last"),
+    "weather": ("date", "time", "nx", "ny"),
+}
+
+
+def next_page(feed: str, key: str, body: str) -> str | None:
+    """The key of the page after ``key``, or None when this page was not full.
+
+    Listings are asked for by record range, such as ``1/25``.
+    """
+    if feed not in PAGED_FEEDS:
+        return None
+    first, last = map(int, key.split("/"))
+    try:
+        records = json.loads(body)
+        for level in RECORD_PATHS[feed]:
+            records = records[level]
+    except (ValueError, KeyError, TypeError):
+        return None
+    full = isinstance(records, list) and len(records) >= last - first + 1
+    return f"{last + 1}/{2 * last - first + 1}" if full else None
+
+
 @dataclass(frozen=True)
 class HttpTransport:
-    """GET ``templates[feed].format(key=<quoted request key>)``.
+    """GET the feed's URL template, filled with the request key.
 
+    A template may use ``{key}``, the whole key, or its parts by name
+    (``KEY_PARTS``), such as ``?base_date={date}&base_time={time}&nx={nx}&ny={ny}``.
     The key is quoted as a path: ``/`` separates segments and a space
     becomes ``%20``. A non-2xx answer is returned with its status and body;
     a network failure gives status 599 and an empty body.
@@ -55,7 +86,8 @@ class HttpTransport:
     headers: Mapping[str, str] = field(default_factory=dict)
 
     def url(self, feed: str, key: str) -> str:
-        return self.templates[feed].format(key=urllib.parse.quote(key, safe="/"))
+        quoted = urllib.parse.quote(key, safe="/")
+        return self.templates[feed].format(key=quoted, **dict(zip(KEY_PARTS.get(feed, ()), quoted.split("/"))))
 
     def __call__(self, feed: str, key: str) -> tuple[int, str]:
         request = urllib.request.Request(self.url(feed, key), headers=dict(self.headers))
@@ -77,7 +109,10 @@ def with_response_id(fetched: DataFrame) -> DataFrame:
 def fetch_responses(
     requests: DataFrame, transport: Transport, run_time: dt.datetime, partitions: int | None = None
 ) -> DataFrame:
-    """Call ``transport`` once per request, on the executors.
+    """Call ``transport`` for each request, on the executors.
+
+    A listing whose page comes back full is asked for its next page too, until
+    one is short; each page is a response of its own.
 
     ``partitions`` is the number of fetch tasks, so at most that many calls
     are in flight; it defaults to the cluster's default parallelism.
@@ -89,8 +124,10 @@ def fetch_responses(
         for pdf in batches:
             rows = []
             for feed, key in zip(pdf["feed"], pdf["request_key"]):
-                status, body = transport(feed, key)
-                rows.append((feed, key, run_time, dt.datetime.now(), status, body))
+                while key is not None:
+                    status, body = transport(feed, key)
+                    rows.append((feed, key, run_time, dt.datetime.now(), status, body))
+                    key = next_page(feed, key, body) if status == 200 else None
             yield pd.DataFrame(rows, columns=["feed", "request_key", "run_time", "fetched_at", "status", "body"])
 
     spread = requests.select("feed", "request_key").repartition(n, "feed", "request_key")

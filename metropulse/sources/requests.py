@@ -7,7 +7,9 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Page ranges the paged feeds are asked for.
+# Feeds that list records in pages, and the first page asked for; a full page
+# is followed by the next one when it is fetched.
+PAGED_FEEDS = ("air", "events")
 AIR_PAGE = "1/25"
 EVENTS_PAGE = "1/1000"
 # The weather service is asked for local time, nine hours ahead of the run clock.

@@ -182,13 +182,9 @@ class LandingStream:
         return writer.start()
 
 
-def read_landing_stream(
-    spark: SparkSession, folder: str, file_glob: str | None = None, max_files_per_trigger: int | None = None
-) -> DataFrame:
+def read_landing_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Landed responses in ``folder`` as a stream; new files are picked up as they appear."""
     reader = spark.readStream.schema(LANDING_SCHEMA)
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(folder)

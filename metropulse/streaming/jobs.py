@@ -1,7 +1,7 @@
 """Stream jobs over a folder of tables: each runs until the stream has caught up.
 
-The landing streams read ``feed_responses.parquet`` (or every Parquet file of
-a landing folder) as a file stream; the report streams read a stored table.
+The landing streams read the table ``feed_responses``, the report streams
+another stored table, each a single Parquet file or a folder of them.
 Each job keeps its tables and stream progress in a fresh folder under the
 session's shared folder and returns the table once the stream is idle.
 """
@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from metropulse.schemas import TABLE_SCHEMAS
 from metropulse.session import new_work_dir
-from metropulse.sources.tables import read_table
+from metropulse.sinks.tables import is_folder
+from metropulse.sources.tables import read_table, table_path
 from metropulse.streaming import targets
 from metropulse.streaming.feeds import LandingStream, Target, read_landing_stream
 from metropulse.streaming.reports import CurrentCrowdStream, DistrictWeatherStream
@@ -25,26 +26,41 @@ def run_landing_stream(
     source_folder: str,
     root: str,
     stream_targets: Sequence[Target],
-    file_glob: str | None = None,
     max_files_per_trigger: int | None = None,
 ) -> LandingStream:
-    """Run a landing stream until it has caught up; a rerun with the same ``root`` resumes."""
+    """Run a landing stream over all files of a folder until it has caught up.
+
+    A rerun with the same ``root`` resumes.
+    """
+    return _catch_up(spark, read_landing_stream(spark, source_folder, max_files_per_trigger), root, stream_targets)
+
+
+def _catch_up(spark: SparkSession, source: DataFrame, root: str, stream_targets: Sequence[Target]) -> LandingStream:
     stream = LandingStream(spark, root, stream_targets)
-    query = stream.run(read_landing_stream(spark, source_folder, file_glob, max_files_per_trigger))
+    query = stream.run(source)
     query.awaitTermination()
     return stream
 
 
 def read_table_stream(spark: SparkSession, folder: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    reader = spark.readStream.schema(TABLE_SCHEMAS[name]).option("pathGlobFilter", f"{name}.parquet")
+    """The table ``name`` of ``folder`` as a stream of its files.
+
+    A file stream reads folders. A table stored as a folder, partitioned or
+    not, is read as such; one stored as a single file is picked by its name
+    from the folder that holds it.
+    """
+    reader = spark.readStream.schema(TABLE_SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(folder)
+    path = table_path(folder, name)
+    if is_folder(spark, path):
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(folder)
 
 
 def _landing_job(spark: SparkSession, folder: str, name: str, stream_targets: list[Target]) -> DataFrame:
     root = new_work_dir(spark, f"stream-{name}")
-    stream = run_landing_stream(spark, folder, root, stream_targets, file_glob="feed_responses.parquet")
+    stream = _catch_up(spark, read_table_stream(spark, folder, "feed_responses"), root, stream_targets)
     return stream.read_target(stream_targets[0])
 
 
