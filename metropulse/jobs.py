@@ -67,6 +67,10 @@ def distinct_population_forecast(spark: SparkSession, folder: str) -> DataFrame:
     return crowd.distinct_population_forecast(_t(spark, folder, "population_forecast"))
 
 
+def forecast_bias_per_area(spark: SparkSession, folder: str) -> DataFrame:
+    return crowd.forecast_bias_per_area(_t(spark, folder, "population_forecast"), _t(spark, folder, "population"))
+
+
 def latest_forecast_per_area(spark: SparkSession, folder: str) -> DataFrame:
     return crowd.latest_forecast_per_area(_t(spark, folder, "population_forecast"))
 

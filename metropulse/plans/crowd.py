@@ -128,6 +128,12 @@ def approx_crowd_percentiles(pop: DataFrame, areas: DataFrame, accuracy: int = 1
     )
 
 
+def _horizon():
+    """Whole hours from a forecast's issue hour to its target."""
+    issued, target = truncate_to_hour("conn_time").cast("timestamp"), F.col("fcst_time").cast("timestamp")
+    return F.floor((F.unix_micros(target) - F.unix_micros(issued)) / F.lit(3_600_000_000)).cast("int")
+
+
 def forecast_vs_actual(fc: DataFrame, pop: DataFrame) -> DataFrame:
     """How often forecasts named the level later observed, per area and horizon.
 
@@ -156,12 +162,8 @@ def forecast_vs_actual(fc: DataFrame, pop: DataFrame) -> DataFrame:
     actual = latest_per_key(
         matched, ["area_name", "fcst_time"], [smallest("conn_time"), greatest("created_date"), smallest("area_congest")]
     ).select("area_name", "fcst_time", F.col("area_congest").alias("actual"))
-    horizon = F.floor(
-        (F.unix_micros(F.col("fcst_time").cast("timestamp")) - F.unix_micros(truncate_to_hour("conn_time").cast("timestamp")))
-        / F.lit(3_600_000_000)
-    ).cast("int")
     scored = forecasts.join(actual, ["area_name", "fcst_time"]).select(
-        "area_name", horizon.alias("horizon"), (F.col("fcst_congest_level") == F.col("actual")).alias("hit")
+        "area_name", _horizon().alias("horizon"), (F.col("fcst_congest_level") == F.col("actual")).alias("hit")
     )
     return (
         scored.groupBy("area_name", "horizon")
@@ -216,3 +218,39 @@ def area_weekday_profile(pop: DataFrame) -> DataFrame:
     return levels.groupBy(
         "area_name", F.weekday("conn_time").alias("weekday"), F.hour("conn_time").alias("hour")
     ).agg(n.alias("readings"), *shares)
+
+
+def forecast_bias_per_area(fc: DataFrame, pop: DataFrame) -> DataFrame:
+    """Per area and horizon: how far forecasts run above or below the crowd later observed.
+
+    An error is the midpoint of the forecast range minus that of the earliest
+    reading within the target hour (ties: latest load, then smallest counts).
+    Readings meet the distinct targets by area and clock hour, so the range
+    condition only looks at readings of the same or the next clock hour.
+    """
+    forecasts = distinct_population_forecast(fc).where(
+        (F.col("fcst_yn") == "Y") & F.col("fcst_time").isNotNull()
+        & F.col("min_predict_population").isNotNull() & F.col("max_predict_population").isNotNull()
+    )
+    targets = forecasts.select("area_name", "fcst_time").distinct()
+    hours = F.explode(F.array(truncate_to_hour("fcst_time"), shift_hours(truncate_to_hour("fcst_time"), 1)))
+    counts = pop.where(F.col("area_population_min").isNotNull() & F.col("area_population_max").isNotNull()).select(
+        "area_name", truncate_to_hour("conn_time").alias("hour"), F.col("conn_time").alias("seen"),
+        "created_date", "area_population_min", "area_population_max",
+    )
+    in_hour = (F.col("seen") >= F.col("fcst_time")) & (F.col("seen") < shift_hours("fcst_time", 1))
+    observed = latest_per_key(
+        targets.withColumn("hour", hours).join(counts, ["area_name", "hour"]).where(in_hour),
+        ["area_name", "fcst_time"],
+        [smallest("seen"), greatest("created_date"), smallest("area_population_min"), smallest("area_population_max")],
+    )
+
+    def middle(low: str, high: str):
+        return (F.col(low).cast("double") + F.col(high)) / 2
+
+    error = middle("min_predict_population", "max_predict_population") - middle("area_population_min", "area_population_max")
+    return (
+        forecasts.drop("created_date").join(observed.drop("created_date"), ["area_name", "fcst_time"])
+        .groupBy("area_name", _horizon().alias("horizon"))
+        .agg(F.count(F.lit(1)).alias("forecasts"), F.avg(error).alias("mean_error"))
+    )
