@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from metropulse.llm.common import stored, text_key
 from metropulse.llm.components import connected_components
 from metropulse.llm.tokens import slices
+from metropulse.operators.joins import broadcast_if_small
 
 NGRAM = 5  # words
 SIMILARITY = 0.8
@@ -128,7 +129,7 @@ def similar_pairs(sets: list[np.ndarray], left: np.ndarray, right: np.ndarray) -
 
 
 def _candidates(texts: DataFrame) -> DataFrame:
-    """``key`` and ``group`` of each different text that shares a band with another."""
+    """``key`` and ``group`` (a number) of each different text that shares a band with another."""
 
     def bands(batches):
         for batch in slices(batches):
@@ -142,21 +143,20 @@ def _candidates(texts: DataFrame) -> DataFrame:
                 })
 
     signed = texts.mapInArrow(bands, "key binary, bands binary").dropDuplicates(["key"])
+    signed = stored(signed.withColumn("id", F.monotonically_increasing_id()), "near-bands")
 
     def spread(batches):
         for batch in batches:
             hashes = np.frombuffer(b"".join(batch["bands"].to_pylist()), np.int64)
             yield pa.record_batch({
-                "key": batch["key"].take(pa.array(np.repeat(np.arange(batch.num_rows), BANDS))), "band": hashes,
+                "id": batch["id"].take(pa.array(np.repeat(np.arange(batch.num_rows), BANDS))), "band": hashes,
             })
 
-    members = stored(signed, "near-bands").mapInArrow(spread, "key binary, band long")
-    buckets = members.groupBy("band").agg(F.min("key").alias("a"), F.max("key").alias("last")).where("a != last")
-    linked = connected_components(members.join(buckets, "band").select("a", F.col("key").alias("b")))
-    roots = linked.select("root").distinct()
-    return linked.select(F.col("node").alias("key"), F.col("root").alias("group")).unionByName(
-        roots.select(F.col("root").alias("key"), F.col("root").alias("group"))
-    )
+    members = signed.select("id", "bands").mapInArrow(spread, "id long, band long")
+    buckets = members.groupBy("band").agg(F.min("id").alias("a"), F.max("id").alias("last")).where("a != last")
+    linked = connected_components(members.join(buckets, "band").select("a", F.col("id").alias("b")))
+    linked = linked.unionByName(linked.select(F.col("root").alias("node"), "root").distinct())
+    return signed.join(broadcast_if_small(linked), F.col("id") == F.col("node")).select("key", F.col("root").alias("group"))
 
 
 def _compare(rows: pd.DataFrame) -> pd.DataFrame:
@@ -190,7 +190,7 @@ def near_duplicate_texts(docs: DataFrame) -> DataFrame:
     texts = docs.select(text_key("text").alias("key"), "text").where("text is not null")
     group = stored(_candidates(texts), "near-groups")
     candidates = stored(
-        texts.join(group, "key").groupBy("key").agg(F.first("text").alias("text"), F.first("group").alias("group")),
+        texts.join(broadcast_if_small(group), "key").groupBy("key").agg(F.first("text").alias("text"), F.first("group").alias("group")),
         "near-texts",
     )
     blocks = candidates.groupBy("group").agg(
@@ -256,7 +256,7 @@ def drop_near_duplicates(docs: DataFrame) -> DataFrame:
     rows = docs.select(F.struct("*").alias("doc"), text_key("text").alias("key"))
     has_words = F.col("doc.text").rlike(r"[^\x20\x09-\x0D]")
     judged = stored(_texts_by_class(docs).where("n_copies > 1 or key != kept_key"), "near-verdicts")
-    marked = rows.join(judged, "key", "left")
+    marked = rows.join(broadcast_if_small(judged), "key", "left")
     alone = F.col("n_copies").isNull() | ~has_words
     chosen = (F.col("key") == F.col("kept_key")) & F.col("doc.doc_id").cast("long").eqNullSafe(F.col("first_id"))
     # Repeated rows may share even the lowest id, so one of them is taken.

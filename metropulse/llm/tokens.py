@@ -13,11 +13,11 @@ from tokenizers import Tokenizer
 
 # Texts are encoded in slices of about this many bytes, which bounds memory
 # whatever the size of the incoming batch.
-SLICE_BYTES = 8 * 1024 * 1024
+SLICE_BYTES = 4 * 1024 * 1024
 
 SEPARATOR = "\x01"
 WORDS_PER_CALL = 200
-KNOWN_WORDS = 500_000
+KNOWN_WORDS = 300_000
 
 
 def tokenizer_path(name: str = "word_bpe_49k.json", folder: str | None = None) -> str:
