@@ -68,13 +68,28 @@ def read_loaded(spark: SparkSession, root: str, name: str) -> DataFrame:
     return read_stored(spark, path, schema)
 
 
+def _append_new(spark: SparkSession, root: str, name: str, rows: DataFrame, key: str) -> None:
+    """Append the rows whose ``key`` (a response, or a run's load time) is not stored yet."""
+    stored = read_loaded(spark, root, name).select(key).distinct()
+    load_append(rows.join(stored, key, "left_anti").select(*rows.columns), table_path(root, name))
+
+
+def _refresh_if_newer(spark: SparkSession, root: str, name: str, rows: DataFrame) -> None:
+    """Replace the table unless it already holds a newer run."""
+    newest = rows.agg(F.max("created_date")).first()[0]
+    current = read_loaded(spark, root, name).agg(F.max("created_date")).first()[0]
+    if newest is not None and (current is None or newest >= current):
+        load_full_refresh(spark, rows, table_path(root, name))
+
+
 def load_landed_runs(
     spark: SparkSession, root: str, landed: DataFrame, stations: DataFrame, on_error: str = "quarantine"
 ) -> None:
     """Load every run in ``landed`` into the tables under ``root``.
 
     Runs are applied as their load modes would leave the tables after
-    loading them one by one in run order. With ``on_error="quarantine"`` a
+    loading them one by one in run order. Loading runs again, or older runs
+    after newer ones, leaves the same tables as loading all of them once. With ``on_error="quarantine"`` a
     run with a bad response adds nothing to the tables whose load rejects it,
     and the responses go to the quarantine; with ``"fail"`` a response whose
     status is not 200 stops the job before any table changes. Each load
@@ -85,13 +100,11 @@ def load_landed_runs(
         raise ValueError("on_error must be 'quarantine' or 'fail'")
     if on_error == "fail" and not landed.where(F.col("status") != 200).isEmpty():
         require_ok(landed).select("body").write.format("noop").mode("overwrite").save()
-    load_append(ingest.quarantine_bad_responses(landed), table_path(root, "quarantine"))
-    load_append(ingest.ingest_air_history(landed), table_path(root, "air_history"))
+    _append_new(spark, root, "quarantine", ingest.quarantine_bad_responses(landed), "response_id")
+    _append_new(spark, root, "air_history", ingest.ingest_air_history(landed), "created_date")
     merges.merge_air_daily_into(spark, table_path(root, "air_daily"), ingest.ingest_air_daily(landed))
-    load_full_refresh(spark, ingest.ingest_cultural_events(landed), table_path(root, "cultural_events"))
-    load_full_refresh(
-        spark, ingest.ingest_weather_warnings(landed, stations), table_path(root, "weather_warnings")
-    )
+    _refresh_if_newer(spark, root, "cultural_events", ingest.ingest_cultural_events(landed))
+    _refresh_if_newer(spark, root, "weather_warnings", ingest.ingest_weather_warnings(landed, stations))
     merges.merge_population_into(spark, table_path(root, "population"), ingest.ingest_population(landed))
     forecast_root = table_path(root, "population_forecast")
     load_append(ingest.forecast_skipped(landed), f"{forecast_root}/quarantine")
