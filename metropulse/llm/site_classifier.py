@@ -1,8 +1,9 @@
 """Judging documents by their text and by the company they keep.
 
 A text classifier gives each document its own evidence: a logistic regression
-over shape features finds junk, and a naive Bayes model over marker words finds
-toxic text. Sites and their sections then get a posterior rate of bad documents.
+over shape features finds junk, and the number of marker words finds toxic text.
+Markers are words or parts of words, chosen for each language by a test, so that
+compounds never seen before match too. Sites and their sections then get a posterior rate of bad documents.
 The rate of a sparse site is shrunk toward the global rate, that of a section
 toward its site, by a strength estimated from how much the groups really differ.
 A document's verdict adds its section's log-odds to its own evidence.
@@ -10,6 +11,7 @@ A document's verdict adds its section's log-odds to its own evidence.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -23,10 +25,48 @@ from metropulse.llm.common import stored
 from metropulse.llm.quality_rules import text_counts
 from metropulse.llm.tokens import slices
 
-MAX_LABELLED = 20_000  # labelled documents used for fitting, chosen by a hash of their id
+MAX_LABELLED = 20_000  # labelled documents of a language used for fitting, chosen by a hash of their id
 LEVELS = ("source", "lang")  # from the site down to its section
-MIN_MARKED = 8  # toxic documents a marker word must occur in
-MIN_LIFT = 50.0  # how much more frequent it must be in toxic documents
+PARTS = ((0, 0), (0, None), (0, 4), (0, 6), (-4, None), (-6, None))  # nothing, the whole word, its beginnings and ends
+WORDS_BY_CHANCE = 1e-6  # the chance that words of a harmless part gather in toxic texts like those of a marker
+TEXTS_BY_CHANCE = 1e-2  # the same for the texts that hold it, so that no single text makes a marker
+MIN_LIFT = 5.0  # how much more frequent a marker must be among the words of toxic texts
+EVERY_WORD = int(pd.util.hash_array(np.array([""], object), categorize=False).view(np.int64)[0])  # the part that is nothing
+
+
+class Markers:
+    """The marker parts of each language, and those that hold for all of them."""
+
+    def __init__(self, rows: pd.DataFrame, langs: list[str]):
+        """``rows`` holds ``part`` and ``lang``, which is null for a marker of all languages."""
+        self.langs = pa.array(langs, pa.string())
+        self.parts, part = np.unique(rows["part"].to_numpy(np.int64), return_inverse=True)
+        self.applies = np.zeros((len(self.parts), len(langs) + 1), bool)
+        shared = rows["lang"].isna().to_numpy(bool)
+        self.applies[part[shared]] = True
+        self.applies[part[~shared], self.places(pa.array(rows["lang"][~shared], pa.string()))] = True
+
+    def places(self, langs: pa.Array) -> np.ndarray:
+        """The column of each language; unknown ones share the last."""
+        return pc.fill_null(pc.index_in(langs, self.langs), len(self.langs)).to_numpy(zero_copy_only=False)
+
+    def count(self, texts: pa.Array, langs: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """How many different words of each text hold a marker of its language, and how many there are."""
+        text, word, plain = distinct_words(texts)
+        marked = np.zeros((len(plain), self.applies.shape[1]), bool)
+        if len(self.parts):
+            for part, codes in word_parts(plain):
+                place = np.minimum(np.searchsorted(self.parts, part), len(self.parts) - 1)
+                hit = (self.parts[place] == part)[codes]
+                marked[hit] |= self.applies[place[codes[hit]]]
+        hits = marked[word, self.places(langs)[text]]
+        return np.bincount(text[hits], minlength=len(texts)), np.bincount(text, minlength=len(texts))
+
+
+def marker_excess(found: np.ndarray, expected: np.ndarray) -> np.ndarray:
+    """The log-likelihood ratio of finding more markers than harmless text of that length has."""
+    more = np.maximum(found, expected)
+    return more * np.log(more / np.maximum(expected, 1e-12) + (more == 0)) - more + expected
 
 
 @dataclass
@@ -36,20 +76,16 @@ class TextModel:
     mean: np.ndarray
     scale: np.ndarray
     weights: np.ndarray
-    markers: np.ndarray  # sorted hashes of marker words
-    marker_logits: np.ndarray
-    toxic_bias: float
+    markers: Markers
+    clean_rates: np.ndarray  # markers per word of harmless text, for each language and for unknown ones
+    toxic_weights: np.ndarray
 
-    def logits(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    def logits(self, texts: pa.Array, langs: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         shape = (shape_features(texts) - self.mean) / self.scale
         junk = np.column_stack([np.ones(len(shape)), shape]) @ self.weights
-        toxic = np.full(len(texts), self.toxic_bias)
-        if len(self.markers):
-            text, word = distinct_words(texts)
-            place = np.minimum(np.searchsorted(self.markers, word), len(self.markers) - 1)
-            hit = self.markers[place] == word
-            toxic += np.bincount(text[hit], self.marker_logits[place[hit]], minlength=len(texts))
-        return junk, toxic
+        n_marked, n_words = self.markers.count(texts, langs)
+        excess = marker_excess(n_marked, n_words * self.clean_rates[self.markers.places(langs)])
+        return junk, self.toxic_weights[0] + self.toxic_weights[1] * excess
 
 
 def shape_features(texts: pa.Array) -> np.ndarray:
@@ -63,19 +99,35 @@ def shape_features(texts: pa.Array) -> np.ndarray:
     ])
 
 
-def distinct_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """(index of the text, hash of the word) for its different words, in lower case and letters only."""
+def distinct_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array]:
+    """(index of the text, index of the word) for its different words, and the words: letters only, in lower case."""
     lists = pc.ascii_split_whitespace(pc.fill_null(texts, ""))
     coded = lists.flatten().dictionary_encode()
-    plain = pc.replace_substring_regex(pc.utf8_lower(coded.dictionary), r"\P{L}+", "")
-    hashes = pd.util.hash_array(plain.to_numpy(zero_copy_only=False), categorize=False).view(np.int64)
+    plain = pc.replace_substring_regex(pc.utf8_lower(coded.dictionary), r"\P{L}+", "").dictionary_encode()
     text = np.repeat(np.arange(len(texts)), np.diff(lists.offsets.to_numpy()))
-    pairs = np.unique(text * max(len(hashes), 1) + coded.indices.to_numpy())
-    text, word = pairs // max(len(hashes), 1), hashes[pairs % max(len(hashes), 1)]
-    order = np.lexsort((word, text))  # different spellings may share their letters
-    text, word = text[order], word[order]
-    first = np.append(True, (text[1:] != text[:-1]) | (word[1:] != word[:-1]))[:len(text)]
-    return text[first], word[first]
+    word = plain.indices.to_numpy()[coded.indices.to_numpy()]
+    has_letters = pc.greater(pc.binary_length(plain.dictionary), 0).to_numpy(zero_copy_only=False)[word]
+    n = max(len(plain.dictionary), 1)
+    pairs = np.unique(text[has_letters] * n + word[has_letters])
+    return pairs // n, pairs % n, plain.dictionary
+
+
+def word_parts(words: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each kind of part the hashes of the different parts, and which of them each word has."""
+    for kind, (start, stop) in enumerate(PARTS):
+        coded = pc.utf8_slice_codeunits(words, start, stop).dictionary_encode()
+        hashes = pd.util.hash_array(coded.dictionary.to_numpy(zero_copy_only=False), categorize=False)
+        yield (hashes + np.uint64(kind)).view(np.int64), coded.indices.to_numpy()
+
+
+def count_parts(texts: pa.Array, group: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+    """For each kind of part: (part, group of texts, words with it, texts with it)."""
+    text, word, plain = distinct_words(texts)
+    for part, codes in word_parts(plain):
+        n = max(len(part), 1)
+        held, n_words = np.unique(text * n + codes[word], return_counts=True)
+        keys, place = np.unique(group[held // n] * n + held % n, return_inverse=True)
+        yield part[keys % n], keys // n, np.bincount(place, n_words, len(keys)).astype(np.int64), np.bincount(place, minlength=len(keys))
 
 
 def fit_logistic(features: np.ndarray, bad: np.ndarray, ridge: float = 1e-2, rounds: int = 25) -> np.ndarray:
@@ -91,54 +143,116 @@ def fit_logistic(features: np.ndarray, bad: np.ndarray, ridge: float = 1e-2, rou
     return weights
 
 
-def fit_text_model(docs: DataFrame, labels: DataFrame) -> TextModel:
-    """Fit on at most ``MAX_LABELLED`` labelled documents.
+def labelled_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """``text``, ``lang``, ``junk``, ``toxic`` and ``half`` of about ``MAX_LABELLED`` documents of each language.
 
-    Without labels the model finds nothing bad.
+    Copies of a text are in the same half.
     """
+    doc_id, lang = F.col("doc_id").cast("long").alias("doc_id"), F.coalesce(F.col("lang").cast("string"), F.lit("")).alias("lang")
+    known = (
+        labels.where("doc_id is not null").groupBy(doc_id)
+        .agg((F.min("quality") < 1).cast("int").alias("junk"), (F.max("toxic") > 0).cast("int").alias("toxic")).na.drop()
+    )
+    known = stored(docs.select(doc_id, lang).groupBy("doc_id").agg(F.min("lang").alias("lang")).join(known, "doc_id"), "labelled")
+    share = F.lit(MAX_LABELLED) / F.count("lang")
     chosen = (
-        labels.where("doc_id is not null").groupBy(F.col("doc_id").cast("long").alias("doc_id"))
-        .agg((F.min("quality") < 1).cast("int").alias("junk"), (F.max("toxic") > 0).cast("int").alias("toxic"))
-        .na.drop().orderBy(F.xxhash64("doc_id")).limit(MAX_LABELLED)
+        known.join(F.broadcast(known.groupBy("lang").agg(share.alias("share"))), "lang")
+        .where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_003)) < F.col("share") * 1_000_003).select("doc_id", "junk", "toxic")
+    )
+    return docs.select(doc_id, "text", lang).join(F.broadcast(chosen), "doc_id").select(
+        "text", "lang", "junk", "toxic", F.pmod(F.xxhash64("text"), F.lit(2)).cast("int").alias("half")
+    )
+
+
+def _gathers(toxic: Column, clean: Column, all_toxic: Column, all_clean: Column, chance: float) -> Column:
+    """Whether so large a share in toxic text has at most this chance, by Chernoff's bound."""
+    share = all_toxic / (all_toxic + all_clean)
+    bound = toxic * F.log(toxic / (toxic + clean) / share) + F.when(
+        clean > 0, clean * F.log(clean / (toxic + clean) / (1 - share))
+    ).otherwise(0)
+    return (toxic > (toxic + clean) * share) & (bound >= -float(np.log(chance)))
+
+
+def find_markers(sample: DataFrame) -> pd.DataFrame:
+    """``part`` and ``lang`` (null: all) of the markers, and whether they show in ``half_0``, in ``half_1`` and in ``both``."""
+
+    def count(batches):
+        for batch in slices(batches):
+            langs = batch["lang"].dictionary_encode()
+            kind = batch["half"].to_numpy() * 2 + batch["toxic"].to_numpy()
+            for part, group, n_words, n_texts in count_parts(batch["text"], langs.indices.to_numpy() * 4 + kind):
+                yield pa.record_batch({
+                    "part": part, "lang": langs.dictionary.take(pa.array(group // 4)), "kind": pa.array(group % 4, pa.int32()),
+                    "words": n_words, "texts": n_texts,
+                })
+
+    names = [f"{what}_{kind}" for what in ("words", "texts") for kind in range(4)]
+    by_lang = (
+        sample.mapInArrow(count, "part long, lang string, kind int, words long, texts long").groupBy("part", "lang")
+        .agg(*[F.sum(F.when(F.col("kind") == int(n[-1]), F.col(n[:-2])).otherwise(0)).alias(n) for n in names])
+    )
+    shared = by_lang.groupBy("part").agg(F.lit(None).cast("string").alias("lang"), *[F.sum(n).alias(n) for n in names])
+    counts = stored(by_lang.unionByName(shared).where("texts_1 + texts_3 >= 2"), "marker-counts")
+    totals = counts.where(F.col("part") == EVERY_WORD).select(F.col("lang").alias("of"), *[F.col(n).alias(f"all_{n}") for n in names])
+
+    def shows(*halves: int) -> Column:
+        toxic, clean, all_toxic, all_clean = (
+            {what: sum((F.col(f"{of}{what}_{2 * half + bad}") for half in halves), F.lit(0)) for what in ("words", "texts")}
+            for of in ("", "all_") for bad in (1, 0)
+        )
+        often = (toxic["words"] + 0.5) * all_clean["words"] >= MIN_LIFT * (clean["words"] + 0.5) * all_toxic["words"]
+        tests = [
+            _gathers(toxic[what], clean[what], all_toxic[what], all_clean[what], chance)
+            for what, chance in (("words", WORDS_BY_CHANCE), ("texts", TEXTS_BY_CHANCE))
+        ]
+        return F.coalesce((toxic["texts"] >= 2) & often & tests[0] & tests[1], F.lit(False))
+
+    found = counts.join(F.broadcast(totals), F.col("lang").eqNullSafe(F.col("of"))).select(
+        "part", "lang", shows(0).alias("half_0"), shows(1).alias("half_1"), shows(0, 1).alias("both")
     )
-    sample = docs.select(F.col("doc_id").cast("long"), "text").join(F.broadcast(chosen), "doc_id").drop("doc_id")
-    shape_names = [f"f{i}" for i in range(shape_features(pa.array([""])).shape[1])]
+    return found.where("half_0 or half_1 or both").toPandas()
+
+
+def measured(sample: DataFrame, markers: pd.DataFrame, langs: list[str]) -> pd.DataFrame:
+    """One row per text of ``sample``: its shape, and its words that hold a marker found in the other half."""
+    others = [Markers(markers[markers[half]], langs) for half in ("half_1", "half_0")]
 
-    def shapes(batches):
+    def measure(batches):
         for batch in slices(batches):
             features = shape_features(batch["text"])
+            (first, n_words), (second, _) = (m.count(batch["text"], batch["lang"]) for m in others)
             yield pa.record_batch({
-                "junk": batch["junk"], "toxic": batch["toxic"], **{n: features[:, i] for i, n in enumerate(shape_names)},
+                **{name: batch[name] for name in ("lang", "junk", "toxic")},
+                "n_marked": np.where(batch["half"].to_numpy() == 0, first, second), "n_words": n_words,
+                **{f"f{i}": column for i, column in enumerate(features.T)},
             })
 
-    def words(batches):
-        for batch in slices(batches):
-            text, word = distinct_words(batch["text"])
-            yield pa.record_batch({"word": word, "toxic": batch["toxic"].take(pa.array(text))})
+    shape = ", ".join(f"f{i} double" for i in range(shape_features(pa.array([""])).shape[1]))
+    return sample.mapInArrow(measure, f"lang string, junk int, toxic int, n_marked long, n_words long, {shape}").toPandas()
+
+
+def fit_text_model(docs: DataFrame, labels: DataFrame) -> TextModel:
+    """Fit on labelled documents of every language.
 
-    rows = sample.mapInArrow(shapes, "junk int, toxic int, " + ", ".join(f"{n} double" for n in shape_names)).toPandas()
-    features, junk = rows[shape_names].to_numpy(float), rows["junk"].to_numpy(float)
-    n_toxic = int(rows["toxic"].sum())
-    n_clean = len(rows) - n_toxic
+    What a number of markers says is learned from texts that had no part in
+    choosing them. Without labels the model finds nothing bad.
+    """
+    sample = labelled_documents(docs, labels)
+    markers = find_markers(sample)
+    langs = sorted(markers["lang"].dropna().unique())
+    rows = measured(sample, markers, langs)
+    features, junk, toxic = rows.filter(regex=r"^f\d").to_numpy(float), rows["junk"].to_numpy(float), rows["toxic"].to_numpy(float)
+    chosen = Markers(markers[markers["both"]], langs)
     if not len(rows):
-        empty = np.zeros(len(shape_names))
-        return TextModel(empty, empty + 1, np.append(-10.0, empty), np.zeros(0, np.int64), np.zeros(0), -10.0)
-
-    in_toxic = (F.col("in_toxic") + 0.5) / (n_toxic + 1)
-    in_clean = (F.col("n") - F.col("in_toxic") + 0.5) / (n_clean + 1)
-    markers = (
-        sample.mapInArrow(words, "word long, toxic int")
-        .groupBy("word").agg(F.sum("toxic").alias("in_toxic"), F.count("toxic").alias("n"))
-        .where((F.col("in_toxic") >= MIN_MARKED) & (in_toxic >= MIN_LIFT * in_clean))
-        .select("word", in_toxic.alias("p"), in_clean.alias("q")).toPandas().sort_values("word")
-    )
-    p, q = markers["p"].to_numpy(float), markers["q"].to_numpy(float)
-    # A toxic text needs only one of its markers, so missing ones say little
-    # one by one; what they say together is the share of toxic texts without any.
+        empty = np.zeros(features.shape[1])
+        return TextModel(empty, empty + 1, np.append(-10.0, empty), chosen, np.ones(1), np.array([-10.0, 0.0]))
+    place, clean, width = chosen.places(pa.array(rows["lang"], pa.string())), toxic == 0, len(langs) + 1
+    found, words = (np.bincount(place[clean], rows[n][clean], width) for n in ("n_marked", "n_words"))
+    clean_rates = (found + 0.5) / (words + 1)
+    excess = marker_excess(rows["n_marked"].to_numpy(float), rows["n_words"].to_numpy(float) * clean_rates[place])
     mean, scale = features.mean(axis=0), features.std(axis=0) + 1e-9
     return TextModel(
-        mean, scale, fit_logistic((features - mean) / scale, junk),
-        markers["word"].to_numpy(np.int64), np.log(p / q), float(np.log((n_toxic + 0.5) / (n_clean + 0.5)) - 2),
+        mean, scale, fit_logistic((features - mean) / scale, junk), chosen, clean_rates, fit_logistic(excess[:, None], toxic),
     )
 
 
@@ -187,15 +301,15 @@ def judge_documents(docs: DataFrame, labels: DataFrame, levels: tuple[str, ...]
     model = fit_text_model(docs, labels)
 
     @F.arrow_udf("struct<junk: double, toxic: double>")
-    def evidence(texts: pa.Array) -> pa.Array:
-        parts = [model.logits(piece["text"]) for piece in slices([pa.record_batch({"text": texts})])]
+    def evidence(texts: pa.Array, langs: pa.Array) -> pa.Array:
+        parts = [model.logits(piece["text"], piece["lang"]) for piece in slices([pa.record_batch({"text": texts, "lang": langs})])]
         junk, toxic = (np.concatenate([np.zeros(0), *side]) for side in zip(*parts)) if parts else ([], [])
         return pa.StructArray.from_arrays([pa.array(junk, pa.float64()), pa.array(toxic, pa.float64())], ["junk", "toxic"])
 
     groups = [f"level_{i}" for i in range(len(levels))]
     scored = docs.select(
         F.struct("*").alias("doc"), *[F.coalesce(F.col(c).cast("string"), F.lit("")).alias(g) for c, g in zip(levels, groups)],
-        evidence("text").alias("e"),
+        evidence("text", F.coalesce(F.col("lang").cast("string"), F.lit(""))).alias("e"),
     ).select(
         "doc", *groups, *[(1 / (1 + F.exp(-F.col(f"e.{side}")))).alias(f"p_{side}") for side in ("junk", "toxic")],
     ).withColumn("p", 1 - (1 - F.col("p_junk")) * (1 - F.col("p_toxic")))

@@ -270,6 +270,21 @@ def test_classifier_on_held_out_documents(spark, empty, labels):
     assert keep_good_documents(docs, labels.limit(0)).count() == docs.count()
 
 
+def test_toxic_compounds_of_a_rare_language_are_found(spark):
+    """Made-up insults: every text joins the stem to other endings, so hardly any whole word comes twice."""
+    rng = random.Random(16)
+    rows = []
+    for i in range(900):
+        rare, toxic = i % 10 == 0, i % 50 == 0 or i % 10 == 5
+        insults = [f"zzgrub{rng.choice(WORDS)}{rng.choice(WORDS)}" for _ in range(4)] if rare else ["zzinsult"]
+        text = " ".join([sentences(rng, rng.randint(30, 120)), *(insults if toxic else []), sentences(rng, 20)])
+        rows.append((i, text, "xx" if rare else "en", f"site{i % 7}", 1, int(toxic)))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, quality int, toxic int")
+    judged = judge_documents(docs.drop("quality", "toxic"), docs.where("doc_id < 600").select("doc_id", "quality", "toxic"))
+    rejected = {r[0] for r in judged.where("rejected").select("doc.doc_id").collect()}
+    assert {i for i in rejected if i >= 600} == {r[0] for r in rows[600:] if r[5]}
+
+
 def edit_distance_inside(item, text):
     row = [0] * (len(text) + 1)
     for i, a in enumerate(item, 1):
