@@ -3,8 +3,11 @@
 Every run of several consecutive sentences is hashed. A hash found more than
 once marks repeated text: it stays in its first place (the lowest ``doc_id``,
 and there the first position) and is removed from all others. So that text
-without full stops can be matched too, a sentence also ends at words chosen by
-their own hash, which fall at the same places wherever the text is copied.
+without full stops, such as lists and menus, can be matched too, long sentences
+also end at the word with the lowest hash among its neighbours. These words are
+the same wherever the text is copied, also when its lines are broken elsewhere,
+which is why line breaks themselves end nothing. In scripts written without
+spaces each character counts as a word.
 """
 
 from __future__ import annotations
@@ -22,10 +25,12 @@ from metropulse.llm.tokens import slices
 
 RUN_SENTENCES = 3
 RUN_WORDS = 20  # a run of short sentences goes on to at least this many words
-BREAK_EVERY = 16  # one in so many words ends a sentence by its hash
+BREAK_WITHIN = 8  # so many words in a row always hold the end of a sentence; a power of two
 
-WORD = re.compile(r"[^\x20\x09-\x0D]+")
-SENTENCE_END = r"[.!?]['\")\]]*$"
+# Thai, Lao, Burmese, Khmer, Chinese and Japanese, with their punctuation
+UNSPACED = "\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3000-\u30ff\u3400-\u9fff\uf900-\ufaff\uff00-\uffef\U00020000-\U0003ffff"
+WORD = re.compile(rf"[^\x20\x09-\x0D{UNSPACED}]*[{UNSPACED}]|[^\x20\x09-\x0D{UNSPACED}]+")
+SENTENCE_END = "[.!?\u2026\u3002\uff0e\uff01\uff1f\uff61\u061f\u06d4\u0964\u0965\u104b\u17d4\u1362\u0589]['\")\\]\u00bb\u201d\u2019]*$"
 BASE = 0x9E3779B97F4A7C15  # odd, so powers of it have inverses modulo 2**64
 
 
@@ -35,15 +40,28 @@ def _powers(base: int, n: int) -> np.ndarray:
     return np.multiply.accumulate(steps)
 
 
+def sentence_ends(hashes: np.ndarray, marked: np.ndarray) -> np.ndarray:
+    """Whether each word ends a sentence: the ``marked`` ones, and the lowest hash of every window without any."""
+    key = np.where(marked, np.uint64(0), hashes | np.uint64(1))
+    lowest, width = key.copy(), 1
+    while width < BREAK_WITHIN:  # of the window that starts at each word
+        lowest[:-width] = np.minimum(lowest[:-width], lowest[width:])
+        width *= 2
+    highest, width = lowest, 1
+    while width < BREAK_WITHIN:  # of the windows that hold each word
+        highest = np.concatenate([highest[:width], np.maximum(highest[width:], highest[:-width])])
+        width *= 2
+    return marked | (key == highest)
+
+
 def sentence_runs(texts: pa.Array) -> pd.DataFrame:
     """All runs of ``texts``: ``text`` (its index), ``begin``, ``end`` (in words) and ``run`` (the hash)."""
-    lists = pc.ascii_split_whitespace(pc.fill_null(texts, ""))
+    lists = pc.ascii_split_whitespace(pc.replace_substring_regex(pc.fill_null(texts, ""), f"([{UNSPACED}])", r"\1 "))
     coded = lists.flatten().dictionary_encode()
     words = coded.dictionary
     hashes = pd.util.hash_array(words.to_numpy(zero_copy_only=False), categorize=False)
     is_word = pc.greater(pc.binary_length(words), 0).to_numpy(zero_copy_only=False)
     ends_sentence = pc.match_substring_regex(words, SENTENCE_END).to_numpy(zero_copy_only=False)
-    ends_sentence = ends_sentence | (hashes % np.uint64(BREAK_EVERY) == 0)
 
     code = coded.indices.to_numpy()
     text = np.repeat(np.arange(len(texts)), np.diff(lists.offsets.to_numpy()))
@@ -51,7 +69,7 @@ def sentence_runs(texts: pa.Array) -> pd.DataFrame:
     if not len(code):
         return pd.DataFrame({"text": [], "begin": [], "end": [], "run": []}, dtype=np.int64)
     last_of_text = np.append(text[1:] != text[:-1], True)
-    end = np.flatnonzero(ends_sentence[code] | last_of_text) + 1
+    end = np.flatnonzero(sentence_ends(hashes[code], ends_sentence[code] | last_of_text)) + 1
     begin = np.concatenate([[0], end[:-1]])
 
     # A run goes on until it has enough sentences and enough words, within its text.
@@ -94,10 +112,12 @@ def repeated_runs(docs: DataFrame) -> DataFrame:
     def find(batches):
         for batch in slices(batches):
             runs = sentence_runs(batch["text"])
+            runs["again"] = runs.duplicated(["text", "run"])
+            runs = runs.drop_duplicates(["text", "run"], keep="last")
             yield pa.record_batch({
                 "id": batch["id"].take(pa.array(runs["text"])),
                 "run": pa.array(runs["run"]),
-                "again": pa.array(runs.duplicated(["text", "run"])),
+                "again": pa.array(runs["again"], pa.bool_()),
             })
 
     runs = docs.select(_identity(), "text").mapInArrow(find, "id long, run long, again boolean")

@@ -172,6 +172,22 @@ def test_repeated_passage_stays_in_its_first_document_only(spark, empty):
     assert remove_repeated_spans(empty).count() == 0
 
 
+def test_repeated_passages_without_full_stops_are_found(spark):
+    rng = random.Random(18)
+    plain = lambda n: sentences(rng, n).replace(".", "")
+    chinese = lambda n: "".join(chr(rng.randrange(0x4E00, 0x9000)) + "\u3002" * (i % 11 == 10) for i in range(n))
+    rows = []
+    for i in range(60):
+        write, gap = (chinese, "") if i % 3 == 2 else (plain, " ")
+        passage = write(50)
+        wrapped = passage.replace(" ", "\n") if i % 3 == 1 else passage
+        rows += [(2 * i, gap.join([write(30), passage, write(30)])), (2 * i + 1, gap.join([write(30), wrapped, write(30)]))]
+    got = {r.doc_id: r for r in remove_repeated_spans(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert all(got[i].text == text for i, text in rows if i % 2 == 0)
+    assert all(20 <= got[i].n_removed_words <= 55 for i, _ in rows if i % 2)
+    assert all(got[i].text[:20] == text[:20] and got[i].text[-20:] == text[-20:] for i, text in rows)
+
+
 def ngrams(text):
     words = text.split()
     return {tuple(words[i:i + 5]) for i in range(max(1, len(words) - 4))}
