@@ -12,13 +12,17 @@ document, and at every word of an item, so each copy is met by several.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import reduce
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from metropulse.llm.common import stored
+from metropulse.llm.common import stored, text_key
 from metropulse.llm.tokens import slices
+from metropulse.operators.joins import broadcast_if_small
 
 MAX_EDITS = 0.1  # edits per character of the item
 SHORTEST_ITEM = 40  # characters; shorter items are ordinary phrases
@@ -173,21 +177,22 @@ def _search(index: BenchmarkIndex):
     return search
 
 
-def _matches(benchmark: DataFrame) -> Column:
-    """The items found in the column ``text``, as a list of matches.
+def _found_by_block(benchmark: DataFrame, find: Callable[[Callable[[str], Column]], DataFrame]) -> DataFrame:
+    """The rows that ``find`` gives for the search of each block of items.
 
-    Items travel to the tasks in blocks of bounded size; each block is a
-    search of its own over the documents.
+    Each block has bounded size and is searched for and its rows stored before
+    the next is read, so that no process holds more than one block's index.
     """
     items = stored(
         benchmark.select(F.col("item_id").cast("long"), "text").where("text is not null").distinct(), "benchmark-items"
     )
     n_blocks = int((items.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // BLOCK_BYTES) + 1
-    found = []
-    for block in range(n_blocks):
+
+    def found(block: int) -> DataFrame:
         part = items.where(F.pmod(F.xxhash64("text"), F.lit(n_blocks)) == block).collect()
-        found.append(_search(BenchmarkIndex([(row["item_id"], row["text"]) for row in part]))("text"))
-    return F.concat(*found)
+        return stored(find(_search(BenchmarkIndex([(row["item_id"], row["text"]) for row in part]))), "benchmark-matches")
+
+    return reduce(DataFrame.unionAll, map(found, range(n_blocks)))
 
 
 def find_benchmark_items(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -199,11 +204,17 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     Null, empty and very short texts or items match nothing; repeated rows
     are each searched.
     """
-    matches = docs.select(F.col("doc_id").cast("long"), _matches(benchmark).alias("matches"))
-    return matches.select("doc_id", F.explode("matches").alias("m")).select("doc_id", "m.*")
+    return _found_by_block(benchmark, lambda search: (
+        docs.select(F.col("doc_id").cast("long"), search("text").alias("matches"))
+        .select("doc_id", F.explode("matches").alias("m")).select("doc_id", "m.*")
+    ))
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The rows of ``docs`` in which no benchmark item is found, with all their columns."""
-    searched = docs.select(F.struct("*").alias("doc"), F.size(_matches(benchmark)).alias("n_matches"))
-    return searched.where("n_matches = 0").select("doc.*")
+    leaks = _found_by_block(benchmark, lambda search: (
+        docs.select(text_key("text").alias("leak"), F.size(search("text")).alias("n_matches"))
+        .where("n_matches > 0").select("leak")
+    )).distinct()
+    keyed = docs.select(F.struct("*").alias("doc"), text_key("text").alias("leak"))
+    return keyed.join(broadcast_if_small(leaks), "leak", "left_anti").select("doc.*")

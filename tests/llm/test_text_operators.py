@@ -1,10 +1,12 @@
 """The text operators against brute force, on small rows made up for these tests."""
 
 import collections
+import gc
 import hashlib
 import os
 import random
 import re
+import weakref
 import zlib
 
 import numpy as np
@@ -12,6 +14,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from metropulse.llm import decontamination
 from metropulse.llm.decontamination import BenchmarkIndex, best_match, drop_contaminated, find_benchmark_items
 from metropulse.llm.length_histogram import length_histogram, length_quantile, truncated_total
 from metropulse.llm.near_duplicates import drop_near_duplicates, near_duplicate_classes
@@ -342,6 +345,26 @@ def test_benchmark_items_are_found_with_edits(spark, empty):
     assert find_benchmark_items(empty, benchmark).count() == 0
 
 
+def test_one_block_of_a_large_benchmark_is_held_at_a_time(spark, monkeypatch):
+    rng = random.Random(21)
+    items = [(i, sentences(rng, 12)) for i in range(12)]
+    docs = spark.createDataFrame([(i, f"{sentences(rng, 30)} {text} end") for i, text in items] + [(50, sentences(rng, 60))], "doc_id long, text string")
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
+    held, most, search = weakref.WeakSet(), [], decontamination._search
+
+    def counted(index):
+        gc.collect()
+        held.add(index)
+        most.append(len(held))
+        return search(index)
+
+    monkeypatch.setattr(decontamination, "_search", counted)
+    monkeypatch.setattr(decontamination, "BLOCK_BYTES", sum(len(text) for _, text in items) // 3)
+    assert {(r.doc_id, r.item_id) for r in find_benchmark_items(docs, benchmark).collect()} == {(i, i) for i, _ in items}
+    assert [r.doc_id for r in drop_contaminated(docs, benchmark).collect()] == [50]
+    assert len(most) > 4 and max(most) == 1
+
+
 def test_audit_names_the_damaged_records(spark, tmp_path):
     pages = [(i, f"http://example.com/{i}", f"<p>{'text ' * (i % 50)}</p>") for i in range(300)] + [(None, None, None)]
     pages = spark.createDataFrame(pages, "page_id long, url string, html string").repartition(3)
