@@ -13,9 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from metropulse.plans import air, crowd, events, merges, outlook, weather
-from metropulse.schemas import AIR_SCHEMA, WEATHER_SCHEMA
+from metropulse.schemas import AIR_SCHEMA
 from metropulse.session import new_work_dir
-from metropulse.sinks.tables import read_stored, replace_partitions
+from metropulse.sinks.tables import read_stored
 from metropulse.sources.tables import read_table
 
 DEFAULT_CUTOFF = dt.datetime(2025, 5, 15, 0, 0, 0)
@@ -222,20 +222,20 @@ def merge_air_daily_batch(spark: SparkSession, folder: str, cutoff: dt.datetime
     """Store the daily air table of loads before ``cutoff``, then merge the later loads into it in place."""
     readings = _t(spark, folder, "air_readings")
     before = F.col("created_date") < F.lit(cutoff).cast("timestamp_ntz")
-    path = new_work_dir(spark, "air_daily")
-    replace_partitions(air.latest_air_per_day(readings.where(before)), path, ["msr_date"])
-    merges.merge_air_daily_into(spark, path, readings.where(~before))
-    return read_stored(spark, path, AIR_SCHEMA)
+    table = merges.air_daily_table(spark, new_work_dir(spark, "air_daily"))
+    table.replace_all(air.latest_air_per_day(readings.where(before)))
+    table.merge(readings.where(~before), merges.merge_air_daily)
+    return table.read()
 
 
 def upsert_weather_batch(spark: SparkSession, folder: str, cutoff: dt.datetime = DEFAULT_CUTOFF) -> DataFrame:
     """Store the observation table of loads before ``cutoff``, then upsert the later loads in place."""
     obs = _t(spark, folder, "weather_obs")
     before = F.col("created_date") < F.lit(cutoff).cast("timestamp_ntz")
-    path = new_work_dir(spark, "weather_obs")
-    replace_partitions(weather.latest_obs_version(obs.where(before)), path, ["base_date"])
-    merges.upsert_weather_into(spark, path, obs.where(~before))
-    return read_stored(spark, path, WEATHER_SCHEMA)
+    table = merges.weather_table(spark, new_work_dir(spark, "weather_obs"))
+    table.replace_all(weather.latest_obs_version(obs.where(before)))
+    table.merge(obs.where(~before), merges.upsert_weather)
+    return table.read()
 
 
 def merge_population_batch(spark: SparkSession, folder: str, cutoff: dt.datetime = DEFAULT_CUTOFF) -> DataFrame:
@@ -295,7 +295,7 @@ def ingest_air_daily(spark: SparkSession, folder: str) -> DataFrame:
 
     path = new_work_dir(spark, "air_daily")
     merges.merge_air_daily_into(spark, path, plan(_t(spark, folder, "feed_responses")))
-    return read_stored(spark, path, AIR_SCHEMA)
+    return merges.air_daily_table(spark, path).read()
 
 
 def ingest_cultural_events(spark: SparkSession, folder: str) -> DataFrame:
@@ -349,7 +349,7 @@ def ingest_weather_obs(spark: SparkSession, folder: str) -> DataFrame:
 
     path = new_work_dir(spark, "weather_obs")
     merges.upsert_weather_into(spark, path, plan(_t(spark, folder, "feed_responses")))
-    return read_stored(spark, path, WEATHER_SCHEMA)
+    return merges.weather_table(spark, path).read()
 
 
 def _loaded_from_landing(spark: SparkSession, folder: str, names: list[str]) -> dict[str, DataFrame]:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from metropulse.functions.timefmt import shift_hours, truncate_to_hour
 from metropulse.operators.aggregates import distinct_keep_first
@@ -254,3 +255,56 @@ def forecast_bias_per_area(fc: DataFrame, pop: DataFrame) -> DataFrame:
         .groupBy("area_name", _horizon().alias("horizon"))
         .agg(F.count(F.lit(1)).alias("forecasts"), F.avg(error).alias("mean_error"))
     )
+
+
+ALERT_SCHEMA = T.StructType([
+    T.StructField("area_name", T.StringType()), T.StructField("started", T.TimestampNTZType()),
+    T.StructField("cleared", T.TimestampNTZType()), T.StructField("readings", T.LongType()),
+    T.StructField("peak_population", T.IntegerType()),
+])
+
+
+def deciding_readings(pop: DataFrame) -> DataFrame:
+    """One reading per area and time: the last load; ties by smallest level, then greatest crowd."""
+    order = [greatest("created_date"), smallest("area_congest"), greatest("area_population_max")]
+    return latest_per_key(pop, ["area_name", "conn_time"], order)
+
+
+def crowd_alerts(pop: DataFrame) -> DataFrame:
+    """Per area, every longest unbroken series of readings at the highest crowd level.
+
+    ``cleared`` is the time of the area's next reading after the series, null
+    while there is none. Gaps in time do not break a series.
+
+    Readings are first reduced to series within each area's day, and only these
+    are put in order per area, so an area with a long history is not sorted in
+    one task reading by reading.
+    """
+    readings = deciding_readings(pop).select(
+        "area_name", "conn_time", F.col("area_congest").eqNullSafe(CROWDED).alias("crowded"),
+        "area_population_max",
+    )
+    in_day = Window.partitionBy("area_name", F.to_date("conn_time")).orderBy("conn_time")
+    changed = F.col("crowded") != F.lag("crowded").over(in_day)
+    day_series = (
+        readings.withColumn("n", F.count(F.when(changed, 1)).over(in_day))
+        .groupBy("area_name", F.to_date("conn_time").alias("day"), "n", "crowded")
+        .agg(
+            F.min("conn_time").alias("started"), F.count(F.lit(1)).alias("readings"),
+            F.max("area_population_max").alias("peak_population"),
+        )
+    )
+    in_area = Window.partitionBy("area_name").orderBy("started")
+    calm_before = F.count(F.when(~F.col("crowded"), 1)).over(in_area)
+    # The next calm series, if any, starts with the reading that clears the alert.
+    next_start = F.lead("started").over(in_area)
+    return (
+        day_series.withColumns({"series": calm_before, "next_start": next_start})
+        .where("crowded")
+        .groupBy("area_name", "series")
+        .agg(
+            F.min("started").alias("started"), F.max_by("next_start", "started").alias("cleared"),
+            F.sum("readings").alias("readings"), F.max("peak_population").alias("peak_population"),
+        )
+        .select(*ALERT_SCHEMA.fieldNames())
+    )

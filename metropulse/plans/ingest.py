@@ -1,17 +1,22 @@
 """Loading tables from landed feed responses.
 
-Each function replays all landed runs of one feed and returns the table as
-its load mode leaves it after the last run: air history appends each good
-run; the daily air table and the observation table keep the latest value per
-key; crowd and forecast tables merge repeats keeping the first load time;
+Each ``ingest_`` function replays all landed runs of one feed and returns the
+table as its load mode leaves it after the last run: air history appends each
+good run; the daily air table and the observation table keep the latest value
+per key; crowd and forecast tables merge repeats keeping the first load time;
 events and warnings are replaced in full by the newest good, non-empty run.
+
+Each is made of two parts that incremental loads use on their own:
+``*_records`` turns checked responses into typed rows, which keep the
+``response_id`` and ``run_time`` they came from, and a reduction such as
+``latest_air`` turns the typed rows of good runs into the table.
 """
 
 from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from metropulse.functions.timefmt import (
@@ -20,10 +25,11 @@ from metropulse.functions.timefmt import (
 from metropulse.functions.values import blank_to_null
 from metropulse.operators.aggregates import distinct_keep_first
 from metropulse.operators.joins import broadcast_if_small
-from metropulse.operators.ranking import greatest, latest_per_key
+from metropulse.plans.air import latest_air_per_day
+from metropulse.plans.weather import latest_obs_version
 from metropulse.schemas import (
     AIR_COLUMNS, AIR_VALUES, EVENT_COLUMNS, EVENT_FIELDS, FORECAST_COLUMNS, POPULATION_COLUMNS,
-    QUARANTINE_COLUMNS, WARNING_COLUMNS, WEATHER_COLUMNS, WEATHER_KEY,
+    QUARANTINE_COLUMNS, WARNING_COLUMNS,
 )
 from metropulse.sources.decode import (
     FEEDS, checked_responses, explode_records, forecast_rows, with_run_flag,
@@ -33,18 +39,25 @@ from metropulse.sources.decode import (
 WEATHER_STAMP_SHIFT_HOURS = 9
 
 
-def _good_run_records(raw: DataFrame, feed: str) -> DataFrame:
-    checked = with_run_flag(checked_responses(raw, feed), F.col("reason").isNotNull())
-    return explode_records(checked.where(~F.col("run_bad")))
+# Where a typed row came from.
+ORIGIN = ["response_id", "run_time"]
+
+
+def _good_runs(raw: DataFrame, feed: str, bad: Column | None = None) -> DataFrame:
+    """Checked responses of the runs in which no response is ``bad`` (by default: fails a check)."""
+    checked = with_run_flag(checked_responses(raw, feed), F.col("reason").isNotNull() if bad is None else bad)
+    return checked.where(~F.col("run_bad"))
 
 
 # ---- air ----------------------------------------------------------------------
 
-def _air_rows(raw: DataFrame) -> DataFrame:
+def air_records(responses: DataFrame) -> DataFrame:
+    """Typed air readings."""
     r = F.col("r")
     t = parse_wall_clock(r["MSRDATE"], COMPACT_MINUTE)
     names = dict(zip(["msradmcode", "msrstename"] + AIR_VALUES[1:], ["MSRADMCODE", "MSRSTENAME"] + [c.upper() for c in AIR_VALUES[1:]]))
-    return _good_run_records(raw, "air").select(
+    return explode_records(responses).select(
+        *ORIGIN,
         t.cast("date").alias("msr_date"),
         F.date_format(t, "HH:mm:ss").alias("msr_time"),
         *[blank_to_null(r[src]).alias(dst) for dst, src in names.items()],
@@ -54,53 +67,54 @@ def _air_rows(raw: DataFrame) -> DataFrame:
 
 def ingest_air_history(raw: DataFrame) -> DataFrame:
     """Every record of every good air run; a run with a bad response adds nothing."""
-    return _air_rows(raw).select(*AIR_COLUMNS)
+    return air_records(_good_runs(raw, "air")).select(*AIR_COLUMNS)
 
 
 def ingest_air_daily(raw: DataFrame) -> DataFrame:
     """Each district's latest reading per day over good air runs (later run wins a tie)."""
-    order = [greatest("msr_time"), greatest("created_date")] + [greatest(c) for c in AIR_VALUES]
-    return latest_per_key(_air_rows(raw), ["msr_date", "msrstename"], order).select(*AIR_COLUMNS)
+    return latest_air_per_day(air_records(_good_runs(raw, "air")))
 
 
 # ---- events and warnings (full refresh) ------------------------------------------
 
-def _last_nonempty_run(rows: DataFrame) -> DataFrame:
+def last_run(rows: DataFrame) -> DataFrame:
     """Rows of the newest run that has any; ``rows`` must carry ``run_time``."""
     newest = rows.agg(F.max("run_time").alias("run_time"))
     return rows.join(F.broadcast(newest), "run_time")  # one row
 
 
-def ingest_cultural_events(raw: DataFrame) -> DataFrame:
-    """The events active at the newest good run that had any; each such run replaces the table."""
+def event_records(responses: DataFrame) -> DataFrame:
+    """The events that were running at the time of the run that listed them."""
     r = F.col("r")
     t = F.col("run_time")
     active = (parse_wall_clock(r["STRTDATE"], FRACTION) < t) & (parse_wall_clock(r["END_DATE"], FRACTION) >= t)
-    rows = _good_run_records(raw, "events").where(active).select(
-        "run_time", *[r[f.upper()].alias(f) for f in EVENT_FIELDS]
-    )
-    return _last_nonempty_run(rows).select(*EVENT_FIELDS, F.col("run_time").alias("created_date")).select(
-        *EVENT_COLUMNS
+    return explode_records(responses).where(active).select(
+        *ORIGIN, *[r[f.upper()].alias(f) for f in EVENT_FIELDS], t.alias("created_date")
     )
 
 
-def ingest_weather_warnings(raw: DataFrame, stations: DataFrame) -> DataFrame:
-    """Bulletins of the newest run without a non-JSON body that had any, with the requested station's district."""
+def ingest_cultural_events(raw: DataFrame) -> DataFrame:
+    """The events active at the newest good run that had any; each such run replaces the table."""
+    return last_run(event_records(_good_runs(raw, "events"))).select(*EVENT_COLUMNS)
+
+
+def warning_records(responses: DataFrame, stations: DataFrame) -> DataFrame:
+    """Bulletins with the requested station's district."""
     r = F.col("r")
-    rows = _good_run_records(raw, "warnings").select(
-        "run_time",
+    rows = explode_records(responses).select(
+        *ORIGIN,
         r["stnId"].alias("stnid"),
         F.col("request_key").try_cast("int").alias("stn_id"),
         r["title"].alias("title"),
         r["tmFc"].alias("tmfc"),
+        F.col("run_time").alias("created_date"),
     )
-    stn = broadcast_if_small(stations.select("stn_id", "guname"))
-    return (
-        _last_nonempty_run(rows)
-        .join(stn, "stn_id", "left")
-        .select("stnid", "guname", "title", "tmfc", F.col("run_time").alias("created_date"))
-        .select(*WARNING_COLUMNS)
-    )
+    return rows.join(broadcast_if_small(stations.select("stn_id", "guname")), "stn_id", "left")
+
+
+def ingest_weather_warnings(raw: DataFrame, stations: DataFrame) -> DataFrame:
+    """Bulletins of the newest run without a non-JSON body that had any, with the requested station's district."""
+    return last_run(warning_records(_good_runs(raw, "warnings"), stations)).select(*WARNING_COLUMNS)
 
 
 # ---- crowd ------------------------------------------------------------------
@@ -113,11 +127,11 @@ def _crowd_record_columns(r):
     ]
 
 
-def ingest_population(raw: DataFrame) -> DataFrame:
-    """Crowd readings of good crowd runs, repeats across polls merged (first load time kept)."""
-    checked = with_run_flag(checked_responses(raw, "population"), ~F.col("crowd_ok"))
+def crowd_records(responses: DataFrame) -> DataFrame:
+    """Typed crowd readings."""
     r = F.col("r")
-    rows = explode_records(checked.where(~F.col("run_bad"))).select(
+    return explode_records(responses).select(
+        *ORIGIN,
         *_crowd_record_columns(r),
         r["AREA_CONGEST_LVL"].alias("area_congest"),
         r["AREA_CONGEST_MSG"].alias("area_congest_msg"),
@@ -128,26 +142,25 @@ def ingest_population(raw: DataFrame) -> DataFrame:
         r["FCST_YN"].alias("fcst_yn"),
         F.col("run_time").alias("created_date"),
     )
-    return distinct_keep_first(rows.select(*POPULATION_COLUMNS))
+
+
+def ingest_population(raw: DataFrame) -> DataFrame:
+    """Crowd readings of good crowd runs, repeats across polls merged (first load time kept)."""
+    good = _good_runs(raw, "population", ~F.col("crowd_ok"))
+    return distinct_keep_first(crowd_records(good).select(*POPULATION_COLUMNS))
 
 
 def forecast_skipped(raw: DataFrame) -> DataFrame:
     """Crowd responses the forecast load skips, with the first failing check."""
-    checked = checked_responses(raw, "population")
-    reason = (
-        F.when(F.col("status") != 200, F.lit("status"))
-        .when(~F.col("is_json"), F.lit("not_json"))
-        .when(F.col("n_records").isNull(), F.lit("no_records"))
-        .when(~F.col("forecast_ok"), F.lit("bad_record"))
-    )
-    return checked.withColumn("reason", reason).where(F.col("reason").isNotNull()).select(*QUARANTINE_COLUMNS)
+    # A response that fails no other check before its forecasts has the reason bad_record.
+    return checked_responses(raw, "population").where(~F.col("forecast_ok")).select(*QUARANTINE_COLUMNS)
 
 
-def ingest_population_forecast(raw: DataFrame) -> DataFrame:
-    """One row per target hour of each good crowd response, repeats merged (first load time kept)."""
-    checked = checked_responses(raw, "population").where(F.col("forecast_ok"))
+def forecast_records(responses: DataFrame) -> DataFrame:
+    """One typed row per target hour of each crowd response."""
     f = F.col("f")
-    rows = forecast_rows(explode_records(checked)).select(
+    return forecast_rows(explode_records(responses)).select(
+        *ORIGIN,
         *_crowd_record_columns(F.col("r")),
         F.col("r")["FCST_YN"].alias("fcst_yn"),
         parse_wall_clock(f["FCST_TIME"], MINUTE).alias("fcst_time"),
@@ -156,29 +169,36 @@ def ingest_population_forecast(raw: DataFrame) -> DataFrame:
         f["FCST_PPLTN_MAX"].try_cast("int").alias("max_predict_population"),
         F.col("run_time").alias("created_date"),
     )
-    return distinct_keep_first(rows.select(*FORECAST_COLUMNS))
+
+
+def ingest_population_forecast(raw: DataFrame) -> DataFrame:
+    """One row per target hour of each good crowd response, repeats merged (first load time kept)."""
+    good = checked_responses(raw, "population").where(F.col("forecast_ok"))
+    return distinct_keep_first(forecast_records(good).select(*FORECAST_COLUMNS))
 
 
 # ---- weather ------------------------------------------------------------------
 
-def ingest_weather_obs(raw: DataFrame) -> DataFrame:
-    """Observations of good weather runs, read by field position; the latest run wins per key."""
+def weather_records(responses: DataFrame) -> DataFrame:
+    """Typed observations, read by field position and stamped with the run's local time."""
     v = F.map_values(F.col("r"))
-    rows = _good_run_records(raw, "weather").select(
+    return explode_records(responses).select(
+        *ORIGIN,
         parse_wall_clock(v[0], COMPACT_DATE).cast("date").alias("base_date"),
         F.date_format(parse_wall_clock(v[1], COMPACT_TIME), "HH:mm:ss").alias("base_time"),
         v[2].alias("category"),
         v[3].try_cast("int").alias("nx"),
         v[4].try_cast("int").alias("ny"),
         v[5].try_cast("double").alias("obsr_value"),
-        "run_time",
-    )
-    best = latest_per_key(rows, WEATHER_KEY, [greatest("run_time"), greatest("obsr_value")])
-    return best.withColumn("created_date", shift_hours("run_time", WEATHER_STAMP_SHIFT_HOURS)).select(
-        *WEATHER_COLUMNS
+        shift_hours("run_time", WEATHER_STAMP_SHIFT_HOURS).alias("created_date"),
     )
 
 
+def ingest_weather_obs(raw: DataFrame) -> DataFrame:
+    """Observations of good weather runs; the latest run wins per key."""
+    return latest_obs_version(weather_records(_good_runs(raw, "weather")))
+
+
 # ---- validation reports ----------------------------------------------------------
 
 def quarantine_bad_responses(raw: DataFrame) -> DataFrame:

@@ -1,23 +1,30 @@
-"""Merging new batches into stored tables in place."""
+"""Merging new batches into stored tables, all or nothing."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from metropulse.operators.merges import merge_distinct, merge_latest
 from metropulse.operators.ranking import greatest
 from metropulse.plans.air import AIR_DAY_KEY
-from metropulse.schemas import (
-    AIR_SCHEMA, AIR_VALUES, FORECAST_COLUMNS, FORECAST_SCHEMA, POPULATION_COLUMNS, POPULATION_SCHEMA,
-    WEATHER_KEY, WEATHER_SCHEMA,
-)
-from metropulse.sinks.tables import merge_in_place, read_stored
+from metropulse.schemas import AIR_SCHEMA, AIR_VALUES, FORECAST_SCHEMA, POPULATION_SCHEMA, WEATHER_KEY, WEATHER_SCHEMA
+from metropulse.sinks.day_tables import DayTable
 
-# Stored crowd tables carry the reading day as their partition column.
-POPULATION_DAY = "conn_day"
-POPULATION_STORED_SCHEMA = T.StructType(POPULATION_SCHEMA.fields + [T.StructField(POPULATION_DAY, T.DateType())])
+
+def air_daily_table(spark: SparkSession, path: str) -> DayTable:
+    return DayTable(spark, path, AIR_SCHEMA, "msr_date")
+
+
+def weather_table(spark: SparkSession, path: str) -> DayTable:
+    return DayTable(spark, path, WEATHER_SCHEMA, "base_date")
+
+
+def population_table(spark: SparkSession, path: str) -> DayTable:
+    return DayTable(spark, path, POPULATION_SCHEMA, "conn_time")
+
+
+def forecast_table(spark: SparkSession, path: str) -> DayTable:
+    return DayTable(spark, path, FORECAST_SCHEMA, "conn_time")
 
 
 def merge_air_daily(existing: DataFrame, batch: DataFrame) -> DataFrame:
@@ -33,32 +40,26 @@ def upsert_weather(existing: DataFrame, batch: DataFrame) -> DataFrame:
 
 
 def merge_air_daily_into(spark: SparkSession, path: str, batch: DataFrame) -> None:
-    merge_in_place(spark, path, AIR_SCHEMA, batch, merge_air_daily, "msr_date")
+    air_daily_table(spark, path).merge(batch, merge_air_daily)
 
 
 def upsert_weather_into(spark: SparkSession, path: str, batch: DataFrame) -> None:
-    merge_in_place(spark, path, WEATHER_SCHEMA, batch, upsert_weather, "base_date")
+    weather_table(spark, path).merge(batch, upsert_weather)
 
 
 def merge_population_into(spark: SparkSession, path: str, batch: DataFrame) -> None:
     """Add readings not yet stored; a stored reading keeps its earliest load time."""
-    staged = batch.select(*POPULATION_COLUMNS).withColumn(POPULATION_DAY, F.to_date("conn_time"))
-    merge_in_place(spark, path, POPULATION_STORED_SCHEMA, staged, merge_distinct, POPULATION_DAY)
+    population_table(spark, path).merge(batch, merge_distinct)
 
 
 def read_population(spark: SparkSession, path: str) -> DataFrame:
-    return read_stored(spark, path, POPULATION_STORED_SCHEMA).select(*POPULATION_COLUMNS)
-
-
-FORECAST_DAY = "conn_day"
-FORECAST_STORED_SCHEMA = T.StructType(FORECAST_SCHEMA.fields + [T.StructField(FORECAST_DAY, T.DateType())])
+    return population_table(spark, path).read()
 
 
 def merge_forecast_into(spark: SparkSession, path: str, batch: DataFrame) -> None:
     """Add forecast rows not yet stored; a stored row keeps its earliest load time."""
-    staged = batch.select(*FORECAST_COLUMNS).withColumn(FORECAST_DAY, F.to_date("conn_time"))
-    merge_in_place(spark, path, FORECAST_STORED_SCHEMA, staged, merge_distinct, FORECAST_DAY)
+    forecast_table(spark, path).merge(batch, merge_distinct)
 
 
 def read_forecast(spark: SparkSession, path: str) -> DataFrame:
-    return read_stored(spark, path, FORECAST_STORED_SCHEMA).select(*FORECAST_COLUMNS)
+    return forecast_table(spark, path).read()

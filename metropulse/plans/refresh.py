@@ -1,17 +1,15 @@
-"""Keeping the seven loaded tables current from landed responses.
+"""The hourly refresh of the seven loaded tables, and rebuilding them from what has landed.
 
-:func:`load_landed_runs` loads a set of landed poll runs into the tables under
-one root folder, each table in its own load mode. :func:`refresh_all_feeds`
-is the hourly entry point: plan the run's requests, fetch them, land them,
-then load what landed. :func:`backfill_from_landing` rebuilds the tables for
-a window of run times from the landing table alone, without calling any
-feed service.
+:func:`refresh_all_feeds` is the hourly entry point: plan the run's requests,
+fetch them, land them, then load what landed. :func:`backfill_from_landing`
+loads the runs of a window of run times from the landing table alone, without
+calling any feed service.
 
 Tables under ``root``: ``air_history`` (append), ``air_daily`` (keep-latest
 per district and day), ``cultural_events`` and ``weather_warnings`` (full
-refresh, published atomically), ``population`` and ``population_forecast``
-(distinct merge), ``weather_obs`` (keep-latest per observation) and
-``quarantine`` (append, bad responses with their reason).
+refresh), ``population`` and ``population_forecast`` (distinct merge),
+``weather_obs`` (keep-latest per observation) and ``quarantine`` (bad responses
+with their reason).
 """
 
 from __future__ import annotations
@@ -21,13 +19,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from metropulse.plans import ingest, merges
-from metropulse.schemas import (
-    AIR_SCHEMA, EVENT_SCHEMA, LANDING_SCHEMA, QUARANTINE_COLUMNS, WARNING_SCHEMA, WEATHER_SCHEMA,
-)
-from metropulse.sinks.tables import (
-    load_append, load_full_refresh, path_exists, read_published, read_stored,
-)
+from metropulse.plans.loading import LoadedTables, targets
 from metropulse.sources.decode import require_ok
 from metropulse.sources.fetch import Fetcher, land_responses, read_landing, run_window
 from metropulse.sources.requests import plan_feed_requests
@@ -44,42 +36,10 @@ TABLE_MODES = {
 }
 
 
-def table_path(root: str, name: str) -> str:
-    return f"{root.rstrip('/')}/{name}"
-
-
 def read_loaded(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Current contents of table ``name`` under ``root``."""
-    path = table_path(root, name)
-    if name in ("cultural_events", "weather_warnings"):
-        return read_published(spark, path, EVENT_SCHEMA if name == "cultural_events" else WARNING_SCHEMA)
-    if name == "population":
-        return merges.read_population(spark, path)
-    if name == "population_forecast":
-        return merges.read_forecast(spark, f"{path}/table")
-    if name == "quarantine":
-        if not path_exists(spark, path):
-            return spark.createDataFrame([], "response_id bigint, feed string, request_key string, "
-                                             "run_time timestamp_ntz, reason string")
-        return spark.read.parquet(path).select(*QUARANTINE_COLUMNS)
-    schema = WEATHER_SCHEMA if name == "weather_obs" else AIR_SCHEMA
-    if not path_exists(spark, path):
-        return spark.createDataFrame([], schema)
-    return read_stored(spark, path, schema)
-
-
-def _append_new(spark: SparkSession, root: str, name: str, rows: DataFrame, key: str) -> None:
-    """Append the rows whose ``key`` (a response, or a run's load time) is not stored yet."""
-    stored = read_loaded(spark, root, name).select(key).distinct()
-    load_append(rows.join(stored, key, "left_anti").select(*rows.columns), table_path(root, name))
-
-
-def _refresh_if_newer(spark: SparkSession, root: str, name: str, rows: DataFrame) -> None:
-    """Replace the table unless it already holds a newer run."""
-    newest = rows.agg(F.max("created_date")).first()[0]
-    current = read_loaded(spark, root, name).agg(F.max("created_date")).first()[0]
-    if newest is not None and (current is None or newest >= current):
-        load_full_refresh(spark, rows, table_path(root, name))
+    tables = LoadedTables(spark, root, targets())
+    return tables.quarantine() if name == "quarantine" else tables.read(name)
 
 
 def load_landed_runs(
@@ -87,29 +47,19 @@ def load_landed_runs(
 ) -> None:
     """Load every run in ``landed`` into the tables under ``root``.
 
-    Runs are applied as their load modes would leave the tables after
-    loading them one by one in run order. Loading runs again, or older runs
-    after newer ones, leaves the same tables as loading all of them once. With ``on_error="quarantine"`` a
+    Loading runs again, in another order, or page by page leaves the same
+    tables as loading all of them once. With ``on_error="quarantine"`` a
     run with a bad response adds nothing to the tables whose load rejects it,
     and the responses go to the quarantine; with ``"fail"`` a response whose
-    status is not 200 stops the job before any table changes. Each load
-    reads ``landed`` again, so pass a stored table rather than a plan that
+    status is not 200 stops the job before any table changes. Each feed is read
+    from ``landed`` on its own, so pass a stored table rather than a plan that
     fetches.
     """
     if on_error not in ("quarantine", "fail"):
         raise ValueError("on_error must be 'quarantine' or 'fail'")
     if on_error == "fail" and not landed.where(F.col("status") != 200).isEmpty():
         require_ok(landed).select("body").write.format("noop").mode("overwrite").save()
-    _append_new(spark, root, "quarantine", ingest.quarantine_bad_responses(landed), "response_id")
-    _append_new(spark, root, "air_history", ingest.ingest_air_history(landed), "created_date")
-    merges.merge_air_daily_into(spark, table_path(root, "air_daily"), ingest.ingest_air_daily(landed))
-    _refresh_if_newer(spark, root, "cultural_events", ingest.ingest_cultural_events(landed))
-    _refresh_if_newer(spark, root, "weather_warnings", ingest.ingest_weather_warnings(landed, stations))
-    merges.merge_population_into(spark, table_path(root, "population"), ingest.ingest_population(landed))
-    forecast_root = table_path(root, "population_forecast")
-    load_append(ingest.forecast_skipped(landed), f"{forecast_root}/quarantine")
-    merges.merge_forecast_into(spark, f"{forecast_root}/table", ingest.ingest_population_forecast(landed))
-    merges.upsert_weather_into(spark, table_path(root, "weather_obs"), ingest.ingest_weather_obs(landed))
+    LoadedTables(spark, root, targets(stations)).load(landed)
 
 
 def table_summary(spark: SparkSession, root: str) -> DataFrame:

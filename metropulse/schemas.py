@@ -68,7 +68,11 @@ LANDING_SCHEMA = T.StructType([
     T.StructField("fetched_at", TS), T.StructField("status", T.IntegerType()),
     T.StructField("body", S),
 ])
-QUARANTINE_COLUMNS = ["response_id", "feed", "request_key", "run_time", "reason"]
+QUARANTINE_SCHEMA = T.StructType([
+    T.StructField("response_id", T.LongType()), T.StructField("feed", S),
+    T.StructField("request_key", S), T.StructField("run_time", TS), T.StructField("reason", S),
+])
+QUARANTINE_COLUMNS = QUARANTINE_SCHEMA.fieldNames()
 
 TABLE_SCHEMAS = {
     "air_readings": AIR_SCHEMA,

@@ -1,185 +1,21 @@
 """Keeping loaded tables current from a stream of landed feed responses.
 
-Responses arrive in any order and in any split. A poll run's responses may
-come in several micro-batches, and a bad response can void a run whose good
-responses were already loaded. Each micro-batch therefore:
-
-1. keeps only responses not seen before (by ``response_id``);
-2. decodes all responses of the runs it touches (seen ones plus new ones),
-   which are small;
-3. updates each target: merge targets (keep-latest, distinct) merge the
-   touched runs' rows into the stored table in place; per-run targets
-   rewrite the run days they touch; refresh targets republish when the
-   newest good run changed;
-4. when a run that was already loaded turns bad, rebuilds that target from
-   all staged responses instead (rare: one late bad response);
-5. stages the new responses, partitioned by feed and run day.
-
-Every step is idempotent, so a micro-batch replayed after a failure gives the
-same tables. Progress lives in the stream checkpoint; all state lives in the
-staged responses and the tables, so late rows of any age are accepted.
+Responses arrive in any order and in any split; each micro-batch is added by
+:class:`metropulse.plans.loading.LoadedTables`, whose result depends on neither.
+Adding responses again changes nothing, so a micro-batch that is replayed after
+a failure gives the same tables. The stream's checkpoint holds the progress and
+the tables hold all other state, so late rows of any age are accepted.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass, field
+from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql import types as T
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
+from metropulse.plans.loading import LoadedTables
 from metropulse.schemas import LANDING_SCHEMA
-from metropulse.sinks.tables import (
-    current_version, path_exists, publish, read_published, read_stored, replace_partitions,
-)
-
-RUN_DAY = "run_day"
-STAGED_SCHEMA = T.StructType(LANDING_SCHEMA.fields + [T.StructField(RUN_DAY, T.DateType())])
-
-
-@dataclass(frozen=True)
-class Target:
-    """One table kept current by a landing stream.
-
-    ``rows`` turns landed responses (of every feed) into the table's rows as
-    the batch load would. ``kind`` is ``merge`` (monotone merge of new rows
-    into stored rows, ``merge`` given), ``per_run`` (rows depend on single
-    runs; partitioned by run day) or ``refresh`` (the table is the newest
-    good non-empty run). ``run_bad`` flags runs a bad response voids.
-    """
-
-    name: str
-    schema: T.StructType
-    kind: str
-    rows: Callable[[DataFrame], DataFrame]
-    partition: tuple[str, Callable[[DataFrame], Column]] | None = None
-    merge: Callable[[DataFrame, DataFrame], DataFrame] | None = None
-    run_bad: Callable[[DataFrame], DataFrame] | None = None
-    feeds: Sequence[str] = field(default_factory=tuple)
-
-    def stored_schema(self) -> T.StructType:
-        if self.partition is None or self.partition[0] in self.schema.fieldNames():
-            return self.schema
-        return T.StructType(self.schema.fields + [T.StructField(self.partition[0], T.DateType())])
-
-    def with_partition(self, df: DataFrame) -> DataFrame:
-        df = df.select(*self.schema.fieldNames())
-        if self.partition is None:
-            return df
-        name, expr = self.partition
-        return df.withColumn(name, expr(df))
-
-
-class LandingStream:
-    """A stream of landed responses feeding one or more targets under ``root``."""
-
-    def __init__(self, spark: SparkSession, root: str, targets: Sequence[Target]):
-        self.spark = spark
-        self.root = root.rstrip("/")
-        self.targets = list(targets)
-        self.landing = f"{self.root}/landing"
-
-    def table_root(self, target: Target) -> str:
-        return f"{self.root}/{target.name}"
-
-    def read_target(self, target: Target) -> DataFrame:
-        return read_published(self.spark, self.table_root(target), target.stored_schema()).select(
-            *target.schema.fieldNames()
-        )
-
-    # ---- one micro-batch ----------------------------------------------------
-
-    def _staged(self) -> DataFrame:
-        if not path_exists(self.spark, self.landing):
-            return self.spark.createDataFrame([], STAGED_SCHEMA)
-        return read_stored(self.spark, self.landing, STAGED_SCHEMA)
-
-    def process(self, batch: DataFrame, epoch_id: int | None = None) -> None:
-        feeds = sorted({f for t in self.targets for f in t.feeds})
-        batch = batch.select(*LANDING_SCHEMA.fieldNames())
-        if feeds:
-            batch = batch.where(F.col("feed").isin(*feeds))
-        batch = batch.withColumn(RUN_DAY, F.to_date("run_time")).dropDuplicates(["response_id"])
-        staged = self._staged()
-        days = batch.select("feed", RUN_DAY).distinct()
-        seen = staged.join(days, ["feed", RUN_DAY], "left_semi")
-        new = batch.join(seen.select("response_id"), "response_id", "left_anti").persist()
-        try:
-            if new.isEmpty():
-                return
-            runs = new.select("feed", "run_time").distinct()
-            prior = seen.join(runs, ["feed", "run_time"], "left_semi")
-            touched = prior.unionByName(new)
-            for target in self.targets:
-                self._update(target, staged, prior, touched, new)
-            new.write.mode("append").partitionBy("feed", RUN_DAY).parquet(self.landing)
-        finally:
-            new.unpersist()
-
-    def _flipped(self, target: Target, prior: DataFrame, touched: DataFrame) -> bool:
-        """Whether a run with earlier good responses is now voided by a new bad one."""
-        if target.run_bad is None:
-            return False
-        before = target.run_bad(prior).where(~F.col("bad")).select("feed", "run_time")
-        after = target.run_bad(touched).where(F.col("bad")).select("feed", "run_time")
-        return not before.join(after, ["feed", "run_time"]).isEmpty()
-
-    def _update(self, target: Target, staged: DataFrame, prior: DataFrame, touched: DataFrame, new: DataFrame) -> None:
-        root = self.table_root(target)
-        spark = self.spark
-        if current_version(spark, root) is None:
-            publish(spark, spark.createDataFrame([], target.stored_schema()), root)
-        if self._flipped(target, prior, touched):
-            rebuilt = target.rows(staged.unionByName(new).drop(RUN_DAY))
-            publish(spark, target.with_partition(rebuilt), root)
-            return
-        path = f"{root}/{current_version(spark, root)}"
-        if target.kind == "refresh":
-            self._refresh(target, root, touched)
-            return
-        part = target.partition[0]
-        if target.kind == "per_run":
-            days = touched.select(F.col(RUN_DAY).alias(part)).distinct()
-            day_rows = target.rows(
-                staged.join(days.withColumnRenamed(part, RUN_DAY), RUN_DAY, "left_semi").unionByName(new).drop(RUN_DAY)
-            )
-            replace_partitions(target.with_partition(day_rows), path, [part])
-            return
-        rows = target.with_partition(target.rows(touched.drop(RUN_DAY)))
-        stored = read_stored(spark, path, target.stored_schema())
-        scoped = stored.join(rows.select(part).distinct(), part, "left_semi")
-        replace_partitions(target.merge(scoped, rows), path, [part])
-
-    def _refresh(self, target: Target, root: str, touched: DataFrame) -> None:
-        rows = target.rows(touched.drop(RUN_DAY)).persist()
-        try:
-            if rows.isEmpty():
-                return
-            newest = rows.agg(F.max("created_date")).first()[0]
-            current = self.read_target(target).agg(F.max("created_date")).first()[0]
-            if current is None or newest >= current:
-                publish(self.spark, target.with_partition(rows), root)
-        finally:
-            rows.unpersist()
-
-    # ---- running ----------------------------------------------------------------
-
-    def run(
-        self,
-        source: DataFrame,
-        available_now: bool = True,
-        processing_time: str | None = None,
-    ):
-        """Start the stream over ``source`` (a streaming DataFrame of landed responses)."""
-        writer = source.writeStream.foreachBatch(self.process).option(
-            "checkpointLocation", f"{self.root}/_progress"
-        )
-        if available_now:
-            writer = writer.trigger(availableNow=True)
-        elif processing_time:
-            writer = writer.trigger(processingTime=processing_time)
-        return writer.start()
 
 
 def read_landing_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -188,3 +24,25 @@ def read_landing_stream(spark: SparkSession, folder: str, max_files_per_trigger:
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(folder)
+
+
+def start_stream(
+    source: DataFrame,
+    process: Callable[[DataFrame, int], None],
+    progress: str,
+    processing_time: str | None = None,
+) -> StreamingQuery:
+    """Hand every micro-batch of ``source`` to ``process``, resuming from the ``progress`` folder.
+
+    By default the stream ends once it has caught up; with ``processing_time``,
+    such as ``"1 minute"``, it keeps running.
+    """
+    writer = source.writeStream.foreachBatch(process).option("checkpointLocation", progress)
+    if processing_time:
+        return writer.trigger(processingTime=processing_time).start()
+    return writer.trigger(availableNow=True).start()
+
+
+def run_landing_stream(source: DataFrame, tables: LoadedTables) -> None:
+    """Add what ``source`` holds to ``tables`` until caught up; a rerun with the same tables resumes."""
+    start_stream(source, tables.load, f"{tables.root}/_progress").awaitTermination()

@@ -8,38 +8,18 @@ session's shared folder and returns the table once the stream is idle.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from metropulse.plans.loading import LoadedTables, targets
 from metropulse.schemas import TABLE_SCHEMAS
 from metropulse.session import new_work_dir
 from metropulse.sinks.tables import is_folder
+from metropulse.sources.decode import FEEDS
 from metropulse.sources.tables import read_table, table_path
-from metropulse.streaming import targets
-from metropulse.streaming.feeds import LandingStream, Target, read_landing_stream
-from metropulse.streaming.reports import CurrentCrowdStream, DistrictWeatherStream
-
-
-def run_landing_stream(
-    spark: SparkSession,
-    source_folder: str,
-    root: str,
-    stream_targets: Sequence[Target],
-    max_files_per_trigger: int | None = None,
-) -> LandingStream:
-    """Run a landing stream over all files of a folder until it has caught up.
-
-    A rerun with the same ``root`` resumes.
-    """
-    return _catch_up(spark, read_landing_stream(spark, source_folder, max_files_per_trigger), root, stream_targets)
-
-
-def _catch_up(spark: SparkSession, source: DataFrame, root: str, stream_targets: Sequence[Target]) -> LandingStream:
-    stream = LandingStream(spark, root, stream_targets)
-    query = stream.run(source)
-    query.awaitTermination()
-    return stream
+from metropulse.streaming.feeds import run_landing_stream, start_stream
+from metropulse.streaming.reports import CrowdAlertStream, CurrentCrowdStream, DistrictWeatherStream
 
 
 def read_table_stream(spark: SparkSession, folder: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -58,60 +38,67 @@ def read_table_stream(spark: SparkSession, folder: str, name: str, max_files_per
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(folder)
 
 
-def _landing_job(spark: SparkSession, folder: str, name: str, stream_targets: list[Target]) -> DataFrame:
-    root = new_work_dir(spark, f"stream-{name}")
-    stream = _catch_up(spark, read_table_stream(spark, folder, "feed_responses"), root, stream_targets)
-    return stream.read_target(stream_targets[0])
+def _landing_job(spark: SparkSession, folder: str, name: str, stations: DataFrame | None = None) -> DataFrame:
+    loads = [target for target in targets(stations) if target.name == name]
+    tables = LoadedTables(spark, new_work_dir(spark, f"stream-{name}"), loads)
+    run_landing_stream(read_table_stream(spark, folder, "feed_responses"), tables)
+    return tables.read(name)
 
 
 def stream_air_history(spark: SparkSession, folder: str) -> DataFrame:
-    return _landing_job(spark, folder, "air_history", [targets.air_history()])
+    return _landing_job(spark, folder, "air_history")
 
 
 def stream_air_daily(spark: SparkSession, folder: str) -> DataFrame:
-    return _landing_job(spark, folder, "air_daily", [targets.air_daily()])
+    return _landing_job(spark, folder, "air_daily")
 
 
 def stream_cultural_events(spark: SparkSession, folder: str) -> DataFrame:
-    return _landing_job(spark, folder, "cultural_events", [targets.cultural_events()])
+    return _landing_job(spark, folder, "cultural_events")
 
 
 def stream_population(spark: SparkSession, folder: str) -> DataFrame:
-    return _landing_job(spark, folder, "population", [targets.population()])
+    return _landing_job(spark, folder, "population")
 
 
 def stream_population_forecast(spark: SparkSession, folder: str) -> DataFrame:
-    return _landing_job(
-        spark, folder, "population_forecast", [targets.population_forecast(), targets.forecast_quarantine()]
-    )
+    """Also keeps the responses without usable forecasts in the quarantine."""
+    return _landing_job(spark, folder, "population_forecast")
 
 
 def stream_weather_obs(spark: SparkSession, folder: str) -> DataFrame:
-    return _landing_job(spark, folder, "weather_obs", [targets.weather_obs()])
+    return _landing_job(spark, folder, "weather_obs")
 
 
 def stream_weather_warnings(spark: SparkSession, folder: str) -> DataFrame:
-    stations = read_table(spark, folder, "station_district")
-    return _landing_job(spark, folder, "weather_warnings", [targets.weather_warnings(stations)])
+    return _landing_job(spark, folder, "weather_warnings", read_table(spark, folder, "station_district"))
 
 
 def stream_quarantine(spark: SparkSession, folder: str) -> DataFrame:
-    return _landing_job(spark, folder, "quarantine", [targets.quarantine()])
+    tables = LoadedTables(spark, new_work_dir(spark, "stream-quarantine"), [], FEEDS)
+    run_landing_stream(read_table_stream(spark, folder, "feed_responses"), tables)
+    return tables.quarantine()
+
+
+def _report_job(
+    spark: SparkSession, folder: str, source: str, make_report: Callable[[str], object]
+) -> DataFrame:
+    """Run a report's stream over the table ``source`` until it has caught up."""
+    root = new_work_dir(spark, f"stream-{source}")
+    report = make_report(f"{root}/report")
+    start_stream(read_table_stream(spark, folder, source), report.process, f"{root}/_progress").awaitTermination()
+    return report.read()
 
 
 def stream_district_weather(spark: SparkSession, folder: str) -> DataFrame:
-    root = new_work_dir(spark, "stream-district_weather")
-    report = DistrictWeatherStream(spark, f"{root}/report", read_table(spark, folder, "district_grid"))
-    source = read_table_stream(spark, folder, "weather_obs")
-    q = source.writeStream.foreachBatch(report.process).option("checkpointLocation", f"{root}/_progress")
-    q.trigger(availableNow=True).start().awaitTermination()
-    return report.read()
+    grid = read_table(spark, folder, "district_grid")
+    return _report_job(spark, folder, "weather_obs", lambda root: DistrictWeatherStream(spark, root, grid))
 
 
 def stream_current_crowd(spark: SparkSession, folder: str) -> DataFrame:
-    root = new_work_dir(spark, "stream-current_crowd")
-    report = CurrentCrowdStream(spark, f"{root}/report")
-    source = read_table_stream(spark, folder, "population")
-    q = source.writeStream.foreachBatch(report.process).option("checkpointLocation", f"{root}/_progress")
-    q.trigger(availableNow=True).start().awaitTermination()
-    return report.read()
+    return _report_job(spark, folder, "population", lambda root: CurrentCrowdStream(spark, root))
+
+
+def stream_crowd_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    """Alerts raised when an area becomes crowded and closed when the crowd clears."""
+    return _report_job(spark, folder, "population", lambda root: CrowdAlertStream(spark, root))

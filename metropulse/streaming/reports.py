@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from metropulse.plans.crowd import current_crowd_per_area
+from metropulse.plans.crowd import ALERT_SCHEMA, crowd_alerts, current_crowd_per_area, deciding_readings
 from metropulse.plans.weather import REPORT_CODES, district_weather
 from metropulse.schemas import POPULATION_SCHEMA
-from metropulse.sinks.tables import current_version, publish, read_published, read_stored, replace_partitions
+from metropulse.sinks.day_tables import DayTable
+from metropulse.sinks.tables import publish, read_published
 
 DISTRICT_WEATHER_SCHEMA = T.StructType([
     T.StructField("base_date", T.DateType()), T.StructField("base_time", T.StringType()),
@@ -30,20 +33,17 @@ class DistrictWeatherStream:
     keys = ["base_date", "base_time", "region"]
 
     def __init__(self, spark: SparkSession, root: str, grid: DataFrame):
-        self.spark, self.root, self.grid = spark, root.rstrip("/"), grid
+        self.table = DayTable(spark, root, DISTRICT_WEATHER_SCHEMA, "base_date")
+        self.grid = grid
 
     def read(self) -> DataFrame:
-        return read_published(self.spark, self.root, DISTRICT_WEATHER_SCHEMA)
+        return self.table.read()
 
     def process(self, batch: DataFrame, epoch_id: int | None = None) -> None:
-        if current_version(self.spark, self.root) is None:
-            publish(self.spark, self.spark.createDataFrame([], DISTRICT_WEATHER_SCHEMA), self.root)
-        path = f"{self.root}/{current_version(self.spark, self.root)}"
-        wide = district_weather(batch, self.grid)
-        stored = read_stored(self.spark, path, DISTRICT_WEATHER_SCHEMA)
-        scoped = stored.join(wide.select("base_date").distinct(), "base_date", "left_semi")
-        merged = scoped.unionByName(wide).groupBy(*self.keys).agg(*[F.max(c).alias(c) for c in REPORT_CODES])
-        replace_partitions(merged.select(*DISTRICT_WEATHER_SCHEMA.fieldNames()), path, ["base_date"])
+        def greatest_values(stored: DataFrame, new: DataFrame) -> DataFrame:
+            return stored.unionByName(new).groupBy(*self.keys).agg(*[F.max(c).alias(c) for c in REPORT_CODES])
+
+        self.table.merge(district_weather(batch, self.grid), greatest_values)
 
 
 class CurrentCrowdStream:
@@ -64,3 +64,40 @@ class CurrentCrowdStream:
         merged = current_crowd_per_area(self.read().unionByName(current_crowd_per_area(batch)))
         publish(self.spark, merged, self.root)
 
+
+class CrowdAlertStream:
+    """The table of crowd alerts, updated by each micro-batch of readings.
+
+    The reading that decides each area's level at each time is kept by day. A
+    batch can change alerts only from its earliest day on, and an alert that
+    was open when that day began: these are worked out again from the stored
+    readings, all earlier ones stay. While readings arrive in time, that is the
+    current day. Both tables end up the same however often a batch is replayed.
+    """
+
+    def __init__(self, spark: SparkSession, root: str):
+        readings = T.StructType([
+            POPULATION_SCHEMA[name]
+            for name in ("area_name", "conn_time", "area_congest", "area_population_max", "created_date")
+        ])
+        self.readings = DayTable(spark, f"{root}/readings", readings, "conn_time")
+        self.alerts = DayTable(spark, f"{root}/alerts", ALERT_SCHEMA, "started")
+
+    def read(self) -> DataFrame:
+        return self.alerts.read()
+
+    def process(self, batch: DataFrame, epoch_id: int | None = None) -> None:
+        days = self.readings.merge(batch, lambda stored, new: deciding_readings(stored.unionByName(new)))
+        if not days:
+            return
+        begin = F.lit(dt.datetime.combine(min(days), dt.time())).cast("timestamp_ntz")
+        open_then = (F.col("started") < begin) & (F.col("cleared").isNull() | (F.col("cleared") >= begin))
+        reopened = self.alerts.read().where(open_then).select("area_name", F.col("started").alias("since"))
+        first = reopened.agg(F.to_date(F.min("since"))).first()[0] or min(days)
+
+        later = [day for day in self.readings.folders() if day >= first]
+        since = F.coalesce(F.col("since"), begin)
+        readings = self.readings.read(later).join(reopened, "area_name", "left").where(F.col("conn_time") >= since)
+        stored_days = {day for day in self.alerts.folders() if day >= first}
+        unchanged = self.alerts.read(stored_days).where((F.col("started") < begin) & ~open_then)
+        self.alerts.replace_days(unchanged.unionByName(crowd_alerts(readings)), stored_days | set(later))

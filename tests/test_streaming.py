@@ -5,9 +5,9 @@ import tempfile
 from pyspark.sql import functions as F
 
 from metropulse.plans import ingest
+from metropulse.plans.loading import LoadedTables, targets
 from metropulse.sources.tables import read_table
-from metropulse.streaming import targets
-from metropulse.streaming.jobs import run_landing_stream
+from metropulse.streaming.feeds import read_landing_stream, run_landing_stream
 from tests.compare import bag
 
 
@@ -29,10 +29,6 @@ def test_landing_streams_equal_batch_loads_across_a_restart(spark, sf0001):
     _write_landing(spark, sf0001, source, ~late_half)
     raw = read_table(spark, sf0001, "feed_responses")
     stations = read_table(spark, sf0001, "station_district")
-    stream_targets = [
-        targets.air_history(), targets.air_daily(), targets.population(), targets.population_forecast(),
-        targets.weather_obs(), targets.cultural_events(), targets.weather_warnings(stations), targets.quarantine(),
-    ]
     batch = {
         "air_history": ingest.ingest_air_history(raw),
         "air_daily": ingest.ingest_air_daily(raw),
@@ -44,19 +40,26 @@ def test_landing_streams_equal_batch_loads_across_a_restart(spark, sf0001):
         "quarantine": ingest.quarantine_bad_responses(raw),
     }
     root = tempfile.mkdtemp(prefix="stream-")
+
+    def catch_up():
+        tables = LoadedTables(spark, root, targets(stations))
+        run_landing_stream(read_landing_stream(spark, source, max_files_per_trigger=2), tables)
+        return tables
+
+    def check(tables):
+        for name, want in batch.items():
+            got = tables.quarantine() if name == "quarantine" else tables.read(name)
+            assert bag(got.collect()) == bag(want.collect()), name
+
     # First run sees half of the runs, then stops.
-    run_landing_stream(spark, source, root, stream_targets, max_files_per_trigger=2)
+    catch_up()
     # The other half lands (older runs included) and the stream resumes from its saved progress.
     _write_landing(spark, sf0001, source, late_half)
-    stream = run_landing_stream(spark, source, root, stream_targets, max_files_per_trigger=2)
-    for t in stream_targets:
-        assert bag(stream.read_target(t).collect()) == bag(batch[t.name].collect()), t.name
+    check(catch_up())
 
     # Another resume over files repeating responses already loaded adds nothing.
     raw.where(F.col("feed") == "population").limit(20).write.mode("append").parquet(source)
-    again = run_landing_stream(spark, source, root, stream_targets, max_files_per_trigger=2)
-    for t in stream_targets:
-        assert bag(again.read_target(t).collect()) == bag(batch[t.name].collect()), t.name
+    check(catch_up())
 
 
 def test_report_streams_equal_their_batch_reports(spark, sf0001):
