@@ -21,9 +21,11 @@ so a load that stopped midway is completed by running it again.
 from __future__ import annotations
 
 from collections.abc import Callable, Collection, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -46,7 +48,8 @@ class Target:
     """One loaded table and how landed responses fill it.
 
     ``records`` types the checked responses of ``feed`` that are ``usable``;
-    ``reduce`` turns the typed rows of whole days into the table's rows. With
+    ``reduce`` turns the typed rows of whole days into the table's rows; without
+    it they are the table's rows. With
     ``whole_runs`` a run adds nothing once one of its responses voids it; with
     ``newest_run`` the table holds the newest run only.
     """
@@ -56,7 +59,7 @@ class Target:
     schema: T.StructType
     dated_by: str
     records: Callable[[DataFrame], DataFrame]
-    reduce: Callable[[DataFrame], DataFrame]
+    reduce: Callable[[DataFrame], DataFrame] | None = None
     usable: str = "reason IS NULL"
     whole_runs: bool = True
     newest_run: bool = False
@@ -69,7 +72,7 @@ def _distinct_rows(schema: T.StructType) -> Callable[[DataFrame], DataFrame]:
 def targets(stations: DataFrame | None = None) -> list[Target]:
     """The seven loaded tables; loading warnings needs the stations' districts."""
     return [
-        Target("air_history", "air", AIR_SCHEMA, "created_date", ingest.air_records, lambda rows: rows),
+        Target("air_history", "air", AIR_SCHEMA, "created_date", ingest.air_records),
         Target("air_daily", "air", AIR_SCHEMA, "msr_date", ingest.air_records, latest_air_per_day),
         Target(
             "cultural_events", "events", EVENT_SCHEMA, "created_date", ingest.event_records, ingest.last_run,
@@ -109,10 +112,12 @@ class LoadedTables:
         self.root = root.rstrip("/")
         self.targets = {target.name: target for target in loads}
         self.feeds = sorted({target.feed for target in loads} | set(feeds))
+
+    def rejected(self, feed: str) -> DayTable:
+        """The bad responses of a feed, whether each voids its run and whether it has usable forecasts."""
         flags = [T.StructField("voids_run", T.BooleanType()), T.StructField("forecast_ok", T.BooleanType())]
-        self.rejected = DayTable(
-            spark, f"{self.root}/quarantine", T.StructType(QUARANTINE_SCHEMA.fields + flags), "run_time"
-        )
+        schema = T.StructType(QUARANTINE_SCHEMA.fields + flags)
+        return DayTable(self.spark, f"{self.root}/quarantine/{feed}", schema, "run_time")
 
     def table(self, name: str) -> DayTable:
         target = self.targets[name]
@@ -126,29 +131,39 @@ class LoadedTables:
 
     def read(self, name: str) -> DataFrame:
         """The current rows of a loaded table."""
+        target = self.targets[name]
+        if target.reduce is None:
+            return self._good_rows(target).select(*target.schema.fieldNames())
         return self.table(name).read()
 
     def quarantine(self) -> DataFrame:
         """Every rejected response with the first check it fails."""
-        return self.rejected.read().select(*QUARANTINE_SCHEMA.fieldNames())
+        parts = [self.rejected(feed).read() for feed in self.feeds]
+        return reduce(DataFrame.unionByName, parts).select(*QUARANTINE_SCHEMA.fieldNames())
 
     def skipped_forecasts(self) -> DataFrame:
         """The crowd responses without usable forecasts."""
-        return self.rejected.read().where("NOT forecast_ok").select(*QUARANTINE_SCHEMA.fieldNames())
+        return self.rejected("population").read().where("NOT forecast_ok").select(*QUARANTINE_SCHEMA.fieldNames())
 
     def load(self, landed: DataFrame, epoch_id: int | None = None) -> None:
-        """Add landed responses to the tables; ``epoch_id`` only makes this usable as a stream's batch function."""
-        for feed in self.feeds:
-            self._load_feed(feed, landed.where(F.col("feed") == feed).dropDuplicates(["response_id"]))
+        """Add landed responses to the tables; ``epoch_id`` only makes this usable as a stream's batch function.
+
+        The feeds share no table and are loaded side by side.
+        """
+        parts = {feed: landed.where(F.col("feed") == feed).dropDuplicates(["response_id"]) for feed in self.feeds}
+        with ThreadPoolExecutor(len(parts)) as pool:
+            load_feed = inheritable_thread_target(self.spark)(self._load_feed)
+            loads = [pool.submit(load_feed, feed, part) for feed, part in parts.items()]
+        for load in loads:
+            load.result()
 
     def _load_feed(self, feed: str, landed: DataFrame) -> None:
-        checked = checked_responses(landed, feed).withColumn("voids_run", _voids_run(feed)).persist()
+        checked = checked_responses(landed, feed).withColumn("voids_run", _voids_run(feed))
+        if feed != "population":
+            checked = checked.withColumn("forecast_ok", F.lit(None).cast("boolean"))
+        checked = checked.persist()
         try:
-            if feed != "population":
-                rejected = checked.withColumn("forecast_ok", F.lit(None).cast("boolean"))
-            else:
-                rejected = checked
-            self.rejected.merge(rejected.where("reason IS NOT NULL"), _add_responses)
+            self.rejected(feed).merge(checked.where("reason IS NOT NULL"), _add_responses)
             void = checked.where("voids_run").select("run_time").distinct()
             any_void = not void.isEmpty()
             for target in self.targets.values():
@@ -159,8 +174,9 @@ class LoadedTables:
 
     def _update(self, target: Target, checked: DataFrame, new_void: DataFrame | None) -> None:
         typed = self.typed_rows(target.name)
-        rows = target.records(checked.where(target.usable))
-        days = typed.merge(rows, _add_responses)
+        days = typed.merge(target.records(checked.where(target.usable)), _add_responses)
+        if target.reduce is None:
+            return
         if new_void is not None:
             days |= typed.days_of(typed.read().join(new_void, "run_time", "left_semi"))
         if not days:
@@ -170,13 +186,13 @@ class LoadedTables:
         else:
             self.table(target.name).replace_days(target.reduce(self._good_rows(target, days)), days)
 
-    def _good_rows(self, target: Target, days: Collection[Day]) -> DataFrame:
-        """The typed rows of ``days`` that come from runs which are not void."""
+    def _good_rows(self, target: Target, days: Collection[Day] | None = None) -> DataFrame:
+        """The typed rows, of all days or of ``days``, that come from runs which are not void."""
         rows = self.typed_rows(target.name).read(days)
         if not target.whole_runs:
             return rows
-        void = self.rejected.read().where(F.col("voids_run") & (F.col("feed") == target.feed)).select("run_time")
-        return rows.join(void.distinct(), "run_time", "left_anti")
+        void = self.rejected(target.feed).read().where("voids_run").select("run_time").distinct()
+        return rows.join(void, "run_time", "left_anti")
 
     def _refresh(self, target: Target, changed: Collection[Day]) -> None:
         """Replace the whole table by the newest run that has rows, searching back from the newest day."""

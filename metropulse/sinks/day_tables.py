@@ -1,13 +1,13 @@
 """Tables stored by day, whose changes take effect all at once or not at all.
 
 A change writes the new contents of the days it touches into a folder of its
-own and then publishes a manifest that names, for every day, the folder that
-holds it. Publishing is one step, so a change that stops earlier leaves the
-table as it was, readers see the days of one manifest only, and running the
-change again completes it::
+own and then creates a manifest, a small file that names, for every day, the
+folder that holds it. Creating that file is one step, so a change that stops
+earlier leaves the table as it was, readers see the days of one manifest only,
+and running the change again completes it::
 
     <root>/data/write=<id>/stored_day=<day>/*.parquet
-    <root>/manifest/version=<id>/*.parquet
+    <root>/manifest/<id>.json
 
 Folders are never rewritten. Those that no manifest in use names can be
 deleted by the storage's own retention rule; ``unused_folders`` lists them.
@@ -17,6 +17,7 @@ One job at a time may change a table.
 from __future__ import annotations
 
 import datetime as dt
+import json
 import time
 import uuid
 from collections.abc import Callable, Collection
@@ -26,15 +27,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from metropulse.sinks.tables import list_folders, publish, read_published
+from metropulse.sinks.files import list_names, read_text, write_text
 
 STORED_DAY = "stored_day"
 NO_DAY = "__HIVE_DEFAULT_PARTITION__"  # Spark's folder name for rows without a day
-MANIFEST_SCHEMA = T.StructType([T.StructField("day", T.DateType()), T.StructField("folder", T.StringType())])
 
 Day = dt.date | None
 
 
+def _day(value: str) -> Day:
+    return None if value == NO_DAY else dt.date.fromisoformat(value)
+
+
+def _new_id() -> str:
+    """A name of its own; later ones sort last."""
+    return f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+
+
 @dataclass(frozen=True)
 class DayTable:
     """The table under ``root``; ``dated_by`` is the date or timestamp column that gives a row's day."""
@@ -54,8 +63,11 @@ class DayTable:
 
     def folders(self) -> dict[Day, str]:
         """The folder that holds each stored day now."""
-        rows = read_published(self.spark, self.manifest, MANIFEST_SCHEMA).collect()  # one row per day
-        return {row["day"]: row["folder"] for row in rows}
+        manifests = list_names(self.spark, self.manifest, folders=False)
+        if not manifests:
+            return {}
+        folders = json.loads(read_text(self.spark, f"{self.manifest}/{manifests[-1]}"))
+        return {_day(folder.rpartition("=")[2]): folder for folder in folders}
 
     def read(self, days: Collection[Day] | None = None) -> DataFrame:
         """The stored rows, of all days or of ``days`` only; the files of other days are not read."""
@@ -90,20 +102,18 @@ class DayTable:
 
     def _write(self, rows: DataFrame) -> dict[Day, str]:
         """Write ``rows`` into a new folder and return where each day went."""
-        write = f"write={time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+        write = f"write={_new_id()}"
         dated = rows.select(*self.schema.fieldNames()).withColumn(STORED_DAY, F.to_date(self.dated_by))
-        dated.write.partitionBy(STORED_DAY).parquet(f"{self.data}/{write}")
-        values = [name.partition("=")[2] for name in list_folders(self.spark, f"{self.data}/{write}")]
-        return {
-            None if value == NO_DAY else dt.date.fromisoformat(value): f"{write}/{STORED_DAY}={value}"
-            for value in values
-        }
+        # Rows of a day go to as few files as their size asks for; a large day is split.
+        dated.hint("rebalance", STORED_DAY).write.partitionBy(STORED_DAY).parquet(f"{self.data}/{write}")
+        days = list_names(self.spark, f"{self.data}/{write}")
+        return {_day(name.rpartition("=")[2]): f"{write}/{name}" for name in days}
 
     def _commit(self, folders: dict[Day, str]) -> None:
         """Make ``folders`` the contents of the table, in one step."""
-        publish(self.spark, self.spark.createDataFrame(list(folders.items()), MANIFEST_SCHEMA).coalesce(1), self.manifest)
+        write_text(self.spark, self.manifest, f"{_new_id()}.json", json.dumps(sorted(folders.values()), indent=0))
 
     def unused_folders(self) -> list[str]:
         """Folders of earlier or unfinished changes that hold no current day."""
         used = {folder.partition("/")[0] for folder in self.folders().values()}
-        return [f"{self.data}/{name}" for name in list_folders(self.spark, self.data) if name not in used]
+        return [f"{self.data}/{name}" for name in list_names(self.spark, self.data) if name not in used]

@@ -52,22 +52,42 @@ KEY_PARTS = {
 }
 
 
-def next_page(feed: str, key: str, body: str) -> str | None:
-    """The key of the page after ``key``, or None when this page was not full.
+def records_held(feed: str, body: str) -> int | None:
+    """How many records a listing's answer holds; None when it is no JSON object.
 
-    Listings are asked for by record range, such as ``1/25``.
+    A well-formed answer without the record list, such as a "no data" message,
+    holds none.
     """
-    if feed not in PAGED_FEEDS:
-        return None
-    first, last = map(int, key.split("/"))
     try:
-        records = json.loads(body)
-        for level in RECORD_PATHS[feed]:
-            records = records[level]
-    except (ValueError, KeyError, TypeError):
+        answer = json.loads(body)
+    except ValueError:
+        return None
+    if not isinstance(answer, dict):
         return None
-    full = isinstance(records, list) and len(records) >= last - first + 1
-    return f"{last + 1}/{2 * last - first + 1}" if full else None
+    for level in RECORD_PATHS[feed]:
+        answer = answer.get(level) if isinstance(answer, dict) else None
+    return len(answer) if isinstance(answer, list) else 0
+
+
+def fetch_listing(feed: str, first_range: str, transport: Transport) -> Iterator[tuple[str, int, str]]:
+    """Ask for range after range, such as ``1/25``, until one comes back short.
+
+    Yields ``(range, status, body)``. A service answers the range after a full
+    last one with no records or a "no data" message: that ends the listing and
+    is not a response of the run. A failed or broken answer is one, since rows
+    are missing then.
+    """
+    first, last = map(int, first_range.split("/"))
+    size = last - first + 1
+    while True:
+        status, body = transport(feed, f"{first}/{last}")
+        held = records_held(feed, body) if status == 200 else None
+        if held == 0 and f"{first}/{last}" != first_range:
+            return
+        yield f"{first}/{last}", status, body
+        if held is None or held < size:
+            return
+        first, last = last + 1, last + size
 
 
 @dataclass(frozen=True)
@@ -111,8 +131,8 @@ def fetch_responses(
 ) -> DataFrame:
     """Call ``transport`` for each request, on the executors.
 
-    A listing whose page comes back full is asked for its next page too, until
-    one is short; each page is a response of its own.
+    Listings are fetched range after range until complete; each range is a
+    response of its own.
 
     ``partitions`` is the number of fetch tasks, so at most that many calls
     are in flight; it defaults to the cluster's default parallelism.
@@ -124,10 +144,8 @@ def fetch_responses(
         for pdf in batches:
             rows = []
             for feed, key in zip(pdf["feed"], pdf["request_key"]):
-                while key is not None:
-                    status, body = transport(feed, key)
-                    rows.append((feed, key, run_time, dt.datetime.now(), status, body))
-                    key = next_page(feed, key, body) if status == 200 else None
+                answers = fetch_listing(feed, key, transport) if feed in PAGED_FEEDS else [(key, *transport(feed, key))]
+                rows += [(feed, asked, run_time, dt.datetime.now(), status, body) for asked, status, body in answers]
             yield pd.DataFrame(rows, columns=["feed", "request_key", "run_time", "fetched_at", "status", "body"])
 
     spread = requests.select("feed", "request_key").repartition(n, "feed", "request_key")

@@ -26,7 +26,7 @@ def register_views(spark: SparkSession, folder: str, names: tuple[str, ...] = IN
     Lets analysts run their own SQL with ``spark.sql`` over the same tables
     the jobs read. Returns the names registered.
     """
-    from metropulse.sinks.tables import path_exists
+    from metropulse.sinks.files import path_exists
 
     done = []
     for name in names:

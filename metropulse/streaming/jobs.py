@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from metropulse.plans.loading import LoadedTables, targets
 from metropulse.schemas import TABLE_SCHEMAS
 from metropulse.session import new_work_dir
-from metropulse.sinks.tables import is_folder
+from metropulse.sinks.files import is_folder
 from metropulse.sources.decode import FEEDS
 from metropulse.sources.tables import read_table, table_path
 from metropulse.streaming.feeds import run_landing_stream, start_stream

@@ -113,7 +113,7 @@ def test_http_fetcher_wraps_a_transport(spark):
 def test_fail_mode_stops_before_any_table_changes(spark, sf0001):
     import pytest
 
-    from metropulse.sinks.tables import path_exists
+    from metropulse.sinks.files import path_exists
 
     landed = read_table(spark, sf0001, "feed_responses")
     assert landed.where("status != 200").count() > 0

@@ -3,8 +3,10 @@
 import datetime as dt
 import json
 
+import pytest
+
 from metropulse.functions.values import is_decimal_text, is_integer_text
-from metropulse.plans.ingest import quarantine_bad_responses
+from metropulse.plans.ingest import ingest_air_history, ingest_cultural_events, quarantine_bad_responses
 from metropulse.schemas import LANDING_SCHEMA
 from metropulse.sources.fetch import HttpTransport, fetch_responses
 
@@ -28,6 +30,50 @@ def test_every_page_of_a_listing_is_fetched(spark):
         assert sorted(numbers) == list(range(1, total + 1))
 
 
+NO_DATA = json.dumps({"RESULT": {"CODE": "INFO-200", "MESSAGE": "no data"}})
+
+
+def full_page(feed, key):
+    """A service whose rows end exactly with the first range."""
+    first, last = map(int, key.split("/"))
+    row = {"MSRDATE": "202505150100", "MSRSTENAME": "A"} if feed == "air" else {
+        "TITLE": "fair", "STRTDATE": "2025-05-01 00:00:00.0", "END_DATE": "2025-05-31 00:00:00.0",
+    }
+    rows = [row | {"MSRADMCODE": str(i), "PLACE": str(i)} for i in range(last)] if first == 1 else []
+    return 200, json.dumps({PATHS[feed]: {"row": rows}})
+
+
+@pytest.mark.parametrize("after_the_end", [
+    lambda feed: (200, NO_DATA), lambda feed: (200, json.dumps({PATHS[feed]: {"row": []}})),
+    lambda feed: (200, json.dumps({PATHS[feed]: {"row": None}})),
+])
+def test_listing_that_ends_with_a_full_page_loads_whole(spark, after_the_end):
+    def service(feed, key):
+        return full_page(feed, key) if key.startswith("1/") else after_the_end(feed)
+
+    planned = spark.createDataFrame([("air", "1/25"), ("events", "1/1000")], "feed string, request_key string")
+    landed = fetch_responses(planned, service, RUN, partitions=2).cache()
+    assert sorted(r.request_key for r in landed.collect()) == ["1/1000", "1/25"]
+    assert quarantine_bad_responses(landed).count() == 0
+    assert ingest_air_history(landed).count() == 25
+    assert ingest_cultural_events(landed).count() == 1000
+
+
+@pytest.mark.parametrize("answer", [(500, ""), (200, '{"cut off')])
+def test_broken_later_page_is_a_response_of_the_run(spark, answer):
+    planned = spark.createDataFrame([("air", "1/25")], "feed string, request_key string")
+    service = lambda feed, key: full_page(feed, key) if key == "1/25" else answer
+    landed = fetch_responses(planned, service, RUN, partitions=1).cache()
+    assert sorted((r.request_key, r.status) for r in landed.collect()) == [("1/25", 200), ("26/50", answer[0])]
+    assert ingest_air_history(landed).count() == 0
+
+
+def test_empty_first_page_is_landed_and_rejected(spark):
+    planned = spark.createDataFrame([("air", "1/25")], "feed string, request_key string")
+    landed = fetch_responses(planned, lambda feed, key: (200, NO_DATA), RUN, partitions=1)
+    assert [r.reason for r in quarantine_bad_responses(landed).collect()] == ["no_records"]
+
+
 def test_weather_key_fills_its_parameters():
     template = "http://weather.example/obs?base_date={date}&base_time={time}&nx={nx}&ny={ny}"
     transport = HttpTransport({"weather": template, "population": "http://crowd.example/{key}"})
