@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from metropulse.plans import air, crowd, events, merges, outlook, weather
+from metropulse.plans import air, crowd, events, live_board, merges, outlook, weather
 from metropulse.schemas import AIR_SCHEMA
 from metropulse.session import new_work_dir
 from metropulse.sinks.tables import read_stored
@@ -483,3 +483,56 @@ def event_weather_exposure(spark: SparkSession, folder: str) -> DataFrame:
     return events.event_weather_exposure(
         _t(spark, folder, "cultural_events"), _t(spark, folder, "weather_obs"), _t(spark, folder, "district_grid")
     )
+
+
+# ---- live board, history and rebuilds --------------------------------------------
+
+def event_live_board(
+    spark: SparkSession, folder: str, as_of: dt.datetime = live_board.DEFAULT_AS_OF
+) -> DataFrame:
+    """Each event running at ``as_of`` with the crowd, forecast, air, weather and warnings known around it then."""
+    return live_board.event_live_board(
+        _t(spark, folder, "cultural_events"), _t(spark, folder, "area_district"), _t(spark, folder, "population"),
+        _t(spark, folder, "population_forecast"), _t(spark, folder, "air_readings"), _t(spark, folder, "weather_obs"),
+        _t(spark, folder, "district_grid"), _t(spark, folder, "weather_warnings"), as_of,
+    )
+
+
+def event_crowd_uplift(spark: SparkSession, folder: str) -> DataFrame:
+    return events.event_crowd_uplift(
+        _t(spark, folder, "cultural_events"), _t(spark, folder, "population"), _t(spark, folder, "area_district")
+    )
+
+
+def event_listing_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the events listed by all landed runs into the history table and return every version ever listed."""
+    from metropulse.plans.loading import LoadedTables, targets
+
+    loads = [target for target in targets() if target.name == "event_listings"]
+    tables = LoadedTables(spark, new_work_dir(spark, "event_listings"), loads)
+    tables.load(_t(spark, folder, "feed_responses"))
+    return events.event_listing_history(tables.read("event_listings"))
+
+
+CITY_URL = "https://city.example.org"
+WEATHER_URL = "https://weather.example.org"
+
+
+def feed_request_urls(
+    spark: SparkSession, folder: str, as_of: dt.datetime = dt.datetime(2025, 5, 15, 20, 45),
+    city_url: str = CITY_URL, weather_url: str = WEATHER_URL,
+) -> DataFrame:
+    """The full address of every request of the run at ``as_of``, without credentials."""
+    from metropulse.sources.requests import feed_templates, with_urls
+
+    return with_urls(plan_feed_requests(spark, folder, as_of), feed_templates(city_url, weather_url))
+
+
+def rebuild_all_tables(spark: SparkSession, folder: str, database: str = "metropulse") -> DataFrame:
+    """Drop and create the seven loaded tables of ``database``, load all that has landed, and profile every column."""
+    from metropulse.plans.ingest import all_loads
+    from metropulse.sinks.catalog import profile_tables, rebuild_tables
+
+    loads = all_loads(_t(spark, folder, "feed_responses"), _t(spark, folder, "station_district"))
+    rebuild_tables(spark, database, new_work_dir(spark, "rebuilt"), loads)
+    return profile_tables(spark, database, list(loads))

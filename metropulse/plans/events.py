@@ -6,6 +6,7 @@ import datetime as dt
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from metropulse.functions.timefmt import COMPACT_MINUTE, FRACTION, day_text, parse_wall_clock
 from metropulse.operators.aggregates import distinct_keep_first
@@ -13,7 +14,7 @@ from metropulse.operators.joins import broadcast_if_small
 from metropulse.operators.ranking import greatest, latest_per_key, smallest
 from metropulse.plans.air import latest_air_per_day
 from metropulse.plans.weather import city_weather_snapshot
-from metropulse.schemas import AIR_VALUES, EVENT_COLUMNS, POPULATION_COLUMNS, WARNING_COLUMNS
+from metropulse.schemas import AIR_VALUES, EVENT_COLUMNS, EVENT_FIELDS, POPULATION_COLUMNS, WARNING_COLUMNS
 
 DEFAULT_DISTRICT = "가람구"
 DEFAULT_AS_OF = dt.datetime(2025, 5, 15, 2, 0, 0)
@@ -306,3 +307,70 @@ def event_weather_exposure(events: DataFrame, obs: DataFrame, grid: DataFrame) -
         F.coalesce("rain_days", F.lit(0)).cast("long").alias("rain_days"),
         "max_rn1",
     )
+
+
+def event_crowd_uplift(events: DataFrame, pop: DataFrame, areas: DataFrame) -> DataFrame:
+    """Per event: the crowd in its district's areas while it ran, against the usual crowd there.
+
+    The usual crowd of a reading is the mean of its area, weekday and hour over
+    all readings but the event's own. It is worked out by subtracting the event's
+    sums from the area's totals, so events never meet the readings of other
+    days. Readings without any other of their area, weekday and hour are left out.
+    """
+    crowd = _crowd_days(distinct_keep_first(pop.select(*POPULATION_COLUMNS)), areas)
+    per_hour = (
+        crowd.where(F.col("area_population_max").isNotNull())
+        .groupBy("guname", "day", "area_name", F.weekday("conn_time").alias("weekday"), F.hour("conn_time").alias("hour"))
+        .agg(F.count(F.lit(1)).alias("n"), F.sum("area_population_max").alias("people"))
+    )
+    slot = ["area_name", "weekday", "hour"]
+    totals = per_hour.groupBy(*slot).agg(F.sum("n").alias("all_n"), F.sum("people").alias("all_people"))
+    event = ["title", "guname", "strtdate", "end_date"]
+    ev = events.where(F.col("title") != F.lit(SENTINEL_TITLE)).select(*event).distinct()
+    day_pairs, rest_pairs = join_event_days(per_hour, ev)
+    cols = [*event, *slot, "n", "people"]
+    own = (
+        day_pairs.select(*cols).unionByName(rest_pairs.select(*cols))
+        .groupBy(*event, *slot).agg(F.sum("n").alias("n"), F.sum("people").alias("people"))
+    )
+    others = F.col("all_n") - F.col("n")
+    usual = (F.col("all_people") - F.col("people")) / others
+    # Summed as decimals, the result does not depend on the order of the rows.
+    usual_total = F.sum((F.col("n") * usual).cast("decimal(38,10)")).cast("double")
+    compared = own.join(totals, slot).where(others > 0).groupBy(*event).agg(
+        F.sum("n").alias("readings"),
+        (F.sum("people") / F.sum("n")).alias("mean_crowd"),
+        (usual_total / F.sum("n")).alias("usual_crowd"),
+    )
+    uplift = F.when(F.col("usual_crowd") != 0, F.col("mean_crowd") / F.col("usual_crowd"))
+    return compared.withColumn("uplift", uplift)
+
+
+LISTING_SCHEMA = T.StructType(
+    [T.StructField(name, T.StringType()) for name in EVENT_FIELDS]
+    + [T.StructField("first_run", T.TimestampNTZType()), T.StructField("last_run", T.TimestampNTZType())]
+    + [T.StructField("runs", T.LongType())]
+)
+
+
+def listings_per_day(rows: DataFrame) -> DataFrame:
+    """Per day and version of an event's listing: the day's first and last run that held it, and how many did."""
+    return rows.groupBy(F.to_date("first_run").alias("day"), *EVENT_FIELDS).agg(
+        F.min("first_run").alias("first_run"), F.max("last_run").alias("last_run"),
+        F.countDistinct("first_run").alias("runs"),
+    ).drop("day")
+
+
+def event_listing_history(listings: DataFrame) -> DataFrame:
+    """Every version of every event's listing, with the runs that held it, from the listings per day.
+
+    ``listed`` tells whether the newest run still lists it. The listing without
+    any field, which stands for a run that listed nothing, only counts there.
+    """
+    newest = F.broadcast(listings.agg(F.max("last_run").alias("newest_run")))  # one row
+    versions = listings.where(F.col("strtdate").isNotNull()).groupBy(*EVENT_FIELDS).agg(
+        F.min("first_run").alias("first_run"), F.max("last_run").alias("last_run"), F.sum("runs").alias("runs")
+    )
+    return versions.join(newest, F.col("last_run") == F.col("newest_run"), "left").select(
+        *LISTING_SCHEMA.fieldNames(), F.col("newest_run").isNotNull().alias("listed")
+    )

@@ -18,6 +18,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from metropulse.functions.timefmt import (
     COMPACT_DATE, COMPACT_MINUTE, COMPACT_TIME, FRACTION, MINUTE, parse_wall_clock, shift_hours,
@@ -28,8 +29,8 @@ from metropulse.operators.joins import broadcast_if_small
 from metropulse.plans.air import latest_air_per_day
 from metropulse.plans.weather import latest_obs_version
 from metropulse.schemas import (
-    AIR_COLUMNS, AIR_VALUES, EVENT_COLUMNS, EVENT_FIELDS, FORECAST_COLUMNS, POPULATION_COLUMNS,
-    QUARANTINE_COLUMNS, WARNING_COLUMNS,
+    AIR_COLUMNS, AIR_SCHEMA, AIR_VALUES, EVENT_COLUMNS, EVENT_FIELDS, EVENT_SCHEMA, FORECAST_COLUMNS, FORECAST_SCHEMA,
+    POPULATION_COLUMNS, POPULATION_SCHEMA, QUARANTINE_COLUMNS, WARNING_COLUMNS, WARNING_SCHEMA, WEATHER_SCHEMA,
 )
 from metropulse.sources.decode import (
     FEEDS, checked_responses, explode_records, forecast_rows, with_run_flag,
@@ -93,6 +94,19 @@ def event_records(responses: DataFrame) -> DataFrame:
     )
 
 
+def listing_records(responses: DataFrame) -> DataFrame:
+    """Every listed event, running or not, with the run that held it.
+
+    A response that lists none gives one row without any field.
+    """
+    r = F.col("r")
+    run = F.col("run_time")
+    return responses.select(*ORIGIN, F.explode_outer("recs").alias("r")).select(
+        *ORIGIN, *[r[f.upper()].alias(f) for f in EVENT_FIELDS],
+        run.alias("first_run"), run.alias("last_run"), F.lit(1).cast("long").alias("runs"),
+    )
+
+
 def ingest_cultural_events(raw: DataFrame) -> DataFrame:
     """The events active at the newest good run that had any; each such run replaces the table."""
     return last_run(event_records(_good_runs(raw, "events"))).select(*EVENT_COLUMNS)
@@ -247,3 +261,16 @@ def feed_latency_per_run(raw: DataFrame) -> DataFrame:
         F.max("d").alias("max_delay_s"),
         F.count(F.when(F.col("d") > LATE_FETCH_SECONDS, 1)).alias("late"),
     )
+
+
+def all_loads(raw: DataFrame, stations: DataFrame) -> dict[str, tuple[T.StructType, DataFrame]]:
+    """The seven loaded tables as all of ``raw`` leaves them: declared columns and rows."""
+    return {
+        "air_history": (AIR_SCHEMA, ingest_air_history(raw)),
+        "air_daily": (AIR_SCHEMA, ingest_air_daily(raw)),
+        "cultural_events": (EVENT_SCHEMA, ingest_cultural_events(raw)),
+        "population": (POPULATION_SCHEMA, ingest_population(raw)),
+        "population_forecast": (FORECAST_SCHEMA, ingest_population_forecast(raw)),
+        "weather_obs": (WEATHER_SCHEMA, ingest_weather_obs(raw)),
+        "weather_warnings": (WARNING_SCHEMA, ingest_weather_warnings(raw, stations)),
+    }

@@ -33,6 +33,7 @@ from pyspark.sql import types as T
 from metropulse.operators.aggregates import distinct_keep_first
 from metropulse.plans import ingest
 from metropulse.plans.air import latest_air_per_day
+from metropulse.plans.events import LISTING_SCHEMA, listings_per_day
 from metropulse.plans.weather import latest_obs_version
 from metropulse.schemas import (
     AIR_SCHEMA, EVENT_SCHEMA, FORECAST_SCHEMA, POPULATION_SCHEMA, QUARANTINE_SCHEMA, WARNING_SCHEMA, WEATHER_SCHEMA,
@@ -70,7 +71,7 @@ def _distinct_rows(schema: T.StructType) -> Callable[[DataFrame], DataFrame]:
 
 
 def targets(stations: DataFrame | None = None) -> list[Target]:
-    """The seven loaded tables; loading warnings needs the stations' districts."""
+    """The seven loaded tables, and the events listed each day; loading warnings needs the stations' districts."""
     return [
         Target("air_history", "air", AIR_SCHEMA, "created_date", ingest.air_records),
         Target("air_daily", "air", AIR_SCHEMA, "msr_date", ingest.air_records, latest_air_per_day),
@@ -78,6 +79,7 @@ def targets(stations: DataFrame | None = None) -> list[Target]:
             "cultural_events", "events", EVENT_SCHEMA, "created_date", ingest.event_records, ingest.last_run,
             newest_run=True,
         ),
+        Target("event_listings", "events", LISTING_SCHEMA, "first_run", ingest.listing_records, listings_per_day),
         Target(
             "population", "population", POPULATION_SCHEMA, "conn_time", ingest.crowd_records,
             _distinct_rows(POPULATION_SCHEMA), usable="crowd_ok",

@@ -7,7 +7,7 @@ calling any feed service.
 
 Tables under ``root``: ``air_history`` (append), ``air_daily`` (keep-latest
 per district and day), ``cultural_events`` and ``weather_warnings`` (full
-refresh), ``population`` and ``population_forecast`` (distinct merge),
+refresh), ``event_listings`` (all events ever listed, by day), ``population`` and ``population_forecast`` (distinct merge),
 ``weather_obs`` (keep-latest per observation) and ``quarantine`` (bad responses
 with their reason).
 """
@@ -28,6 +28,7 @@ TABLE_MODES = {
     "air_history": "append",
     "air_daily": "keep_latest",
     "cultural_events": "full_refresh",
+    "event_listings": "history",
     "population": "distinct_merge",
     "population_forecast": "distinct_merge",
     "weather_obs": "keep_latest",

@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 from metropulse.schemas import LANDING_SCHEMA
 from metropulse.sinks.tables import load_append
 from metropulse.sources.decode import RECORD_PATHS
-from metropulse.sources.requests import PAGED_FEEDS
+from metropulse.sources.requests import CREDENTIAL, KEY_PARTS, PAGED_FEEDS
 
 # (feed, request_key) -> (status, body)
 Transport = Callable[[str, str], tuple[int, str]]
@@ -44,14 +44,6 @@ FETCHED_SCHEMA = (
 UNREACHABLE = 599
 
 
-# What the parts of a request key mean, for feeds whose service takes them apart.
-KEY_PARTS = {
-    "air": ("first", "last"),
-    "events": ("first", "last"),
-    "weather": ("date", "time", "nx", "ny"),
-}
-
-
 def records_held(feed: str, body: str) -> int | None:
     """How many records a listing's answer holds; None when it is no JSON object.
 
@@ -95,22 +87,28 @@ class HttpTransport:
     """GET the feed's URL template, filled with the request key.
 
     A template may use ``{key}``, the whole key, or its parts by name
-    (``KEY_PARTS``), such as ``?base_date={date}&base_time={time}&nx={nx}&ny={ny}``.
-    The key is quoted as a path: ``/`` separates segments and a space
-    becomes ``%20``. A non-2xx answer is returned with its status and body;
+    (``KEY_PARTS``), such as ``?base_date={date}&base_time={time}&nx={nx}&ny={ny}``;
+    ``requests.feed_templates`` has those of all feeds. The key is
+    percent-encoded, but for the ``/`` between its parts. The word ``KEY`` in a
+    template is replaced by the feed's entry in ``credentials`` when a request is sent.
+    A non-2xx answer is returned with its status and body;
     a network failure gives status 599 and an empty body.
     """
 
     templates: Mapping[str, str]
+    credentials: Mapping[str, str] = field(default_factory=dict, repr=False)
     timeout: float = 30.0
     headers: Mapping[str, str] = field(default_factory=dict)
 
     def url(self, feed: str, key: str) -> str:
-        quoted = urllib.parse.quote(key, safe="/")
+        quoted = urllib.parse.quote(key, safe="/" if feed in KEY_PARTS else "")
         return self.templates[feed].format(key=quoted, **dict(zip(KEY_PARTS.get(feed, ()), quoted.split("/"))))
 
     def __call__(self, feed: str, key: str) -> tuple[int, str]:
-        request = urllib.request.Request(self.url(feed, key), headers=dict(self.headers))
+        url = self.url(feed, key)
+        if feed in self.credentials:
+            url = url.replace(CREDENTIAL, urllib.parse.quote(self.credentials[feed], safe=""), 1)
+        request = urllib.request.Request(url, headers=dict(self.headers))
         try:
             with urllib.request.urlopen(request, timeout=self.timeout) as resp:
                 return int(resp.status), resp.read().decode("utf-8", errors="replace")

@@ -4,18 +4,23 @@ import pytest
 
 from metropulse import jobs
 from metropulse.plans import expected_sql, expected_sql_names
+from metropulse.streaming import jobs as stream_jobs
 from tests.compare import assert_same_bag
 
 NAMES = expected_sql_names()
 
 
+def job(name):
+    return getattr(stream_jobs if name.startswith("stream_") else jobs, name)
+
+
 @pytest.mark.parametrize("name", NAMES)
 def test_matches_expected_sf001(spark, sf001, name):
-    df = getattr(jobs, name)(spark, sf001)
+    df = job(name)(spark, sf001)
     assert_same_bag(df, sf001, expected_sql(name))
 
 
 @pytest.mark.parametrize("name", NAMES)
 def test_matches_expected_odd(spark, odd, name):
-    df = getattr(jobs, name)(spark, odd)
+    df = job(name)(spark, odd)
     assert_same_bag(df, odd, expected_sql(name))

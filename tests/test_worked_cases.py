@@ -2,41 +2,10 @@
 
 import datetime as dt
 
-import pytest
-from pyspark.sql import types as T
-
 from metropulse.plans.events import event_population, events_with_air_and_weather
 from metropulse.plans.outlook import event_crowd_forecast_peak
 from metropulse.plans.weather import latest_city_weather
-from metropulse.schemas import TABLE_SCHEMAS
-
-AREAS = T.StructType([T.StructField("area_name", T.StringType()), T.StructField("guname", T.StringType())])
-DAY = dt.date(2025, 5, 10)
-LOADED = dt.datetime(2025, 5, 10, 12)
-
-
-@pytest.fixture()
-def table(spark):
-    """Make rows of a stored table from the columns that matter; all others are null."""
-
-    def make(name, *rows):
-        schema = TABLE_SCHEMAS.get(name, AREAS)
-        return spark.createDataFrame([tuple(row.get(c) for c in schema.fieldNames()) for row in rows], schema)
-
-    return make
-
-
-def event(title, start, end, guname="A", **more):
-    return {"title": title, "guname": guname, "strtdate": f"{start} 00:00:00.0", "end_date": f"{end} 00:00:00.0", "place": "hall", "is_free": "무료", **more}
-
-
-def reading(area, day, hour=10, **more):
-    return {"area_name": area, "conn_time": dt.datetime.fromisoformat(f"{day} {hour:02d}:00"), "area_congest": "보통", "created_date": LOADED, **more}
-
-
-def air(time, grade, guname="A", date=DAY):
-    return {"msr_date": date, "msr_time": time, "msrstename": guname, "grade": grade, "created_date": LOADED}
-
+from tests.rows import DAY, air, event, forecast, observation, reading
 
 def test_event_population_counts_days_after_the_first(table):
     areas = table("area_district", {"area_name": "square", "guname": "A"}, {"area_name": "park", "guname": "B"})
@@ -56,13 +25,6 @@ def test_event_population_counts_days_after_the_first(table):
     assert got == ["fair"] * 3 + ["one day"] * 2 + ["ten years"] * 4 + ["undated"] * 3
 
 
-def observation(category, value, loaded=0, time="10:00:00", nx=60, date=DAY):
-    return {
-        "base_date": date, "base_time": time, "category": category, "nx": nx, "ny": 120, "obsr_value": value,
-        "created_date": LOADED + dt.timedelta(hours=loaded),
-    }
-
-
 def test_latest_city_weather_ranks_each_code_on_its_own(table):
     obs = table(
         "weather_obs", observation("T1H", 20.0, loaded=1), observation("T1H", 25.0, time="11:00:00"),
@@ -85,13 +47,6 @@ def test_weather_joins_only_the_reading_of_its_moment(table):
     assert [(r.title, r.grade, r.latest_date) for r in rows if r.t1h is None] == [("fair", "보통", None)]
 
 
-def forecast(area, issued, target, level, people=10, flag="Y"):
-    return {
-        "area_name": area, "conn_time": issued, "fcst_yn": flag, "fcst_time": target, "fcst_congest_level": level,
-        "min_predict_population": people, "max_predict_population": people, "created_date": LOADED,
-    }
-
-
 def test_forecast_peak_uses_the_latest_issue_even_if_it_forecasts_nothing(table):
     as_of = dt.datetime(2025, 5, 10, 9)
     events = table("cultural_events", event("fair", "2025-05-09", "2025-05-11"))
