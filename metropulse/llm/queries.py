@@ -8,6 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from metropulse.llm.conversation_trie import conversation_trie
 from metropulse.llm.decontamination import find_benchmark_items
 from metropulse.llm.length_histogram import length_histogram
 from metropulse.llm.near_duplicates import near_duplicate_classes
@@ -90,3 +91,22 @@ def personal_data(spark: SparkSession, folder: str) -> DataFrame:
         ],
         F.sha2(places(base), 256).alias("base_sha256"), places(F.col("spans")).alias("spans"),
     )
+
+
+CONVERSATIONS_PER_BASE = 20
+HEAD_LENGTHS = 4
+
+
+def shared_openings(spark: SparkSession, folder: str) -> DataFrame:
+    """The prefix tree of conversations whose first turns come from the first of their twenty.
+
+    How many turns a conversation takes over, none to three, follows from its id.
+    """
+    conversations = read_table(spark, folder, "conversations")
+    conv = F.col("conv_id").cast("long")
+    heads = conversations.select(conv.alias("conv_id")).distinct().select(
+        "conv_id",
+        (conv - F.pmod(conv, F.lit(CONVERSATIONS_PER_BASE))).alias("base_id"),
+        (F.crc32(conv.cast("string")) % HEAD_LENGTHS).alias("head_turns"),
+    )
+    return conversation_trie(conversations, heads)
