@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from metropulse.llm.conversation_trie import conversation_trie
 from metropulse.llm.decontamination import find_benchmark_items
+from metropulse.llm.language_model import score_texts
 from metropulse.llm.length_histogram import length_histogram
 from metropulse.llm.near_duplicates import near_duplicate_classes
 from metropulse.llm.packing import pack
@@ -110,3 +111,9 @@ def shared_openings(spark: SparkSession, folder: str) -> DataFrame:
         (F.crc32(conv.cast("string")) % HEAD_LENGTHS).alias("head_turns"),
     )
     return conversation_trie(conversations, heads)
+
+
+def text_chances(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's chance by a language model learned from nine tenths of the documents."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 10 == 0
+    return score_texts(read_table(spark, folder, "documents"), held_out)
