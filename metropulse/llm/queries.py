@@ -19,6 +19,7 @@ from metropulse.llm.quality_rules import apply_quality_rules
 from metropulse.llm.records import read_records, write_records
 from metropulse.llm.repeated_spans import remove_repeated_spans
 from metropulse.llm.site_classifier import judge_documents
+from metropulse.llm.token_alignment import align_tokens
 from metropulse.llm.tokens import tokenizer_path
 from metropulse.session import new_work_dir
 from metropulse.sources.tables import read_table
@@ -117,3 +118,10 @@ def text_chances(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's chance by a language model learned from nine tenths of the documents."""
     held_out = F.crc32(F.col("doc_id").cast("string")) % 10 == 0
     return score_texts(read_table(spark, folder, "documents"), held_out)
+
+
+def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """How the byte-level and the piece tokenizer match in every document."""
+    return align_tokens(
+        read_table(spark, folder, "documents"), tokenizer_path("byte_bpe_50k.json"), tokenizer_path("piece_bpe_32k.model")
+    )
