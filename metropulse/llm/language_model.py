@@ -30,6 +30,8 @@ GROUPS = 191  # groups of less frequent words, by their last two characters
 FREQUENT = maxent.SYMBOLS - 1 - GROUPS
 HELD_BACK = 0.75  # taken from each counted word of a group and left to its unseen words
 LEARNING_ROUNDS = 2
+# Texts that share a list of words; the longer they are together, the fewer words are listed more than once.
+BLOCK_BYTES = 32 * 1024 * 1024
 MODEL_PARTS = 64
 
 CODED_SCHEMA = "block long, doc_id long, held_out boolean, ids binary, word string, place int, n long"
@@ -54,7 +56,7 @@ def code_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     ``n`` counts the word in the slice's texts to learn from.
     """
     block = TaskContext.get().partitionId() << 32
-    for batch in slices(batches):
+    for batch in slices(batches, slice_bytes=BLOCK_BYTES):
         block += 1
         words, counts = split_words(batch["text"])
         coded = words.dictionary_encode()

@@ -113,11 +113,13 @@ class WordEncoder:
         return flat, ends[word_offsets - word_offsets[0]]
 
 
-def slices(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
-    """Cut record batches so that the texts of each piece stay near ``SLICE_BYTES``."""
+def slices(
+    batches: Iterator[pa.RecordBatch], column: str = "text", slice_bytes: int = SLICE_BYTES
+) -> Iterator[pa.RecordBatch]:
+    """Cut record batches so that the texts of each piece stay near ``slice_bytes``."""
     for batch in batches:
         sizes = pc.fill_null(pc.binary_length(batch[column]), 0).to_numpy(zero_copy_only=False)
-        piece = np.cumsum(sizes) // SLICE_BYTES
+        piece = np.cumsum(sizes) // slice_bytes
         edges = [0, *(np.flatnonzero(np.diff(piece)) + 1).tolist(), batch.num_rows]
         for start, end in zip(edges, edges[1:]):
             if end > start:
