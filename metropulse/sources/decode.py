@@ -9,6 +9,7 @@ object), ``no_records`` (the record array is missing or not an array),
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -60,14 +61,18 @@ def _envelope(path: Sequence[str]) -> T.DataType:
     return t
 
 
+# Follows a body when it is checked; random, so that no body can hold it.
+END_MARK = uuid.uuid4().hex
+
+
 def is_one_json_object(body: Column) -> Column:
     """True when the text is a single JSON object with nothing after it.
 
     JSON functions stop reading after the first value, so the text is also
-    read as the first of two array elements, where anything left over shows.
+    read as the first element of an array, which only then has the end mark second.
     """
-    alone = F.json_array_length(F.concat(F.lit("["), body, F.lit(",0]"))) == 2
-    return F.json_object_keys(body).isNotNull() & F.coalesce(alone, F.lit(False))
+    second = F.get_json_object(F.concat(F.lit("["), body, F.lit(f',"{END_MARK}"]')), "$[1]")
+    return F.json_object_keys(body).isNotNull() & F.coalesce(second == END_MARK, F.lit(False))
 
 
 def record_text(body: Column, path: Sequence[str]) -> Column:

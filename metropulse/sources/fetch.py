@@ -18,6 +18,7 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import time
 import urllib.error
 import urllib.parse
 import urllib.request
@@ -118,6 +119,34 @@ class HttpTransport:
             return UNREACHABLE, ""
 
 
+@dataclass(frozen=True)
+class RetryingTransport:
+    """Asks again, after ``pause`` seconds, for what got no answer or a status other than 200.
+
+    Only the failed request is repeated, at most until it was made ``attempts``
+    times; its last answer counts.
+    """
+
+    transport: Transport
+    attempts: int = 2
+    pause: float = 0.0
+
+    def answer(self, feed: str, key: str) -> tuple[int, int, str]:
+        """How often the request was made, and the status and body of the last answer."""
+        for attempt in range(1, self.attempts + 1):
+            try:
+                status, body = self.transport(feed, key)
+            except OSError:  # the connection broke
+                status, body = UNREACHABLE, ""
+            if status == 200 or attempt == self.attempts:
+                return attempt, status, body
+            time.sleep(self.pause)
+        raise ValueError("attempts must be at least 1")
+
+    def __call__(self, feed: str, key: str) -> tuple[int, str]:
+        return self.answer(feed, key)[1:]
+
+
 def with_response_id(fetched: DataFrame) -> DataFrame:
     """Add a stable 64-bit id from the response's identity and fetch time."""
     rid = F.xxhash64("feed", "request_key", "run_time", "fetched_at", "status", "body")
@@ -150,11 +179,13 @@ def fetch_responses(
     return with_response_id(spread.mapInPandas(fetch, FETCHED_SCHEMA))
 
 
-def http_fetcher(transport: Transport, partitions: int | None = None) -> Fetcher:
-    """A fetcher calling ``transport`` for each planned request."""
+def http_fetcher(
+    transport: Transport, partitions: int | None = None, attempts: int = 2, pause: float = 0.0
+) -> Fetcher:
+    """A fetcher calling ``transport`` for each planned request, and again for those that fail."""
 
     def run(requests: DataFrame, run_time: dt.datetime) -> DataFrame:
-        return fetch_responses(requests, transport, run_time, partitions)
+        return fetch_responses(requests, RetryingTransport(transport, attempts, pause), run_time, partitions)
 
     return run
 

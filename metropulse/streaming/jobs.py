@@ -13,13 +13,13 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from metropulse.plans.loading import LoadedTables, targets
-from metropulse.schemas import TABLE_SCHEMAS
+from metropulse.schemas import POPULATION_SCHEMA, TABLE_SCHEMAS
 from metropulse.session import new_work_dir
 from metropulse.sinks.files import is_folder
 from metropulse.sources.decode import FEEDS
 from metropulse.sources.tables import read_table, table_path
 from metropulse.streaming.feeds import run_landing_stream, start_stream
-from metropulse.streaming.reports import CrowdAlertStream, CurrentCrowdStream, DistrictWeatherStream
+from metropulse.streaming.reports import CrowdAlertStream, CurrentCrowdStream, DistrictWeatherStream, new_readings
 
 
 def read_table_stream(spark: SparkSession, folder: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -102,3 +102,16 @@ def stream_current_crowd(spark: SparkSession, folder: str) -> DataFrame:
 def stream_crowd_alerts(spark: SparkSession, folder: str) -> DataFrame:
     """Alerts raised when an area becomes crowded and closed when the crowd clears."""
     return _report_job(spark, folder, "population", lambda root: CrowdAlertStream(spark, root))
+
+
+def append_new_readings(source: DataFrame, output: str, progress: str, hours: int = 96) -> None:
+    """Append each new reading of a stream to the table ``output`` until caught up; a rerun resumes."""
+    writer = new_readings(source, hours).writeStream.format("parquet").option("checkpointLocation", progress)
+    writer.trigger(availableNow=True).start(output).awaitTermination()
+
+
+def stream_new_readings(spark: SparkSession, folder: str, hours: int = 96) -> DataFrame:
+    """Every crowd reading once, as it first arrives, with bounded memory."""
+    root = new_work_dir(spark, "stream-new_readings")
+    append_new_readings(read_table_stream(spark, folder, "population"), f"{root}/readings", f"{root}/_progress", hours)
+    return spark.read.schema(POPULATION_SCHEMA).parquet(f"{root}/readings")

@@ -21,6 +21,22 @@ DISTRICT_WEATHER_SCHEMA = T.StructType([
 ])
 
 
+def new_readings(readings: DataFrame, hours: int = 96) -> DataFrame:
+    """A stream of crowd readings, each passed on when it first arrives.
+
+    For consumers that cannot take rows back. Copies loaded within ``hours`` of the one passed
+    on are dropped. After that the reading is forgotten, which bounds the stream's state; a copy
+    loaded later still is passed on again. A changed value makes another reading.
+    """
+    values = [name for name in POPULATION_SCHEMA.fieldNames() if name != "created_date"]
+    return (
+        readings.withColumn("loaded", F.col("created_date").cast("timestamp"))
+        .withWatermark("loaded", f"{hours} hours")
+        .dropDuplicatesWithinWatermark(values)
+        .select(*POPULATION_SCHEMA.fieldNames())
+    )
+
+
 class DistrictWeatherStream:
     """The wide hourly district weather report, updated by each micro-batch of observations.
 

@@ -16,6 +16,7 @@ from metropulse.plans.live_board import event_live_board
 from metropulse.plans.loading import LoadedTables, targets
 from metropulse.schemas import EVENT_FIELDS, LANDING_SCHEMA, POPULATION_SCHEMA, TABLE_SCHEMAS
 from metropulse.sinks.catalog import profile_table, rebuild_tables
+from metropulse.streaming.jobs import append_new_readings
 from metropulse.streaming.reports import CrowdAlertStream
 from tests.rows import air, event, forecast, observation, reading
 
@@ -77,6 +78,35 @@ def test_alerts_do_not_depend_on_order_split_or_replay(spark, seed):
         assert sorted(map(tuple, stream.read().collect()), key=str) == sorted(expected_alerts(done), key=str)
 
 
+def test_new_readings_are_passed_on_once_and_then_forgotten(spark):
+    source, output, progress = (tempfile.mkdtemp(prefix=f"new-{name}-") for name in ("source", "output", "progress"))
+    rng, copies = random.Random(8), []
+    for day in range(12):
+        loaded = START + dt.timedelta(days=day)
+        fresh = [(START - dt.timedelta(hours=day), f"area {n}", None, "보통", "", None, n, None, 1.0, "N") for n in range(20)]
+        again = [copy[:-1] for copy in rng.sample(copies, min(len(copies), 15))]
+        rows = [row + (loaded + dt.timedelta(minutes=n),) for n, row in enumerate(fresh + again + fresh[:2])]
+        copies += rows
+        spark.createDataFrame(rows, POPULATION_SCHEMA).coalesce(1).write.mode("append").parquet(source)
+        stream = spark.readStream.schema(POPULATION_SCHEMA).parquet(source)
+        append_new_readings(stream, output, progress, hours=48)  # every day resumes from the saved progress
+    passed = collections.defaultdict(list)
+    for row in spark.read.schema(POPULATION_SCHEMA).parquet(output).collect():
+        passed[tuple(row)[:-1]].append(row.created_date)
+        assert tuple(row) in copies
+    loads = collections.defaultdict(list)
+    for copy in copies:
+        loads[copy[:-1]].append(copy[-1])
+    assert passed.keys() == loads.keys()
+    limit = dt.timedelta(hours=48)
+    for reading_, times in passed.items():
+        times.sort()
+        assert all(later - earlier > limit for earlier, later in zip(times, times[1:]))
+        if max(loads[reading_]) - min(loads[reading_]) <= limit:
+            assert len(times) == 1
+    assert any(len(times) > 1 for times in passed.values())  # so readings are forgotten
+
+
 def test_live_board_ignores_what_came_later(table):
     now = dt.datetime(2025, 5, 10, 14)
     later = {"created_date": now + dt.timedelta(hours=1)}

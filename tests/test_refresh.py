@@ -91,6 +91,33 @@ def test_backfill_in_two_windows_equals_one(spark, sf0001):
         assert a == b, name
 
 
+def test_late_pages_and_repeated_or_older_runs_leave_the_same_tables(spark):
+    """Made-up air runs of two pages each; the second page of a run lands after the first was loaded."""
+
+    def page(hour, key, status=200):
+        run = dt.datetime(2025, 5, 15, hour, 20)
+        rows = [{"MSRDATE": f"20250515{hour:02d}00", "MSRADMCODE": f"{key}-{i}", "MSRSTENAME": f"{key}-{i}"} for i in range(2)]
+        body = json.dumps({"ListAirQualityByDistrictService": {"row": rows}})
+        return (hour * 10 + len(key), "air", key, run, run, status, body)
+
+    pages = [page(h, key) for h in (1, 2, 3) for key in ("1/25", "26/50")]
+    bad = page(2, "51/75!", 500)
+    stations = spark.createDataFrame([], "stn_id int, guname string")
+
+    def load(*parts):
+        root = f"{_folder()}/tables"
+        for part in parts:
+            backfill_from_landing(spark, root, spark.createDataFrame(list(part), LANDING_SCHEMA), stations)
+        return {name: bag(read_loaded(spark, root, name).collect()) for name in ("air_history", "air_daily", "quarantine")}
+
+    whole = load(pages)
+    assert sum(whole["air_history"].values()) == 12
+    assert load(pages[4:], pages[:1], pages[1:4], pages[:2]) == whole
+    # A late bad response takes back the run it belongs to, and only that.
+    assert load(pages, [bad]) == load([bad], pages) == load([*pages, bad])
+    assert sum(load(pages, [bad])["air_history"].values()) == 8
+
+
 def test_backfill_equals_the_single_table_loads(spark, sf0001):
     root = f"{_folder()}/tables"
     backfill_from_landing(

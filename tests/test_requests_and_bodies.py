@@ -8,7 +8,7 @@ import pytest
 from metropulse.functions.values import is_decimal_text, is_integer_text
 from metropulse.plans.ingest import ingest_air_history, ingest_cultural_events, quarantine_bad_responses
 from metropulse.schemas import LANDING_SCHEMA
-from metropulse.sources.fetch import HttpTransport, fetch_responses
+from metropulse.sources.fetch import UNREACHABLE, HttpTransport, RetryingTransport, fetch_responses
 
 RUN = dt.datetime(2025, 5, 15, 2)
 TOTALS = {"air": 60, "events": 2500}
@@ -74,6 +74,23 @@ def test_empty_first_page_is_landed_and_rejected(spark):
     assert [r.reason for r in quarantine_bad_responses(landed).collect()] == ["no_records"]
 
 
+def test_only_failed_requests_are_made_again():
+    calls = []
+
+    def service(feed, key):
+        calls.append(key)
+        if key == "broken once" and calls.count(key) == 1 or key == "always broken":
+            raise ConnectionResetError
+        return (500, "busy") if key == "busy" else (200, key)
+
+    ask = RetryingTransport(service)
+    assert ask("air", "fine") == (200, "fine")
+    assert ask.answer("air", "broken once") == (2, 200, "broken once")
+    assert ask.answer("air", "always broken") == (2, UNREACHABLE, "")
+    assert ask.answer("air", "busy") == (2, 500, "busy")
+    assert sorted(calls) == ["always broken"] * 2 + ["broken once"] * 2 + ["busy"] * 2 + ["fine"]
+
+
 def test_weather_key_fills_its_parameters():
     template = "http://weather.example/obs?base_date={date}&base_time={time}&nx={nx}&ny={ny}"
     transport = HttpTransport({"weather": template, "population": "http://crowd.example/{key}"})
@@ -85,11 +102,11 @@ def test_weather_key_fills_its_parameters():
 
 def test_text_after_the_object_is_not_json(spark):
     good = json.dumps({PATHS["air"]: {"row": [{"MSRDATE": "202505150100"}]}})
-    bodies = [good, good + " \n", good + "<html>busy</html>", good + good, good + "," + good, "[1]", None]
+    bodies = [good, good + " \n", good + "<html>busy</html>", good + good, good + "," + good, "[1]", None, good + ",0]", good + ',"x"]']
     rows = [(i, "air", "1/25", RUN, RUN, 200, body) for i, body in enumerate(bodies)]
     landed = spark.createDataFrame(rows, LANDING_SCHEMA)
     got = {r.response_id: r.reason for r in quarantine_bad_responses(landed).collect()}
-    assert got == {i: "not_json" for i in range(2, 7)}
+    assert got == {i: "not_json" for i in range(2, 9)}
 
 
 def test_final_newline_is_no_number(spark):
