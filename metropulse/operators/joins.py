@@ -15,10 +15,10 @@ _FIXED_WIDTH = 8
 
 
 def _value_bytes(df: DataFrame):
-    """Bytes of one row's values: UTF-8 length of text, eight for the rest."""
+    """Bytes of one row's values: the length of text and binary data, eight for the rest."""
     sizes = []
     for f in df.schema.fields:
-        if isinstance(f.dataType, T.StringType):
+        if isinstance(f.dataType, (T.StringType, T.BinaryType)):
             sizes.append(F.coalesce(F.octet_length(f.name), F.lit(0)))
         elif isinstance(f.dataType, (T.ArrayType, T.MapType, T.StructType)):
             sizes.append(F.coalesce(F.octet_length(F.to_json(f.name)), F.lit(0)))

@@ -226,16 +226,16 @@ def warnings_during_events(events: DataFrame, warnings: DataFrame) -> DataFrame:
         .withColumn("issued", parse_wall_clock("tmfc", COMPACT_MINUTE))
         .where(F.col("issued").isNotNull())
     )
-    e = broadcast_if_small(ev).alias("e")
-    w = wn.alias("w")
-    pairs = w.join(
-        e,
-        (F.col("w.guname") == F.col("e.guname"))
-        & (F.col("e.start") <= F.col("w.issued"))
-        & (F.col("w.issued") < F.timestamp_add("DAY", F.lit(1), F.col("e.end"))),
-    )
-    return pairs.select(
-        "e.title", "e.guname", "e.strtdate", "e.end_date", "w.stnid", "w.warning_title", "w.tmfc"
+    # A bulletin only meets the events of its own day, so no district's bulletins and events all meet in one task.
+    wn = wn.withColumn("day", F.to_date("issued"))
+    first, last = wn.agg(F.min("day"), F.max("day")).first()
+    next_day = F.timestamp_add("DAY", F.lit(1), F.col("end"))
+    begins = F.greatest(F.to_date("start"), F.lit(first).cast("date"))
+    ends = F.least(F.to_date(next_day), F.lit(last).cast("date"))
+    ev_days = ev.where(begins <= ends).withColumn("day", F.explode(F.sequence(begins, ends)))
+    pairs = wn.join(broadcast_if_small(ev_days), ["guname", "day"])
+    return pairs.where((F.col("start") <= F.col("issued")) & (F.col("issued") < next_day)).select(
+        "title", "guname", "strtdate", "end_date", "stnid", "warning_title", "tmfc"
     ).distinct()
 
 
