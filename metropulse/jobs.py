@@ -8,7 +8,9 @@ that keep tables current write them under the session's shared folder
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -360,7 +362,10 @@ def _loaded_from_landing(spark: SparkSession, folder: str, names: list[str]) ->
         "air_daily": ingest_air_daily,
         "weather_obs": ingest_weather_obs,
     }
-    return {n: loaders[n](spark, folder) for n in names}
+    # The loads share no table, so they run side by side.
+    load = inheritable_thread_target(spark)(lambda name: loaders[name](spark, folder))
+    with ThreadPoolExecutor(len(names)) as pool:
+        return dict(zip(names, pool.map(load, names)))
 
 
 def event_outlook_from_landing(spark: SparkSession, folder: str) -> DataFrame:

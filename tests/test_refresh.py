@@ -158,3 +158,15 @@ def test_http_transport_quotes_keys_as_paths():
                        "weather": "https://weather.example/obs/{key}"})
     assert t.url("population", "광장 1") == "https://city.example/api/json/citydata/1/5/%EA%B4%91%EC%9E%A5%201"
     assert t.url("weather", "20250516/0830/60/127") == "https://weather.example/obs/20250516/0830/60/127"
+
+
+def test_reports_from_landing_equal_reports_over_loaded_tables(spark, sf001):
+    from metropulse.plans import ingest, outlook
+
+    raw = read_table(spark, sf001, "feed_responses")
+    areas, grid = read_table(spark, sf001, "area_district"), read_table(spark, sf001, "district_grid")
+    crowd, events = ingest.ingest_population(raw), ingest.ingest_cultural_events(raw)
+    want = outlook.event_outlook(crowd, areas, events, ingest.ingest_population_forecast(raw), ingest.ingest_air_daily(raw))
+    assert bag(jobs.event_outlook_from_landing(spark, sf001).collect()) == bag(want.collect())
+    want = outlook.area_overview(crowd, areas, grid, events, ingest.ingest_weather_obs(raw))
+    assert bag(jobs.area_overview_from_landing(spark, sf001).collect()) == bag(want.collect())
