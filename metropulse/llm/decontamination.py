@@ -6,15 +6,23 @@ in few places of their copies. Samples of those places serve as hash keys: a
 document window and a window of an item that share any key become a candidate,
 and the edit distance between the whole item and the text around it decides.
 
-Windows are sized by the shortest item and start at every few words of a
-document, and at every word of an item, so each copy is met by several.
+Items are indexed by length, in classes. In each, windows start at every word of
+an item and at every few words of a document, so each copy is met by several. How
+many keys a window needs, and how far apart windows may start, follows from the
+wanted recall: it is tried on randomly edited copies of the items. A window grows
+with its item only up to a point, as edits add up in it and a long one would match
+nothing.
+
+Items too short for windows are looked up as they are, on whole words.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import re
+from collections.abc import Callable, Iterator
 from functools import reduce
 
+import ahocorasick
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -25,8 +33,12 @@ from metropulse.llm.tokens import slices
 from metropulse.operators.joins import broadcast_if_small
 
 MAX_EDITS = 0.1  # edits per character of the item
-SHORTEST_ITEM = 40  # characters; shorter items are ordinary phrases
-WALKS, SAMPLES, PLACES = 2, 6, 14  # keys per window: WALKS * SAMPLES, each of PLACES characters
+RECALL = 0.95  # share of copies with that many edits to be found in each class of items
+SHORTEST_WINDOW, LONGEST_WINDOW = 40, 64  # steps of a walk, which takes half as many characters on average
+SAMPLES, PLACES = 6, 14  # keys per walk, and characters per key
+MOST_WALKS = 16
+FEWEST_WORDS, FEWEST_BYTES = 3, 20  # an item below both is an ordinary phrase and never searched for
+TRIALS = 400  # edited copies that a class is tried on
 BLOCK_BYTES = 8 * 1024 * 1024  # benchmark text searched for in one pass over the documents
 
 MATCH_TYPE = "array<struct<item_id: long, start: int, end: int, edits: int>>"
@@ -62,55 +74,92 @@ def best_match(item: str, text: str) -> tuple[int, int]:
     return best
 
 
-class BenchmarkIndex:
-    """The keys of all item windows, and the search for them in documents."""
+def _same_word(pair: str) -> bool:
+    """Whether two neighbouring characters belong to one word; scripts from U+2E80 on put no spaces between words."""
+    return len(pair) == 2 and pair.isalnum() and max(pair) < "\u2e80"
 
-    def __init__(self, items: list[tuple[int, str]]):
-        self.items = [(i, plain_bytes(text)) for i, text in items if text and len(text.strip()) >= SHORTEST_ITEM]
-        if not self.items:
-            return
-        shortest = min(len(text) for _, text in self.items)
-        self.steps = min(shortest, 128)  # a walk takes half as many characters on average
-        # In the part of the shortest item where a window fits, one document window must start.
-        self.stride = max((shortest - self.steps * 5 // 8) // 12, 1)
-        random = np.random.default_rng(11)
-        self.moves = random.integers(0, 2, (WALKS, self.steps, 256)).astype(np.uint8)
-        self.places = np.array([
-            [random.choice(self.steps, min(PLACES, self.steps), replace=False) for _ in range(SAMPLES)]
-            for _ in range(WALKS)
-        ])
-        data, begins = self._joined([text for _, text in self.items])
-        starts, owner = self._word_starts(data, begins, 1)
-        room = begins[owner] + np.array([len(text) for _, text in self.items])[owner] - starts
-        fits = room >= min(self.steps * 5 // 8, shortest)
+
+def edited(text: bytes, random: np.random.Generator) -> bytes:
+    """``text`` with as many random edits as are allowed: characters left out, replaced or added."""
+    data, result = bytearray(text), bytearray()
+    chosen = set(random.choice(len(data), int(MAX_EDITS * len(data)), replace=False).tolist())
+    for place, char in enumerate(data):
+        kind = random.integers(3) if place in chosen else -1
+        if kind != 0:
+            result.append(char if kind != 1 else data[random.integers(len(data))])
+        if kind == 2:
+            result.append(data[random.integers(len(data))])
+    return bytes(result)
+
+
+def joined(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """All texts in one array, each followed by room for a walk to run on, and where each begins."""
+    lengths = np.array([len(text) for text in texts], np.int64) + LONGEST_WINDOW
+    return np.frombuffer(bytes(LONGEST_WINDOW).join([*texts, b""]), np.uint8), np.cumsum(lengths) - lengths
+
+
+def word_starts(data: np.ndarray, begins: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Every word start, the text it is in, and its number in that text."""
+    blank = (data == 32) | (data == 0)
+    starts = np.flatnonzero(~blank & np.append(True, blank[:-1]))
+    owner = np.searchsorted(begins, starts, side="right") - 1
+    return starts, owner, np.arange(len(starts)) - np.searchsorted(starts, begins)[owner]
+
+
+class WindowIndex:
+    """The keys of all windows of items of similar length."""
+
+    def __init__(self, items: list[int], texts: list[bytes]):
+        shortest = min(map(len, texts))
+        self.steps = min(shortest, LONGEST_WINDOW)
+        self.data, self.begins = joined(texts)
+        starts, owner, _ = word_starts(self.data, self.begins)
+        fits = self.begins[owner] + np.array([len(text) for text in texts])[owner] - starts >= self.steps * 5 // 8
         starts, owner = starts[fits], owner[fits]
-        keys = self._keys(data, starts)
-        order = np.argsort(keys.ravel(), kind="stable")
-        self.keys = keys.ravel()[order]
-        self.owner = np.tile(owner, len(keys))[order]
-        self.offset = np.tile(starts - begins[owner], len(keys))[order]
-        self.seen = np.zeros(1 << 22, bool)
-        self.seen[self.keys & np.uint64(len(self.seen) - 1)] = True
-
-    def _joined(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        """All texts in one array, each followed by room for a walk to run on."""
-        lengths = np.array([len(text) for text in texts], np.int64) + self.steps
-        gap = bytes(self.steps)
-        return np.frombuffer(gap.join([*texts, b""]), np.uint8), np.cumsum(lengths) - lengths
-
-    def _word_starts(self, data: np.ndarray, begins: np.ndarray, stride: int) -> tuple[np.ndarray, np.ndarray]:
-        """Every ``stride``-th word start of each text, and the text it is in."""
-        blank = (data == 32) | (data == 0)
-        starts = np.flatnonzero(~blank & np.append(True, blank[:-1]))
-        owner = np.searchsorted(begins, starts, side="right") - 1
-        first = np.searchsorted(starts, begins)
-        chosen = (np.arange(len(starts)) - first[owner]) % stride == 0
-        return starts[chosen], owner[chosen]
+        random = np.random.default_rng(11)
+        hardest = sorted(range(len(texts)), key=lambda i: len(texts[i]))[:TRIALS]
+        tried = [hardest[i % len(hardest)] for i in range(TRIALS)]
+        copies = [edited(texts[i], random) for i in tried]
+        walks, self.stride = 1, 0
+        while not self.stride and walks < MOST_WALKS:
+            walks *= 2
+            self.moves = random.integers(0, 2, (walks, self.steps, 256)).astype(np.uint8)
+            self.places = np.array([
+                [random.choice(self.steps, min(PLACES, self.steps), replace=False) for _ in range(SAMPLES)]
+                for _ in range(walks)
+            ])
+            keys = self._keys(self.data, starts)
+            order = np.argsort(keys.ravel(), kind="stable")
+            self.keys = keys.ravel()[order]
+            self.owner = np.tile(owner, len(keys))[order]
+            self.offset = np.tile(starts - self.begins[owner], len(keys))[order]
+            self.seen = np.zeros(1 << 22, bool)
+            self.seen[self.keys & np.uint64(len(self.seen) - 1)] = True
+            self.stride = self._widest_stride(copies, np.array(tried))
+        self.stride = max(self.stride, 1)
+        self.items = np.array(items)
+        del self.data, self.begins
+
+    def _widest_stride(self, copies: list[bytes], tried: np.ndarray) -> int:
+        """How many words apart document windows may start for the wanted recall; 0 if no stride gives it."""
+        data, begins = joined(copies)
+        starts, owner, number = word_starts(data, begins)
+        met = np.zeros(len(starts), bool)
+        for windows, entries in self.matches(data, starts):
+            met[windows[self.owner[entries] == tried[owner[windows]]]] = True
+        stride = 0
+        while stride < 64:
+            # A copy may begin at any of the stride's words, each equally likely.
+            found = np.unique(owner[met] * 64 + number[met] % (stride + 1))
+            if len(found) < RECALL * len(copies) * (stride + 1):
+                break
+            stride += 1
+        return stride
 
     def _keys(self, data: np.ndarray, starts: np.ndarray) -> np.ndarray:
         """One row of keys per walk and sample, one column per window."""
-        keys = np.zeros((WALKS * SAMPLES, len(starts)), np.uint64)
-        for walk in range(WALKS):
+        keys = np.zeros((len(self.moves) * SAMPLES, len(starts)), np.uint64)
+        for walk in range(len(self.moves)):
             at = starts.copy()
             for step in range(self.steps):
                 char = data[at]
@@ -124,26 +173,67 @@ class BenchmarkIndex:
         keys ^= keys >> np.uint64(32)
         return keys + np.arange(len(keys), dtype=np.uint64)[:, None]
 
+    def matches(self, data: np.ndarray, starts: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Windows (their place in ``starts``) and the index entries that share a key with them."""
+        for row in self._keys(data, starts):
+            maybe = np.flatnonzero(self.seen[row & np.uint64(len(self.seen) - 1)])
+            low, high = (np.searchsorted(self.keys, row[maybe], side) for side in ("left", "right"))
+            n = high - low
+            yield np.repeat(maybe, n), np.arange(n.sum()) + np.repeat(low - np.cumsum(n) + n, n)
+
+
+class BenchmarkIndex:
+    """All items, and the search for them in documents."""
+
+    def __init__(self, items: list[tuple[int, str]]):
+        self.items = [(i, plain_bytes(text).strip()) for i, text in items if text]
+        classes: dict[int, list[int]] = {}
+        self.phrases = ahocorasick.Automaton()
+        for number, (_, text) in enumerate(self.items):
+            if len(text) >= SHORTEST_WINDOW:
+                # From 40, 80, 160 and 320 bytes on; longer items have windows enough.
+                classes.setdefault(min((len(text) // SHORTEST_WINDOW).bit_length(), 4), []).append(number)
+            elif len(text.split()) >= FEWEST_WORDS or len(text) >= FEWEST_BYTES:
+                phrase = " ".join(text.decode().split())
+                self.phrases.add_word(phrase, (len(phrase), [*self.phrases.get(phrase, (0, []))[1], number]))
+        if len(self.phrases):
+            self.phrases.make_automaton()
+        self.classes = [WindowIndex(members, [self.items[i][1] for i in members]) for members in classes.values()]
+
     def search(self, texts: list[str | None]) -> list[list[dict]]:
         """For each text the items found in it: ``item_id``, ``start``, ``end`` (characters) and ``edits``."""
         found: list[list[dict]] = [[] for _ in texts]
-        if not self.items or not texts:
-            return found
         plain = [plain_bytes(text or "") for text in texts]
-        data, begins = self._joined(plain)
-        starts, owner = self._word_starts(data, begins, self.stride)
-        candidates = set()
-        for row in self._keys(data, starts):
-            maybe = np.flatnonzero(self.seen[row & np.uint64(len(self.seen) - 1)])
-            low, high = (np.searchsorted(self.keys, row[maybe], side) for side in ("left", "right"))
-            for window, a, b in zip(maybe[high > low], low[high > low], high[high > low]):
-                text = owner[window]
-                for entry in range(a, b):
-                    candidates.add((text, self.owner[entry], starts[window] - begins[text] - self.offset[entry]))
-        for text, item, begin in sorted(candidates):
-            self._verify(found[text], plain[text], item, int(begin))
+        if self.classes and texts:
+            data, begins = joined(plain)
+            starts, owner, number = word_starts(data, begins)
+        for index in self.classes:
+            chosen = number % index.stride == 0
+            some, text_of = starts[chosen], owner[chosen]
+            candidates = set()
+            for windows, entries in index.matches(data, some):
+                text = text_of[windows]
+                begin = some[windows] - begins[text] - index.offset[entries]
+                candidates.update(zip(text.tolist(), index.items[index.owner[entries]].tolist(), begin.tolist()))
+            for text, item, begin in sorted(candidates):
+                self._verify(found[text], plain[text], item, begin)
+        if len(self.phrases):
+            for matches, text in zip(found, plain):
+                matches.extend(self._phrases_in(text.decode()))
         return found
 
+    def _phrases_in(self, text: str) -> Iterator[dict]:
+        """The short items that stand in ``text`` on whole words, whatever white space is between them."""
+        spaced, places = " ".join(text.split()), None
+        for last, (length, items) in self.phrases.iter(spaced):
+            first = last + 1 - length
+            if _same_word(spaced[first - 1:first + 1] if first else "") or _same_word(spaced[last:last + 2]):
+                continue
+            if places is None:  # where each character of ``spaced`` stands in ``text``
+                places = [at for word in re.finditer(r"\S+", text) for at in range(word.start(), word.end() + 1)]
+            for item in items:
+                yield {"item_id": self.items[item][0], "start": places[first], "end": places[last] + 1, "edits": 0}
+
     def _verify(self, found: list[dict], text: bytes, item: int, begin: int) -> None:
         item_id, wanted = self.items[item]
         allowed = int(MAX_EDITS * len(wanted))
@@ -200,9 +290,11 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     Offsets count characters of the document. An item counts as found if at
     most one edit per ten of its characters turns it into that part of the
-    text; letter case (ASCII) and the kind of white space do not matter.
-    Null, empty and very short texts or items match nothing; repeated rows
-    are each searched.
+    text; letter case (ASCII) and the kind of white space do not matter. Of copies
+    with that many random edits, at least ``RECALL`` are expected to be found; copies
+    with fewer edits are missed more rarely. Items under ``SHORTEST_WINDOW`` bytes
+    are found word for word. Null and empty texts or items match nothing, nor do
+    items of one or two short words; repeated rows are each searched.
     """
     return _found_by_block(benchmark, lambda search: (
         docs.select(F.col("doc_id").cast("long"), search("text").alias("matches"))

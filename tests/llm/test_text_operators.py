@@ -345,6 +345,33 @@ def test_benchmark_items_are_found_with_edits(spark, empty):
     assert find_benchmark_items(empty, benchmark).count() == 0
 
 
+@pytest.mark.parametrize("words", [(5, 6), (22, 40), (5, 40)])
+def test_most_copies_with_the_most_edits_are_found(words):
+    """One character in ten is left out, replaced or doubled, in short items, in long ones, and in a mixture."""
+    rng = random.Random(13)
+    items = [(i, sentences(rng, rng.randint(*words))) for i in range(60)]
+    index, found = BenchmarkIndex(items), 0
+    for item_id, text in items * 5:
+        changed = list(text)
+        for place in rng.sample(range(len(text)), len(text) // 10):
+            changed[place] = rng.choice(["", "q", 2 * text[place]])
+        hits = index.search([f"{sentences(rng, rng.randint(9, 30))} {''.join(changed)} {sentences(rng, 20)}"])[0]
+        found += item_id in {h["item_id"] for h in hits}
+    assert found >= 0.9 * 300
+
+
+def test_short_items_are_found_on_whole_words(spark):
+    items = [(1, "Who wrote the Iliad?"), (2, "a cat sat"), (3, "yes"), (4, "who wrote the iliad?"), (5, "\u8c01\u5199\u4e86\u4f0a\u5229\u4e9a\u7279")]
+    rows = [(1, '\u00c9 \u201cWHO wrote\r\n the Iliad?\u201d yes'), (2, "a cat sated; a cat sat."), (3, "yes, a cat"), (4, f"\u95ee{items[4][1]}\u5462"), (5, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = find_benchmark_items(docs, spark.createDataFrame(items, "item_id long, text string")).collect()
+    texts = dict(rows)
+    assert {(r.doc_id, r.item_id, texts[r.doc_id][r.start:r.end]) for r in found} == {
+        (1, 1, "WHO wrote\r\n the Iliad?"), (1, 4, "WHO wrote\r\n the Iliad?"), (2, 2, "a cat sat"), (4, 5, items[4][1]),
+    }
+    assert len(found) == 4
+
+
 def test_one_block_of_a_large_benchmark_is_held_at_a_time(spark, monkeypatch):
     rng = random.Random(21)
     items = [(i, sentences(rng, 12)) for i in range(12)]
