@@ -6,12 +6,12 @@ in few places of their copies. Samples of those places serve as hash keys: a
 document window and a window of an item that share any key become a candidate,
 and the edit distance between the whole item and the text around it decides.
 
-Items are indexed by length, in classes. In each, windows start at every word of
-an item and at every few words of a document, so each copy is met by several. How
-many keys a window needs, and how far apart windows may start, follows from the
-wanted recall: it is tried on randomly edited copies of the items. A window grows
-with its item only up to a point, as edits add up in it and a long one would match
-nothing.
+Windows are sized by the items, short and long ones apart. They start at every
+word of an item and at every few words of a document, so each copy is met by
+several. How many keys a window needs, and how far apart windows may start,
+follows from the wanted recall: it is tried on randomly edited copies of the
+shortest items. A window grows with its item only up to a point, as edits add up
+in it and a long one would match nothing.
 
 Items too short for windows are looked up as they are, on whole words.
 """
@@ -33,12 +33,12 @@ from metropulse.llm.tokens import slices
 from metropulse.operators.joins import broadcast_if_small
 
 MAX_EDITS = 0.1  # edits per character of the item
-RECALL = 0.95  # share of copies with that many edits to be found in each class of items
+RECALL = 0.95  # share of copies with that many edits to be found
 SHORTEST_WINDOW, LONGEST_WINDOW = 40, 64  # steps of a walk, which takes half as many characters on average
 SAMPLES, PLACES = 6, 14  # keys per walk, and characters per key
 MOST_WALKS = 16
 FEWEST_WORDS, FEWEST_BYTES = 3, 20  # an item below both is an ordinary phrase and never searched for
-TRIALS = 400  # edited copies that a class is tried on
+TRIALS = 400  # edited copies that an index is tried on
 BLOCK_BYTES = 8 * 1024 * 1024  # benchmark text searched for in one pass over the documents
 
 MATCH_TYPE = "array<struct<item_id: long, start: int, end: int, edits: int>>"
@@ -107,7 +107,7 @@ def word_starts(data: np.ndarray, begins: np.ndarray) -> tuple[np.ndarray, np.nd
 
 
 class WindowIndex:
-    """The keys of all windows of items of similar length."""
+    """The keys of all windows of some items, as long as the shortest of them allows."""
 
     def __init__(self, items: list[int], texts: list[bytes]):
         shortest = min(map(len, texts))
@@ -117,13 +117,15 @@ class WindowIndex:
         fits = self.begins[owner] + np.array([len(text) for text in texts])[owner] - starts >= self.steps * 5 // 8
         starts, owner = starts[fits], owner[fits]
         random = np.random.default_rng(11)
-        hardest = sorted(range(len(texts)), key=lambda i: len(texts[i]))[:TRIALS]
+        hardest = sorted(range(len(texts)), key=lambda i: len(texts[i]))[:TRIALS // 8]
         tried = [hardest[i % len(hardest)] for i in range(TRIALS)]
         copies = [edited(texts[i], random) for i in tried]
+        # A key is the sum of a random number for each sampled character and its place.
+        self.values = random.integers(0, 1 << 64, (self.steps, 256), np.uint64)
         walks, self.stride = 1, 0
         while not self.stride and walks < MOST_WALKS:
             walks *= 2
-            self.moves = random.integers(0, 2, (walks, self.steps, 256)).astype(np.uint8)
+            self.moves = random.integers(0, 2, (walks, self.steps, 256))
             self.places = np.array([
                 [random.choice(self.steps, min(PLACES, self.steps), replace=False) for _ in range(SAMPLES)]
                 for _ in range(walks)
@@ -163,14 +165,12 @@ class WindowIndex:
             at = starts.copy()
             for step in range(self.steps):
                 char = data[at]
-                for sample in np.flatnonzero((self.places[walk] == step).any(axis=1)):
-                    row = keys[walk * SAMPLES + sample]
-                    row *= np.uint64(0x9E3779B97F4A7C15)
-                    row += char
-                    row ^= row >> np.uint64(29)
+                samples = np.flatnonzero((self.places[walk] == step).any(axis=1))
+                if len(samples):
+                    value = self.values[step][char]
+                    for sample in samples:
+                        keys[walk * SAMPLES + sample] += value
                 at += self.moves[walk, step][char]
-        keys *= np.uint64(0xD6E8FEB86659FD93)
-        keys ^= keys >> np.uint64(32)
         return keys + np.arange(len(keys), dtype=np.uint64)[:, None]
 
     def matches(self, data: np.ndarray, starts: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -187,12 +187,11 @@ class BenchmarkIndex:
 
     def __init__(self, items: list[tuple[int, str]]):
         self.items = [(i, plain_bytes(text).strip()) for i, text in items if text]
-        classes: dict[int, list[int]] = {}
+        classes: dict[bool, list[int]] = {}
         self.phrases = ahocorasick.Automaton()
         for number, (_, text) in enumerate(self.items):
             if len(text) >= SHORTEST_WINDOW:
-                # From 40, 80, 160 and 320 bytes on; longer items have windows enough.
-                classes.setdefault(min((len(text) // SHORTEST_WINDOW).bit_length(), 4), []).append(number)
+                classes.setdefault(len(text) < LONGEST_WINDOW, []).append(number)
             elif len(text.split()) >= FEWEST_WORDS or len(text) >= FEWEST_BYTES:
                 phrase = " ".join(text.decode().split())
                 self.phrases.add_word(phrase, (len(phrase), [*self.phrases.get(phrase, (0, []))[1], number]))
@@ -264,7 +263,8 @@ def _search(index: BenchmarkIndex):
         fields = [("item_id", pa.int64()), ("start", pa.int32()), ("end", pa.int32()), ("edits", pa.int32())]
         return pa.array(rows, pa.list_(pa.struct(fields)))
 
-    return search
+    # So marked, a filter on the matches is not moved below the search, which would then run twice.
+    return search.asNondeterministic()
 
 
 def _found_by_block(benchmark: DataFrame, find: Callable[[Callable[[str], Column]], DataFrame]) -> DataFrame:
