@@ -22,10 +22,17 @@ from pyspark.sql import functions as F
 PATTERNS = {
     "email": r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
     "ip": r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++",
-    "card": r"[0-9](?:[\x20-]?[0-9])++",
+    "card": r"[0-9](?:[\x20-]?[0-9]){12,}+",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
     "secret": r"(?<![A-Za-z0-9_+/=-])(?=[A-Za-z_+/=-]*+[0-9])[A-Za-z0-9_+/=-]{12,}+",
+    # Short values are clear only by their form, or by the word and the colon in front.
+    "named": (
+        r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])"
+        r"|(?<=[:=\x20])(?<=(?i:password|passwd|passcode|pwd|pin|secret|ssn)\x20?[:=]\x20?)"
+        r"(?=[^\s0-9]{0,10}[0-9])[^\s,;:=\"'<>]{4,11}+(?![A-Za-z0-9_+/=-])"
+    ),
 }
+BLOCK = 256  # matches whose offsets are summed together
 BASE_KINDS = ("email", "ip", "card", "phone")
 BYTE = r"0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
 
@@ -54,17 +61,34 @@ FEATURES: dict[str, Callable[[Column], Column]] = {
 }
 
 
+def _running_totals(steps: Column, size: Column) -> Column:
+    """The sum of each element of ``steps`` and all before it.
+
+    Summed in blocks, since each step copies the totals before it.
+    """
+    def totals(values: Column, start: Column, amount: Callable[[Column], Column]) -> Column:
+        return F.aggregate(
+            values, F.array(start), lambda done, value: F.concat(done, F.array(F.element_at(done, -1) + amount(value)))
+        )
+
+    # The last block may be empty.
+    blocks = F.transform(F.sequence(F.lit(0), F.floor(size / BLOCK).cast("int")), lambda b: F.slice(steps, b * BLOCK + 1, BLOCK))
+    begins = totals(blocks, F.lit(0), lambda block: F.aggregate(block, F.lit(0), lambda total, step: total + step))
+    return F.flatten(F.zip_with(
+        blocks, F.slice(begins, 1, F.size(blocks)),
+        lambda block, begin: F.slice(totals(block, begin, lambda step: step), 2, F.size(block)),
+    ))
+
+
 def _spans(kind: str) -> Column:
     """All matches of one kind as ``kind, start, end, value, before``, offsets in characters."""
     found, between = F.col(f"found_{kind}"), F.col(f"between_{kind}")
     steps = F.zip_with(F.slice(between, 1, F.size(found)), found, lambda gap, value: F.length(gap) + F.length(value))
-    ends = F.aggregate(
-        steps, F.array(F.lit(0)), lambda ends, step: F.concat(ends, F.array(F.element_at(ends, -1) + step))
-    )
+    ends = _running_totals(steps, F.size(found))
     return F.transform(
-        F.arrays_zip(found.alias("value"), F.slice(between, 1, F.size(found)).alias("gap"), F.slice(ends, 2, F.size(found)).alias("end")),
+        F.arrays_zip(found.alias("value"), F.slice(between, 1, F.size(found)).alias("gap"), ends.alias("end")),
         lambda m: F.struct(
-            F.lit(kind).alias("kind"), (m["end"] - F.length(m["value"])).alias("start"), m["end"].alias("end"),
+            F.lit("secret" if kind == "named" else kind).alias("kind"), (m["end"] - F.length(m["value"])).alias("start"), m["end"].alias("end"),
             m["value"].alias("value"), F.substring(m["gap"], -24, 24).alias("before"),
         ),
     )
@@ -92,7 +116,7 @@ CHECKS: dict[str, Callable[[Column], Column]] = {
 
 
 def _with_candidates(docs: DataFrame) -> DataFrame:
-    """``doc`` (the row), ``base`` (checked spans) and ``candidates`` that touch none of them."""
+    """``doc`` (the row), ``base`` and ``named`` spans, which are sure, and ``candidates`` that touch none of them."""
     text = F.coalesce("text", F.lit(""))
     matched = docs.select(F.struct("*").alias("doc"), text.alias("text")).select("doc", *[
         column for kind, pattern in PATTERNS.items() for column in (
@@ -102,10 +126,16 @@ def _with_candidates(docs: DataFrame) -> DataFrame:
     ])
     located = matched.select(
         "doc", F.concat(*[F.filter(_spans(kind), CHECKS[kind]) for kind in BASE_KINDS]).alias("base"),
-        _spans("secret").alias("candidates"),
+        _spans("named").alias("named"), _spans("secret").alias("candidates"),
+    )
+
+    def apart(spans: str, others: str) -> Column:
+        return F.filter(spans, lambda c: ~F.exists(others, lambda b: (b["start"] < c["end"]) & (c["start"] < b["end"])))
+
+    return (
+        located.withColumn("named", apart("named", "base"))
+        .withColumn("candidates", apart("candidates", "base")).withColumn("candidates", apart("candidates", "named"))
     )
-    apart = F.filter("candidates", lambda c: ~F.exists("base", lambda b: (b["start"] < c["end"]) & (c["start"] < b["end"])))
-    return located.select("doc", "base", apart.alias("candidates"))
 
 
 def estimate_reliability(counts: dict[tuple[bool, ...], int], rounds: int = 50) -> dict[tuple[bool, ...], float]:
@@ -182,7 +212,9 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     learned ones never overlap others.
     """
     is_sensitive = train_span_classifier(docs)
-    return _with_candidates(docs).select("doc", F.concat("base", F.filter("candidates", is_sensitive)).alias("spans"))
+    return _with_candidates(docs).select("doc", F.concat(
+        "base", F.array_sort(F.concat("named", F.filter("candidates", is_sensitive)))
+    ).alias("spans"))
 
 
 def redact_personal_data(docs: DataFrame) -> DataFrame:

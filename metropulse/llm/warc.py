@@ -21,6 +21,7 @@ from metropulse.llm.common import stored
 from metropulse.llm.records import filesystem
 
 FANOUT = 32  # children per node
+READ_BYTES = 16 * 1024 * 1024  # read at a time
 CATALOG_SCHEMA = "page_id long, url string, file string, position long, offset long, length long"
 
 
@@ -65,10 +66,26 @@ def write_warc(pages: DataFrame, folder: str, date: str) -> DataFrame:
     return stored(rows.mapInArrow(write, CATALOG_SCHEMA), "warc-catalog")
 
 
+def with_file_ends(catalog: DataFrame, *folders: str) -> DataFrame:
+    """``catalog`` and, for each file in it or in one of ``folders``, a row for whatever follows its last record.
+
+    In these rows ``page_id``, ``url`` and ``length`` are null; for a file that
+    the catalog does not know they stand for the whole file.
+    """
+    files = catalog.select("file", (F.col("position") + 1).alias("position"), (F.col("offset") + F.col("length")).alias("offset"))
+    for folder in folders:
+        # The contents are not read: only the paths are asked for.
+        paths = catalog.sparkSession.read.format("binaryFile").load(folder).select(F.regexp_extract("path", "[^/]+$", 0).alias("file"))
+        files = files.unionByName(paths.select("file", F.lit(0).cast("long").alias("position"), F.lit(0).cast("long").alias("offset")))
+    ends = files.groupBy("file").agg(F.max("position").alias("position"), F.max("offset").alias("offset"))
+    return catalog.unionByName(ends, allowMissingColumns=True)
+
+
 def hash_records(catalog: DataFrame, folder: str) -> DataFrame:
     """``file``, ``position`` and ``digest`` of each record as it lies in ``folder``.
 
-    What a replica lacks, a whole file or the end of one, hashes like empty data.
+    What a replica lacks, a whole file or the end of one, hashes like empty
+    data. A null length stands for all that follows the offset.
     """
 
     def read(batches):
@@ -82,11 +99,14 @@ def hash_records(catalog: DataFrame, folder: str) -> DataFrame:
                         file.close()
                     exists = file_system.get_file_info(f"{root}/{wanted}").is_file
                     name, file = wanted, file_system.open_input_file(f"{root}/{wanted}") if exists else None
-                data = b""
+                digest = hashlib.sha256()
                 if file is not None and offset < file.size():
                     file.seek(offset)
-                    data = file.read(length)
-                digests.append(hashlib.sha256(data).hexdigest())
+                    left = file.size() - offset if length is None else length
+                    while left > 0 and (data := file.read(min(left, READ_BYTES))):
+                        digest.update(data)
+                        left -= len(data)
+                digests.append(digest.hexdigest())
             yield pa.record_batch({"file": batch["file"], "position": batch["position"], "digest": digests})
 
     files = max(catalog.agg(F.countDistinct("file")).first()[0], 1)
@@ -112,10 +132,13 @@ def hash_tree(leaves: DataFrame) -> list[DataFrame]:
 
 
 def damaged_records(catalog: DataFrame, folder: str, replica: str) -> DataFrame:
-    """The rows of ``catalog`` whose records differ between two folders of the same files.
+    """The rows of ``catalog`` whose records differ between two folders.
 
-    Equal replicas give no rows, as does an empty catalog.
+    Data that only one folder has after a file's last record, or in a file that
+    the catalog does not know, gives a row without ``page_id``, ``url`` and
+    ``length``. Equal replicas give no rows.
     """
+    catalog = stored(with_file_ends(catalog, folder, replica), "warc-audit")
     ours, theirs = hash_tree(hash_records(catalog, folder)), hash_tree(hash_records(catalog, replica))
     suspects = None
     for own, other in zip(reversed(ours), reversed(theirs)):

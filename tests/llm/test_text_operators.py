@@ -261,10 +261,27 @@ def test_personal_data_equals_the_patterns(spark, empty):
 
 
 def test_long_runs_do_not_exhaust_the_patterns(spark):
-    rows = [(1, "a" * 400_000), (2, "7" * 400_000), (3, "7 " * 200_000), (4, "+1" + "(" * 400_000)]
+    rows = [(1, "a" * 400_000), (2, "7" * 400_000), (3, "7 " * 200_000), (4, "+1" + "(" * 400_000), (5, "71,  " * 400_000)]
     assert find_personal_data(spark.createDataFrame(rows, "doc_id long, text string")).agg(F.sum(F.size("spans"))).first()[0] < 5
 
 
+def test_many_matches_in_one_text(spark):
+    text = "a@b.co, " * 20_000  # made-up addresses
+    spans = find_personal_data(spark.createDataFrame([(1, text)], "doc_id long, text string")).first().spans
+    assert [(s.start, s.end) for s in spans] == [(8 * i, 8 * i + 6) for i in range(20_000)]
+
+
+def test_short_credentials_are_redacted(spark):
+    """All passwords and numbers are made up."""
+    cases = {
+        "password: hunter2, ok": "password: [SECRET], ok", "PIN = 4711.": "PIN = [SECRET]",
+        "ssn 123-45-6789 end": "ssn [SECRET] end", "no password: required here": "no password: required here",
+        "on 2024-05-01 the pin 12 fell": "on 2024-05-01 the pin 12 fell", "pages 1123-45-67890": "pages 1123-45-67890",
+    }
+    docs = spark.createDataFrame(list(enumerate(cases)), "doc_id long, text string")
+    assert {r.doc_id: r.text for r in redact_personal_data(docs).collect()} == dict(enumerate(cases.values()))
+
+
 def test_classifier_on_held_out_documents(spark, empty, labels):
     """Made-up insults mark toxic text here; junk shouts or repeats itself."""
     rng = random.Random(6)
@@ -408,7 +425,13 @@ def test_audit_names_the_damaged_records(spark, tmp_path):
         (theirs / path.name).write_bytes(data)
     assert damaged_records(catalog, str(ours), str(ours)).count() == 0
     assert {(r.file, r.offset) for r in damaged_records(catalog, str(ours), str(theirs)).collect()} == wanted
-    lost = next(theirs.glob("*.warc.gz"))
+    lost, longer = list(theirs.glob("*.warc.gz"))[:2]
+    with longer.open("ab") as file:
+        file.write(b"made-up bytes that the archive lacks")
+    (theirs / "extra.warc.gz").write_bytes(b"made-up file")
+    unknown = damaged_records(catalog, str(ours), str(theirs)).where("length is null")
+    end = max(r.offset + r.length for r in rows if r.file == longer.name)
+    assert {(r.file, r.offset, r.page_id) for r in unknown.collect()} == {(longer.name, end, None), ("extra.warc.gz", 0, None)}
     os.truncate(lost, 0)
     assert {r.offset for r in damaged_records(catalog, str(ours), str(theirs)).where(F.col("file") == lost.name).collect()} == {
         r.offset for r in rows if r.file == lost.name
