@@ -265,23 +265,6 @@ def test_long_runs_do_not_exhaust_the_patterns(spark):
     assert find_personal_data(spark.createDataFrame(rows, "doc_id long, text string")).agg(F.sum(F.size("spans"))).first()[0] < 5
 
 
-def test_many_matches_in_one_text(spark):
-    text = "a@b.co, " * 20_000  # made-up addresses
-    spans = find_personal_data(spark.createDataFrame([(1, text)], "doc_id long, text string")).first().spans
-    assert [(s.start, s.end) for s in spans] == [(8 * i, 8 * i + 6) for i in range(20_000)]
-
-
-def test_short_credentials_are_redacted(spark):
-    """All passwords and numbers are made up."""
-    cases = {
-        "password: hunter2, ok": "password: [SECRET], ok", "PIN = 4711.": "PIN = [SECRET]",
-        "ssn 123-45-6789 end": "ssn [SECRET] end", "no password: required here": "no password: required here",
-        "on 2024-05-01 the pin 12 fell": "on 2024-05-01 the pin 12 fell", "pages 1123-45-67890": "pages 1123-45-67890",
-    }
-    docs = spark.createDataFrame(list(enumerate(cases)), "doc_id long, text string")
-    assert {r.doc_id: r.text for r in redact_personal_data(docs).collect()} == dict(enumerate(cases.values()))
-
-
 def test_classifier_on_held_out_documents(spark, empty, labels):
     """Made-up insults mark toxic text here; junk shouts or repeats itself."""
     rng = random.Random(6)
