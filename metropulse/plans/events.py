@@ -88,6 +88,7 @@ def _day_condition(day: Column, start: Column, end: Column, include_start_day: b
 def join_event_days(
     crowd: DataFrame,
     events: DataFrame,
+    covered: tuple[dt.date | None, dt.date | None],
     include_start_day: bool = False,
 ) -> tuple[DataFrame, DataFrame]:
     """Pairs of crowd rows and events of the same district on the event's days.
@@ -98,9 +99,9 @@ def join_event_days(
     timestamps excludes the start day; ``include_start_day`` compares the
     first ten characters instead.
 
-    Events whose span parses are clipped to the days the crowd rows cover,
-    expanded to one row per day and joined on (district, day), so each reading
-    meets only the events of its own day. Events with unparseable dates are
+    Events whose span parses are clipped to the ``covered`` days, the first and the last
+    that crowd rows may have, and listed per (district, day). Each reading finds the list of its
+    own day by one lookup and is repeated for each event in it. Events with unparseable dates are
     joined on the district with the text condition as a residual. Both paths re-apply the exact text rule;
     the two returned pair sets are disjoint and together are all pairs.
     """
@@ -108,7 +109,7 @@ def join_event_days(
     hi = parse_wall_clock(F.substring("end_date", 1, 10), "yyyy-MM-dd").cast("date")
     ev = events.withColumn("__lo", lo).withColumn("__hi", hi)
     expandable = F.col("__lo").isNotNull() & F.col("__hi").isNotNull()
-    first, last = crowd.agg(F.min("day"), F.max("day")).first()
+    first, last = covered
     clipped = ev.where(expandable).withColumns({
         "__lo": F.greatest("__lo", F.lit(first).cast("date")), "__hi": F.least("__hi", F.lit(last).cast("date")),
     })
@@ -121,7 +122,9 @@ def join_event_days(
     by_day = by_day.where(_day_condition(F.col("day"), F.col("strtdate"), F.col("end_date"), include_start_day))
     rest = ev.where(~expandable).drop("__lo", "__hi")
     c = crowd.alias("c")
-    day_pairs = c.join(broadcast_if_small(by_day.alias("e")), ["guname", "day"])
+    values = [name for name in events.columns if name != "guname"]
+    lists = by_day.groupBy("guname", "day").agg(F.collect_list(F.struct(*values)).alias("__events"))
+    day_pairs = crowd.join(broadcast_if_small(lists), ["guname", "day"]).select(*crowd.columns, F.inline("__events"))
     r = broadcast_if_small(rest.alias("e"))
     rest_pairs = c.join(
         r,
@@ -136,6 +139,11 @@ def _crowd_days(pop: DataFrame, areas: DataFrame) -> DataFrame:
     return pop.join(dim, "area_name").withColumn("day", day_text("conn_time"))
 
 
+def _covered_days(pop: DataFrame) -> tuple[dt.date | None, dt.date | None]:
+    """The days of the first and the last reading."""
+    return tuple(pop.agg(F.min("conn_time").cast("date"), F.max("conn_time").cast("date")).first())
+
+
 EVENT_POPULATION_COLUMNS = [
     "title", "guname", "place", "strtdate", "end_date", "area_congest", "area_congest_msg", "is_free", "area_name",
 ]
@@ -147,7 +155,7 @@ def event_population(
     """Events with the crowd readings taken in their district on the days they ran."""
     crowd = _crowd_days(pop, areas).select("guname", "day", "area_congest", "area_congest_msg", "area_name")
     ev = events.select("guname", "title", "place", "strtdate", "end_date", "is_free")
-    day_pairs, rest_pairs = join_event_days(crowd, ev, include_start_day)
+    day_pairs, rest_pairs = join_event_days(crowd, ev, _covered_days(pop), include_start_day)
     cols = [F.col(c) for c in EVENT_POPULATION_COLUMNS]
     return day_pairs.select(*cols).unionByName(rest_pairs.select(*cols))
 
@@ -165,7 +173,7 @@ def event_outlook_sides(pop: DataFrame, areas: DataFrame, events: DataFrame) ->
         .agg(F.min(F.struct("area_congest", "area_congest_msg")).alias("m"))
     )
     ev = events.select("guname", "title", "place", "strtdate", "end_date", "is_free")
-    day_pairs, rest_pairs = join_event_days(crowd, ev)
+    day_pairs, rest_pairs = join_event_days(crowd, ev, _covered_days(pop))
     pairs = day_pairs.select("title", "area_name", "guname", "place", "m", "is_free").unionByName(
         rest_pairs.select("title", "area_name", "guname", "place", "m", "is_free")
     )
@@ -194,7 +202,7 @@ def event_peak_crowd(events: DataFrame, pop: DataFrame, areas: DataFrame) -> Dat
         .select("title", "guname", "strtdate", "end_date")
         .distinct()
     )
-    day_pairs, rest_pairs = join_event_days(per_day, ev)
+    day_pairs, rest_pairs = join_event_days(per_day, ev, _covered_days(pop))
     cols = ["title", "guname", "strtdate", "end_date", "area_name", "n", "peak", "t"]
     pairs = day_pairs.select(*cols).unionByName(rest_pairs.select(*cols))
     peak_key = F.struct(F.col("peak").isNull(), -F.col("peak").cast("long"), F.col("t"))
@@ -327,7 +335,7 @@ def event_crowd_uplift(events: DataFrame, pop: DataFrame, areas: DataFrame) -> D
     totals = per_hour.groupBy(*slot).agg(F.sum("n").alias("all_n"), F.sum("people").alias("all_people"))
     event = ["title", "guname", "strtdate", "end_date"]
     ev = events.where(F.col("title") != F.lit(SENTINEL_TITLE)).select(*event).distinct()
-    day_pairs, rest_pairs = join_event_days(per_hour, ev)
+    day_pairs, rest_pairs = join_event_days(per_hour, ev, _covered_days(pop))
     cols = [*event, *slot, "n", "people"]
     own = (
         day_pairs.select(*cols).unionByName(rest_pairs.select(*cols))

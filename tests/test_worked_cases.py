@@ -25,6 +25,16 @@ def test_event_population_counts_days_after_the_first(table):
     assert got == ["fair"] * 3 + ["one day"] * 2 + ["ten years"] * 4 + ["undated"] * 3
 
 
+def test_a_reading_looks_up_all_events_of_its_day_at_once(table, capsys):
+    areas = table("area_district", {"area_name": "square", "guname": "A"})
+    listed = [event(f"fair {i}", "2025-05-10", "2025-05-11") for i in range(5)]
+    crowd = table("population", reading("square", "2025-05-10"), reading("square", "2025-05-11"), reading("square", "2025-05-11"))
+    pairs = event_population(crowd, areas, table("cultural_events", *listed, listed[0]), include_start_day=True)
+    assert sorted(r.title for r in pairs.collect()) == sorted([f"fair {i}" for i in range(5)] * 3 + ["fair 0"] * 3)
+    pairs.explain()
+    assert "Generate inline" in capsys.readouterr().out  # not a join row by row
+
+
 def test_latest_city_weather_ranks_each_code_on_its_own(table):
     obs = table(
         "weather_obs", observation("T1H", 20.0, loaded=1), observation("T1H", 25.0, time="11:00:00"),
