@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -19,6 +19,8 @@ from metropulse.schemas import AIR_VALUES, EVENT_COLUMNS, EVENT_FIELDS, POPULATI
 DEFAULT_DISTRICT = "가람구"
 DEFAULT_AS_OF = dt.datetime(2025, 5, 15, 2, 0, 0)
 SENTINEL_TITLE = "NONE"  # the feed's placeholder title
+HOURS_PER_WEEK = 7 * 24
+SUMS_PER_TASK = 500_000  # of an event in an area at an hour of the week; about 200 bytes each
 
 
 def _ts_literal(value: dt.datetime) -> Column:
@@ -324,34 +326,47 @@ def event_crowd_uplift(events: DataFrame, pop: DataFrame, areas: DataFrame) -> D
     all readings but the event's own. It is worked out by subtracting the event's
     sums from the area's totals, so events never meet the readings of other
     days. Readings without any other of their area, weekday and hour are left out.
+
+    Readings are dealt by area, weekday and hour before they meet the events, in as many parts as
+    there are sums to keep, so a task holds about ``SUMS_PER_TASK`` whatever the number of areas and events.
     """
     crowd = _crowd_days(distinct_keep_first(pop.select(*POPULATION_COLUMNS)), areas)
+    event = ["title", "guname", "strtdate", "end_date"]
+    slot = ["area_name", "weekday", "hour"]
+    ev = events.where(F.col("title") != F.lit(SENTINEL_TITLE)).select(*event).distinct()
+    met = ev.groupBy("guname").agg(F.count(F.lit(1)).alias("events")).join(
+        areas.groupBy("guname").agg(F.count(F.lit(1)).alias("areas")), "guname"
+    )
+    sums = HOURS_PER_WEEK * (met.agg(F.sum(F.col("events") * F.col("areas"))).first()[0] or 0)
+    total = Window.partitionBy(*slot)
     per_hour = (
         crowd.where(F.col("area_population_max").isNotNull())
         .groupBy("guname", "day", "area_name", F.weekday("conn_time").alias("weekday"), F.hour("conn_time").alias("hour"))
         .agg(F.count(F.lit(1)).alias("n"), F.sum("area_population_max").alias("people"))
-    )
-    slot = ["area_name", "weekday", "hour"]
-    totals = per_hour.groupBy(*slot).agg(F.sum("n").alias("all_n"), F.sum("people").alias("all_people"))
-    event = ["title", "guname", "strtdate", "end_date"]
-    ev = events.where(F.col("title") != F.lit(SENTINEL_TITLE)).select(*event).distinct()
-    day_pairs, rest_pairs = join_event_days(per_hour, ev, _covered_days(pop))
-    cols = [*event, *slot, "n", "people"]
-    own = (
-        day_pairs.select(*cols).unionByName(rest_pairs.select(*cols))
-        .groupBy(*event, *slot).agg(F.sum("n").alias("n"), F.sum("people").alias("people"))
+        .repartition(sums // SUMS_PER_TASK + 1, *slot)
+        .withColumns({"all_n": F.sum("n").over(total), "all_people": F.sum("people").over(total)})
     )
     others = F.col("all_n") - F.col("n")
     usual = (F.col("all_people") - F.col("people")) / others
     # Summed as decimals, the result does not depend on the order of the rows.
     usual_total = F.sum((F.col("n") * usual).cast("decimal(38,10)")).cast("double")
-    compared = own.join(totals, slot).where(others > 0).groupBy(*event).agg(
-        F.sum("n").alias("readings"),
-        (F.sum("people") / F.sum("n")).alias("mean_crowd"),
-        (usual_total / F.sum("n")).alias("usual_crowd"),
-    )
+
+    def compared(pairs: DataFrame) -> DataFrame:
+        own = pairs.groupBy(*event, *slot).agg(
+            F.sum("n").alias("n"), F.sum("people").alias("people"),
+            F.max("all_n").alias("all_n"), F.max("all_people").alias("all_people"),
+        )
+        return own.where(others > 0).groupBy(*event).agg(
+            F.sum("n").alias("readings"),
+            (F.sum("people") / F.sum("n")).alias("mean_crowd"),
+            (usual_total / F.sum("n")).alias("usual_crowd"),
+        )
+
+    # An event has all its pairs in one of the two sets.
+    day_pairs, rest_pairs = join_event_days(per_hour, ev, _covered_days(pop))
+    cols = [*event, *slot, "n", "people", "all_n", "all_people"]
     uplift = F.when(F.col("usual_crowd") != 0, F.col("mean_crowd") / F.col("usual_crowd"))
-    return compared.withColumn("uplift", uplift)
+    return compared(day_pairs.select(*cols)).unionByName(compared(rest_pairs.select(*cols))).withColumn("uplift", uplift)
 
 
 LISTING_SCHEMA = T.StructType(

@@ -10,6 +10,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
+from metropulse.plans import events as event_plans
 from metropulse.plans.crowd import CROWDED
 from metropulse.plans.events import event_crowd_uplift, event_listing_history
 from metropulse.plans.live_board import event_live_board
@@ -165,6 +166,23 @@ def test_uplift_equals_comparing_every_reading(spark, table):
         assert got[title] == pytest.approx(values, rel=1e-9)
 
 
+def test_uplift_is_dealt_over_more_tasks_with_more_areas(table, monkeypatch, capsys):
+    monkeypatch.setattr(event_plans, "SUMS_PER_TASK", event_plans.HOURS_PER_WEEK)
+    undated = {"title": "undated", "guname": "A", "strtdate": "2025-05-1", "end_date": "2025-05-2"}
+    events = table("cultural_events", event("fair", "2025-05-09", "2025-05-12"), undated)
+    for count in (3, 9):
+        names = [f"square {i}" for i in range(count)]
+        areas = table("area_district", *[{"area_name": name, "guname": "A"} for name in names])
+        rows = [reading(name, day, area_population_max=p) for name in names for day, p in (("2025-05-10", 30), ("2025-05-03", 20))]
+        uplift = event_crowd_uplift(events, table("population", *rows), areas)
+        uplift.explain()
+        assert f"{2 * count + 1}), REPARTITION_BY_NUM" in capsys.readouterr().out
+        # As text, '2025-05-10' lies between '2025-05-1' and '2025-05-2', but '2025-05-03' does not.
+        assert sorted((r.title, r.readings, r.mean_crowd, r.usual_crowd, r.uplift) for r in uplift.collect()) == [
+            ("fair", count, 30.0, 20.0, 1.5), ("undated", count, 30.0, 20.0, 1.5),
+        ]
+
+
 def landed_events(runs):
     """Landed event responses; a run is (day, bodies), each body a list of listings or text."""
     rows = []
