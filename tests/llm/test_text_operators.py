@@ -10,6 +10,7 @@ import weakref
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -24,7 +25,7 @@ from metropulse.llm.quality_rules import apply_quality_rules, binomial_tail, cer
 from metropulse.llm.records import frame, read_frame, read_records, write_records
 from metropulse.llm.repeated_spans import remove_repeated_spans
 from metropulse.llm.site_classifier import judge_documents, keep_good_documents
-from metropulse.llm.tokens import tokenizer_path
+from metropulse.llm.tokens import WordEncoder, tokenizer_path
 from metropulse.llm.warc import damaged_records, write_warc
 from metropulse.session import new_work_dir
 
@@ -85,6 +86,17 @@ def test_length_histogram_answers_every_limit(docs, empty, ids_of):
     assert length_histogram(empty, tokenizer_path()).count() == 0
 
 
+def test_spellings_of_a_word_are_encoded_once(ids_of):
+    encoder = WordEncoder(Tokenizer.from_file(tokenizer_path()))
+    encoder.encode(pa.array(["Fair fair FAIR, fair!? (fair) Été été", "été."]))
+    assert set(encoder._place) == {"fair", ",", "!?", "(fair", ")", "été", "."}
+    rng = random.Random(2)
+    parts = [*"abHTWſßẞÀéÿµº×÷'.,!?|<>`{}()*&$#@-_1 \t\n\x01\x85\xa0\u0331\u0308\u030aİΣς漢", "<|endoftext|>", "<|ENDOFTEXT|>", "'s", "'LL", "|>"]
+    texts = [None, "", *["".join(rng.choices(parts, k=rng.randint(1, 30))) for _ in range(3000)]]  # made up
+    ids, offsets = encoder.encode(pa.array(texts))
+    assert [ids[a:b].tolist() for a, b in zip(offsets, offsets[1:])] == [ids_of(text, 0)[:-1] for text in texts]
+
+
 def test_records_round_trip(spark, docs, empty, ids_of):
     folder = new_work_dir(spark, "records")
     index = write_records(docs, folder, tokenizer_path(), end_id=1)
