@@ -47,15 +47,18 @@ def starting_weights(counts: np.ndarray) -> np.ndarray:
     return weights
 
 
-def chances(weights: np.ndarray, rows: np.ndarray) -> np.ndarray:
-    """The softmax of the summed weights of each position's features."""
+def worths(weights: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The exponentials of the summed weights of each position's features, and their sum per position."""
     scores = weights.take(rows[:, 0], axis=0)
     for feature in range(1, rows.shape[1]):
         scores += weights.take(rows[:, feature], axis=0)
-    scores -= scores.max(1, keepdims=True)
+    highest = scores
+    while highest.shape[1] > 1:  # far faster than the maximum of many short rows
+        half = highest.shape[1] // 2
+        highest = np.maximum(highest[:, :half], highest[:, half:])
+    scores -= highest
     np.exp(scores, out=scores)
-    scores /= scores.sum(1, keepdims=True)
-    return scores
+    return scores, scores.sum(1, keepdims=True)
 
 
 def decisions(symbols: np.ndarray) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
@@ -77,19 +80,23 @@ def log10_chances(weights: np.ndarray, symbols: np.ndarray) -> np.ndarray:
     """The base-10 logarithm of each symbol's chance after those before it."""
     result = np.zeros(len(symbols))
     for part, rows, outcome in decisions(symbols):
-        result[part] += np.log10(np.maximum(chances(weights, rows)[np.arange(len(rows)), outcome], 1e-30))
+        worth, total = worths(weights, rows)
+        result[part] += np.log10(np.maximum(worth[np.arange(len(rows)), outcome] / total[:, 0], 1e-30))
     return result
 
 
 def learn(weights: np.ndarray, squares: np.ndarray, symbols: np.ndarray) -> None:
     """One pass of gradient steps over ``symbols``, in place; ``squares`` keeps each row's past gradients."""
     for _, rows, outcome in decisions(symbols):
-        error = chances(weights, rows)
+        error, total = worths(weights, rows)
+        error /= total
         error[np.arange(len(rows)), outcome] -= 1
         touched, place = places(rows.T.ravel())
         gradient = np.empty((WIDTH, len(touched)), np.float32)
-        for column, values in enumerate(error.T.astype(np.float64)):
-            gradient[column] = np.bincount(place, np.concatenate([values] * rows.shape[1]), len(touched))
+        repeated = np.empty((rows.shape[1], len(rows)))  # each feature of a position gets the same error
+        for column, values in enumerate(np.ascontiguousarray(error.T, np.float64)):
+            repeated[:] = values
+            gradient[column] = np.bincount(place, repeated.ravel(), len(touched))
         squares[touched] += np.square(gradient).mean(0)
         weights[touched] -= (gradient * (STEP / np.sqrt(squares[touched] + 1))).T
 

@@ -88,3 +88,21 @@ def test_no_text_to_learn_from(spark):
     rows = score_texts(table, F.lit(True)).collect()
     assert sorted((r.doc_id, r.n_tokens, r.n_known, r.train_tokens, round(r.base_score, 9)) for r in rows) == [(1, 3, 0, 0, 0), (2, 1, 0, 0, 0)]
     assert score_texts(table.limit(0), F.lit(False)).collect() == []
+
+
+def test_gradient_steps_equal_plain_sums():
+    rng = np.random.default_rng(2)
+    symbols = rng.integers(0, 40, 3000).astype(np.uint16)
+    weights = maxent.starting_weights(np.bincount(symbols, minlength=maxent.SYMBOLS))
+    want, past = weights.astype(np.float64), np.zeros(maxent.ROWS)
+    for _, rows, outcome in maxent.decisions(symbols):
+        scores = np.exp(want[rows].sum(1))
+        error = scores / scores.sum(1, keepdims=True)
+        error[np.arange(len(rows)), outcome] -= 1
+        gradient = np.zeros_like(want)
+        for feature in rows.T:
+            np.add.at(gradient, feature, error)
+        past += np.square(gradient).mean(1)
+        want -= gradient * maxent.STEP / np.sqrt(past + 1)[:, None]
+    maxent.learn(weights, np.zeros(maxent.ROWS, np.float32), symbols)
+    assert np.allclose(weights, want, atol=1e-4)
