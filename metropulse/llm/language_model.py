@@ -12,7 +12,7 @@ totals of its words back. So no task holds the whole vocabulary.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 
 import numpy as np
@@ -50,25 +50,43 @@ def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return flat.filter(real), np.diff(ends[offsets - offsets[0]])
 
 
+def giving_back(batches: Iterator[pa.RecordBatch], task: Callable) -> Iterator[pa.RecordBatch]:
+    """What ``task`` makes of ``batches``; then Arrow's free memory goes back to the system.
+
+    Otherwise an idle worker process keeps the most that it ever used, beside all later stages.
+    """
+    yield from task(batches)
+    pa.default_memory_pool().release_unused()
+
+
 def code_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Per slice of texts: a row per text, as places in the slice's list of words, and a row per word of that list.
 
-    ``n`` counts the word in the slice's texts to learn from.
+    ``n`` counts the word in the slice's texts to learn from. Only a few texts at a time are
+    held as words; the others of the slice are kept as places.
     """
     block = TaskContext.get().partitionId() << 32
     for batch in slices(batches, slice_bytes=BLOCK_BYTES):
         block += 1
-        words, counts = split_words(batch["text"])
-        coded = words.dictionary_encode()
-        places = coded.indices.to_numpy()
-        held_out = batch["held_out"].to_numpy(zero_copy_only=False).astype(bool)
-        learned = np.bincount(places[np.repeat(~held_out, counts)], minlength=len(coded.dictionary))
-        data = pa.py_buffer(places.astype(IDS).tobytes())
-        ends = np.concatenate([[0], np.cumsum(counts)]) * IDS.itemsize
-        ids = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(counts), [None, pa.py_buffer(ends.astype(np.int64).tobytes()), data])
-        yield _coded(len(ids), block=np.full(len(ids), block), doc_id=batch["doc_id"], held_out=batch["held_out"], ids=ids.cast(pa.binary()))
+        pieces, counts, coded = list(slices([batch])), [], []
+        for piece in pieces:
+            words, count = split_words(piece["text"])
+            counts.append(count)
+            coded.append(words.dictionary_encode())
+            del words  # else they are held while the next are split
+        coded = pa.chunked_array(coded).unify_dictionaries().chunks
+        different = coded[0].dictionary
+        learned = np.zeros(len(different), np.int64)
+        for piece, count, words in zip(pieces, counts, coded):
+            places = words.indices.to_numpy()
+            held_out = piece["held_out"].to_numpy(zero_copy_only=False).astype(bool)
+            learned += np.bincount(places[np.repeat(~held_out, count)], minlength=len(different))
+            data = pa.py_buffer(places.astype(IDS).tobytes())
+            ends = np.concatenate([[0], np.cumsum(count)]) * IDS.itemsize
+            ids = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(count), [None, pa.py_buffer(ends.astype(np.int64).tobytes()), data])
+            yield _coded(len(ids), block=np.full(len(ids), block), doc_id=piece["doc_id"], held_out=piece["held_out"], ids=ids.cast(pa.binary()))
         yield _coded(
-            len(learned), block=np.full(len(learned), block), word=coded.dictionary, n=learned,
+            len(learned), block=np.full(len(learned), block), word=different, n=learned,
             place=np.arange(len(learned), dtype=np.int32),
         )
 
@@ -95,38 +113,37 @@ def as_symbols(
     for batch in batches:
         blocks = batch["block"].to_numpy()
         edges = np.concatenate([[0], np.flatnonzero(np.diff(blocks)) + 1, [len(blocks)]])
-        done = []
         for start, end in zip(edges[:-1], edges[1:]):
             part = batch.slice(start, end - start)
             if len(part) and blocks[start] != block:
                 block, waiting = blocks[start], []
-            words = part.filter(part["place"].is_valid())
+            listed = part["ids"].null_count
+            words = part.slice(0, listed)
             waiting.append(tuple(words[name].to_numpy() for name in ("place", "total", "symbol")))
-            texts = part.filter(part["ids"].is_valid())
-            if not len(texts):
+            if listed == len(part):
                 continue
-            if waiting:
-                place, total, symbol = map(np.concatenate, zip(*waiting))
-                if len(place):
-                    totals, symbols = np.zeros(len(place), np.int64), np.zeros(len(place), SYMBOL)
-                    totals[place], symbols[place] = total, symbol
-                    base = np.log10(totals + 0.1)
-                    group = np.maximum(symbols.astype(np.int64) - FREQUENT - 1, 0)
-                    share = np.where(totals > 0, np.log10(np.maximum(totals - HELD_BACK, 0.1)), unseen_log[group])
-                    within = np.where(symbols > FREQUENT, share - group_log[group], 0.0)
-                waiting = []
-            for doc_id, held_out, ids in zip(*(texts[name].to_pylist() for name in ("doc_id", "held_out", "ids"))):
-                ids = np.frombuffer(ids, IDS)
-                if len(ids):
-                    sums = int(np.count_nonzero(totals[ids])), float(base[ids].sum()), float(within[ids].sum())
-                    coded = np.append(symbols[ids], SYMBOL.type(maxent.END))
-                else:
-                    sums, coded = (0, 0.0, 0.0), np.array([maxent.END], SYMBOL)
-                done.append((doc_id, held_out, *sums, coded.tobytes()))
-        columns = list(zip(*done)) or [[]] * 6
-        kinds = [pa.int64(), pa.bool_(), pa.int64(), pa.float64(), pa.float64(), pa.binary()]
-        names = ["doc_id", "held_out", "n_known", "base", "within", "symbols"]
-        yield pa.record_batch([pa.array(column, kind) for column, kind in zip(columns, kinds)], names=names)
+            place, total, symbol = map(np.concatenate, zip(*waiting))
+            waiting = []
+            if len(place):
+                totals, symbols = np.zeros(len(place), np.int64), np.zeros(len(place), SYMBOL)
+                totals[place], symbols[place] = total, symbol
+                base = np.log10(totals + 0.1)
+                group = np.maximum(symbols.astype(np.int64) - FREQUENT - 1, 0)
+                share = np.where(totals > 0, np.log10(np.maximum(totals - HELD_BACK, 0.1)), unseen_log[group])
+                within = np.where(symbols > FREQUENT, share - group_log[group], 0.0)
+            for texts in slices([part.slice(listed)], "ids"):
+                done = []
+                for doc_id, held_out, ids in zip(*(texts[name].to_pylist() for name in ("doc_id", "held_out", "ids"))):
+                    ids = np.frombuffer(ids, IDS)
+                    if len(ids):
+                        sums = int(np.count_nonzero(totals[ids])), float(base[ids].sum()), float(within[ids].sum())
+                        coded = np.append(symbols[ids], SYMBOL.type(maxent.END))
+                    else:
+                        sums, coded = (0, 0.0, 0.0), np.array([maxent.END], SYMBOL)
+                    done.append((doc_id, held_out, *sums, coded.tobytes()))
+                kinds = [pa.int64(), pa.bool_(), pa.int64(), pa.float64(), pa.float64(), pa.binary()]
+                names = ["doc_id", "held_out", "n_known", "base", "within", "symbols"]
+                yield pa.record_batch([pa.array(column, kind) for column, kind in zip(zip(*done), kinds)], names=names)
 
 
 def learn_part(batches: Iterator[pa.RecordBatch], model) -> Iterator[pa.RecordBatch]:
@@ -144,9 +161,9 @@ def add_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Add up the weights of each part of the model, one task's after another's."""
     sums: dict[int, tuple[np.ndarray, int]] = {}
     for batch in batches:
-        for part, rows, read in zip(*(batch[name].to_pylist() for name in ("part", "weights", "n"))):
+        for part, rows, read in zip(batch["part"].to_pylist(), batch["weights"], batch["n"].to_pylist()):
             old, before = sums.get(part, (np.float32(0), 0))
-            sums[part] = old + np.frombuffer(rows, np.float32), before + read
+            sums[part] = old + np.frombuffer(rows.as_buffer(), np.float32), before + read
     yield _weights(sums)
 
 
@@ -169,7 +186,8 @@ def trained_model(texts: DataFrame, symbol_counts: np.ndarray):
     kind = "part int, weights binary, n long"
     for number in range(LEARNING_ROUNDS):
         share = texts.where(F.pmod(F.xxhash64("symbols"), F.lit(LEARNING_ROUNDS)) == number).select("symbols")
-        parts = share.mapInArrow(partial(learn_part, model=model), kind).repartition("part").mapInArrow(add_parts, kind)
+        parts = share.mapInArrow(partial(giving_back, task=partial(learn_part, model=model)), kind)
+        parts = parts.repartition("part").mapInArrow(partial(giving_back, task=add_parts), kind)
         rows = sorted(parts.collect())  # the model, whose size is fixed
         if rows:
             weights = np.concatenate([np.frombuffer(row["weights"], np.float32) / row["n"] for row in rows])
@@ -190,15 +208,18 @@ def score_texts(docs: DataFrame, held_out) -> DataFrame:
     counted and returned as often as they occur. Other columns are ignored.
     """
     held = F.coalesce(held_out, F.lit(False)).alias("held_out")
-    coded = stored(docs.select(F.col("doc_id").cast("long"), held, "text").mapInArrow(code_texts, CODED_SCHEMA), "coded-texts")
+    coded = stored(docs.select(F.col("doc_id").cast("long"), held, "text").mapInArrow(partial(giving_back, task=code_texts), CODED_SCHEMA), "coded-texts")
     texts, words = coded.where("ids IS NOT NULL"), coded.where("word IS NOT NULL")
 
     counts = stored(words.where("n > 0").groupBy("word").agg(F.sum("n").alias("total")), "word-counts")
     frequent = counts.orderBy(F.col("total").desc(), "word").limit(FREQUENT).collect()
     spark = docs.sparkSession
-    top = F.broadcast(spark.createDataFrame(  # FREQUENT rows at most
-        [(row["word"], row["total"], number + 1) for number, row in enumerate(frequent)], "word string, total long, symbol int"
-    ))
+    # FREQUENT rows at most, as an Arrow table: a list of rows would start more Python processes on every executor.
+    top = F.broadcast(spark.createDataFrame(pa.table({
+        "word": pa.array([row["word"] for row in frequent], pa.string()),
+        "total": pa.array([row["total"] for row in frequent], pa.int64()),
+        "symbol": pa.array(range(1, len(frequent) + 1), pa.int32()),
+    })))
     group = F.pmod(F.xxhash64(F.right("word", F.lit(2))), F.lit(GROUPS)).cast("int")
     grouped = counts.join(top.select("word"), "word", "left_anti").groupBy(group.alias("g")).agg(
         F.sum("total").alias("total"), F.count(F.lit(1)).alias("words")
@@ -222,7 +243,7 @@ def score_texts(docs: DataFrame, held_out) -> DataFrame:
         as_symbols, group_log=np.log10(np.maximum(group_total, HELD_BACK)),
         unseen_log=np.log10(HELD_BACK * np.maximum(group_words, 1)),
     )
-    symbols = stored(beside.mapInArrow(shares, SYMBOL_SCHEMA), "symbols")
+    symbols = stored(beside.mapInArrow(partial(giving_back, task=shares), SYMBOL_SCHEMA), "symbols")
 
     symbol_counts = np.concatenate([[learned_texts], [row["total"] for row in frequent], np.zeros(FREQUENT - len(frequent)), group_total])
     model = trained_model(symbols.where(~F.col("held_out")), symbol_counts)
@@ -230,10 +251,8 @@ def score_texts(docs: DataFrame, held_out) -> DataFrame:
     end_log = float(np.log10(learned_texts + 0.1))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches, "symbols"):
             coded = batch["symbols"].to_pylist()
-            if not coded:
-                continue
             lengths = np.array([len(one) // SYMBOL.itemsize for one in coded])
             logs = maxent.log10_chances(model.value, np.frombuffer(b"".join(coded), SYMBOL))
             score = np.add.reduceat(logs, np.cumsum(lengths) - lengths) + batch["within"].to_numpy()
@@ -246,5 +265,5 @@ def score_texts(docs: DataFrame, held_out) -> DataFrame:
             })
 
     return symbols.mapInArrow(
-        score, "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
+        partial(giving_back, task=score), "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
     )

@@ -66,14 +66,15 @@ def decisions(symbols: np.ndarray) -> Iterator[tuple[slice, np.ndarray, np.ndarr
 
     ``symbols`` holds whole texts, each closed by ``END``.
     """
-    last = np.concatenate([[END], symbols[:-1]]).astype(np.uint16)
-    skip = np.concatenate([[END], last[:-1]]).astype(np.uint16)
-    skip[last == END] = END  # a text knows nothing of the one before it
     for start in range(0, len(symbols), POSITIONS_AT_ONCE):
         part = slice(start, start + POSITIONS_AT_ONCE)
         group, place = np.divmod(symbols[part], WIDTH)
-        yield part, feature_rows(last[part], skip[part], 0), group
-        yield part, feature_rows(last[part], skip[part], group + 1), place
+        before = symbols[max(start - 2, 0):start + len(group) - 1]
+        before = np.concatenate([np.full(len(group) + 1 - len(before), END, np.uint16), before])
+        last = before[1:]
+        skip = np.where(last == END, np.uint16(END), before[:-1])  # a text knows nothing of the one before it
+        yield part, feature_rows(last, skip, 0), group
+        yield part, feature_rows(last, skip, group + 1), place
 
 
 def log10_chances(weights: np.ndarray, symbols: np.ndarray) -> np.ndarray:

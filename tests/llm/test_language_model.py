@@ -4,13 +4,16 @@ import collections
 import math
 import random
 import re
+import tracemalloc
 import zlib
+from types import SimpleNamespace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from metropulse.llm import maxent
+from metropulse.llm import language_model, maxent
 from metropulse.llm.language_model import score_texts
 
 SCHEMA = "doc_id long, text string, score string, n int"
@@ -106,3 +109,38 @@ def test_gradient_steps_equal_plain_sums():
         want -= gradient * maxent.STEP / np.sqrt(past + 1)[:, None]
     maxent.learn(weights, np.zeros(maxent.ROWS, np.float32), symbols)
     assert np.allclose(weights, want, atol=1e-4)
+
+
+def test_words_of_a_block_take_less_memory_than_its_texts(monkeypatch):
+    """Splitting all texts of a block at once took more."""
+    monkeypatch.setattr(language_model, "TaskContext", SimpleNamespace(get=lambda: SimpleNamespace(partitionId=lambda: 0)))
+    text = " ".join(f"word{n}" for n in range(2000))
+    size = 16 * 1024 * 1024
+    texts = pa.array([text] * (size // len(text)))
+    block = pa.record_batch({"doc_id": pa.array(range(len(texts))), "held_out": pa.array([False] * len(texts)), "text": texts})
+    before, held, split = pa.total_allocated_bytes(), [], language_model.split_words
+
+    def watched(part):
+        words = split(part)
+        held.append(pa.total_allocated_bytes() - before)
+        return words
+
+    monkeypatch.setattr(language_model, "split_words", watched)
+    found = 0
+    for batch in language_model.code_texts(iter([block])):
+        found += sum(batch["n"].drop_null().to_pylist())
+        held.append(pa.total_allocated_bytes() - before)
+    assert found == 2000 * len(texts)
+    assert max(held) < size
+
+
+def test_chances_of_many_symbols_take_little_memory():
+    """What comes before each symbol is worked out for a few thousand at a time."""
+    symbols = np.ones(4_000_000, np.uint16)
+    tracemalloc.start()
+    try:
+        collections.deque(maxent.decisions(symbols), maxlen=1)
+        most = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert most < symbols.nbytes
